@@ -23,6 +23,8 @@ def duck_rows(folder: str, sql: str, extra_views: dict | None = None):
 
 
 def _norm(value):
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, float):
         return round(value, 9)
     if isinstance(value, decimal.Decimal):
