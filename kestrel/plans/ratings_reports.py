@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.genres import FLAG_COLUMNS
+from kestrel.operators.keyed import change_feed
 from kestrel.operators.ratings import (
     filter_by_frequency,
     genre_rows,
@@ -112,6 +113,16 @@ def user_preferred_movies(ratings: DataFrame, movies: DataFrame, viewers: DataFr
     )
 
 
+def occupation_report_change_feed(ratings: DataFrame, movies: DataFrame, viewers: DataFrame,
+                                  before_timestamp: int) -> DataFrame:
+    """Changes of the occupation-by-genre report from its snapshot over the ratings
+    before ``before_timestamp`` to the snapshot over all ratings."""
+    def report(rows):
+        return movie_count_by_occupation_genre(rows, movies, viewers)
+    before = report(ratings.where(F.col("rating_timestamp") < before_timestamp))
+    return change_feed(before, report(ratings), ["occupation", "genre"], ["movie_count"])
+
+
 TOP_MOVIE_RATINGS_SCHEMA = T.StructType([
     T.StructField("movie_id", T.LongType()),
     T.StructField("title", T.StringType()),
@@ -214,7 +225,7 @@ def rating_genre_occupation_rows_from_tables(spark: SparkSession, folder: str) -
                                         read_table(spark, folder, "viewers"))
 
 
-_GENRES_SQL = (
+GENRES_SQL = (
     "SELECT movie_id, upper(substr(flag, 7)) AS genre FROM "
     "(UNPIVOT (SELECT movie_id, " + ", ".join(FLAG_COLUMNS) + " FROM movies) "
     "ON " + ", ".join(FLAG_COLUMNS) + " INTO NAME flag VALUE total) WHERE total <> 0"
@@ -230,11 +241,11 @@ SELECT * FROM ratings
 WHERE movie_id IN (SELECT movie_id FROM ratings GROUP BY movie_id HAVING count(*) >= 10)
 """
 
-MOVIE_GENRES_SQL = _GENRES_SQL
+MOVIE_GENRES_SQL = GENRES_SQL
 
 RATING_GENRE_OCCUPATION_ROWS_SQL = f"""
 SELECT r.user_id, r.movie_id, r.rating, g.genre, v.occupation
-FROM ratings r JOIN ({_GENRES_SQL}) g ON g.movie_id = r.movie_id
+FROM ratings r JOIN ({GENRES_SQL}) g ON g.movie_id = r.movie_id
 JOIN viewers v ON v.user_id = r.user_id
 """
 
@@ -251,13 +262,13 @@ MOVIE_COUNT_BY_GENRE_SQL = f"""
 SELECT g.genre, CAST(sum(s.cnt) AS BIGINT) AS movie_count
 FROM (SELECT movie_id, count(rating) AS cnt FROM ratings GROUP BY movie_id
       HAVING count(rating) > 10) s
-JOIN ({_GENRES_SQL}) g ON g.movie_id = s.movie_id
+JOIN ({GENRES_SQL}) g ON g.movie_id = s.movie_id
 GROUP BY g.genre ORDER BY movie_count DESC
 """
 
 MOVIE_COUNT_BY_OCCUPATION_GENRE_SQL = f"""
 SELECT v.occupation, g.genre, CAST(count(*) AS BIGINT) AS movie_count
-FROM ratings r JOIN ({_GENRES_SQL}) g ON g.movie_id = r.movie_id
+FROM ratings r JOIN ({GENRES_SQL}) g ON g.movie_id = r.movie_id
 JOIN viewers v ON v.user_id = r.user_id
 GROUP BY v.occupation, g.genre ORDER BY movie_count DESC
 """
@@ -267,7 +278,7 @@ SELECT v.user_id, v.age, v.gender, v.occupation, v.zip_code, m.movie_id, m.title
        g.genre, CAST(1 AS INTEGER) AS total, r.rating
 FROM ratings r
 JOIN movies m ON m.movie_id = r.movie_id
-JOIN ({_GENRES_SQL}) g ON g.movie_id = r.movie_id
+JOIN ({GENRES_SQL}) g ON g.movie_id = r.movie_id
 JOIN viewers v ON v.user_id = r.user_id
 WHERE r.movie_id IN (SELECT movie_id FROM ratings GROUP BY movie_id HAVING count(*) >= 10)
 """
