@@ -41,9 +41,16 @@ def latest_puts(puts: DataFrame, keys: list[str], seq: str) -> DataFrame:
 def upsert_by_key(current: DataFrame, puts: DataFrame, keys: list[str], seq: str) -> DataFrame:
     """Apply ``puts`` to ``current`` (both carrying ``seq``); the latest put of each key wins.
 
-    Idempotent: applying the same puts again gives the same table.
+    Items whose key no put touches pass through a map-side anti join against the
+    touched keys (broadcast when they are few), so the current table is neither
+    shuffled nor sorted; only touched items and the puts are merged. Idempotent:
+    applying the same puts again gives the same table.
     """
-    return latest_puts(current.unionByName(puts, allowMissingColumns=True), keys, seq)
+    touched = puts.where(keys_present(keys)).select(*keys).distinct()
+    unchanged = current.join(touched, keys, "left_anti")
+    contested = current.join(touched, keys, "left_semi").unionByName(puts, allowMissingColumns=True)
+    merged = latest_puts(contested, keys, seq)
+    return unchanged.unionByName(merged.select(*unchanged.columns), allowMissingColumns=True)
 
 
 def duplicate_keys(table: DataFrame, keys: list[str]) -> DataFrame:

@@ -39,15 +39,17 @@ def filter_by_frequency(df: DataFrame, key: str = "movie_id", min_count: int = 1
     return df.join(frequent_keys(df, key, min_count), key, "left_semi").select(*df.columns)
 
 
-def genre_rows(movies: DataFrame, keep_flag: bool = False) -> DataFrame:
+def genre_rows(movies: DataFrame, keep_flag: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """One (movie_id, genre) row per non-zero genre flag; movies with no flag vanish.
 
-    With ``keep_flag`` the flag value is kept as ``total``.
+    With ``keep_flag`` the flag value is kept as ``total``; ``carry`` names movie
+    columns repeated on each genre row.
     """
+    ids = ["movie_id", *carry]
     named = movies.select(
-        "movie_id", *[F.col(flag).alias(name) for flag, name in zip(FLAG_COLUMNS, GENRE_NAMES)]
+        *ids, *[F.col(flag).alias(name) for flag, name in zip(FLAG_COLUMNS, GENRE_NAMES)]
     )
-    rows = named.unpivot("movie_id", GENRE_NAMES, "genre", "total").where(F.col("total") != 0)
+    rows = named.unpivot(ids, GENRE_NAMES, "genre", "total").where(F.col("total") != 0)
     return rows if keep_flag else rows.drop("total")
 
 

@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.session import materialize
+
 
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     """The first ``k`` rows in ``order`` (break every tie in ``order`` for a stable result)."""
@@ -20,7 +22,10 @@ def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
 
 
 def first_bucket(df: DataFrame, buckets: int, order: list[Column]) -> DataFrame:
-    """Rows of bucket 1 of ``ntile(buckets)`` over ``order``: the first ceil(n / buckets) rows."""
+    """Rows of bucket 1 of ``ntile(buckets)`` over ``order``: the first ceil(n / buckets) rows.
+
+    ``df`` is computed once (it is counted and then cut)."""
+    df = materialize(df)
     n = df.count()
     if n == 0:
         return df.where(F.lit(False))
@@ -35,7 +40,7 @@ def at_or_above_quantile(df: DataFrame, value: str, quantile: float,
     rank error is at most n / accuracy; no global sort is needed. Rows with a NULL
     value are left out.
     """
-    present = df.where(F.col(value).isNotNull())
+    present = materialize(df.where(F.col(value).isNotNull()))
     cutoff = present.agg(F.percentile_approx(value, quantile, accuracy).alias("c")).first()["c"]
     if cutoff is None:
         return present.where(F.lit(False))

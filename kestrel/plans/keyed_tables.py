@@ -118,10 +118,11 @@ def load_movies_from_json_arrays(spark: SparkSession, path: str, dest: str) -> D
 
 
 def product_catalog(products: DataFrame) -> DataFrame:
-    """The product catalog: latest put per id, string sets distinct and sorted."""
+    """The product catalog: latest put per id, string sets distinct and sorted
+    (normalized on the winning puts only)."""
     sets = {c: F.array_sort(F.array_distinct(F.col(c))) for c in STRING_SETS}
-    normalized = products.select(*[sets.get(c, F.col(c)).alias(c) for c in products.columns])
-    return latest_puts(normalized, PRODUCT_KEYS, "put_seq").select(*PRODUCT_COLUMNS)
+    winners = latest_puts(products, PRODUCT_KEYS, "put_seq")
+    return winners.select(*[sets.get(c, F.col(c)).alias(c) for c in PRODUCT_COLUMNS])
 
 
 def forum_table(forums: DataFrame) -> DataFrame:

@@ -105,8 +105,7 @@ def user_preferred_movies(ratings: DataFrame, movies: DataFrame, viewers: DataFr
     """Each rating of a frequently rated movie (>= 10 rows) with viewer, movie and genre."""
     frequent = filter_by_frequency(ratings.select("user_id", "movie_id", "rating"), "movie_id", 10)
     return (
-        frequent.join(movies.select("movie_id", "title", "release_dt"), "movie_id")
-        .join(genre_rows(movies, keep_flag=True), "movie_id")
+        frequent.join(genre_rows(movies, keep_flag=True, carry=("title", "release_dt")), "movie_id")
         .join(viewers.select("user_id", "age", "gender", "occupation", "zip_code"), "user_id")
         .select("user_id", "age", "gender", "occupation", "zip_code", "movie_id", "title",
                 "release_dt", "genre", F.col("total").cast("int").alias("total"), "rating")

@@ -7,7 +7,8 @@ partition coalescing) and that timestamps are read without a local zone.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -43,3 +44,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several later uses.
+
+    With a checkpoint folder configured, the rows are written there (a reliable
+    checkpoint that survives lost executors and cuts the lineage); otherwise they
+    are persisted in memory and on disk, and recomputed if an executor is lost.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
