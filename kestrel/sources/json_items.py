@@ -1,8 +1,10 @@
 """JSON item files: arrays of items, and batch-put files whose attributes carry
 type tags (N for numbers, S for strings, SS for string sets).
 
-An array file is parsed as a whole (one task per file), which keeps each item's
-position; the position, together with the file name, is the put order when the
+A file holding one JSON document cannot be split, so each file is parsed by one
+task with Spark's multi-line JSON reader, which turns a top-level array into one
+row per element in file order. A row id taken right after the scan therefore
+orders the items of a file; with the file name it is the put order when the
 items themselves carry no sequence number.
 """
 
@@ -19,12 +21,6 @@ TAG = T.StructType([
 ])
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: file (its path) and text (its whole content)."""
-    return (spark.read.text(path, wholetext=True)
-            .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text")))
-
-
 def read_json_array(spark: SparkSession, path: str, item_schema: T.StructType) -> DataFrame:
     """Items of JSON files that each hold one array, with their put order.
 
@@ -32,11 +28,11 @@ def read_json_array(spark: SparkSession, path: str, item_schema: T.StructType) -
     orders puts by file name and then by position within the file. Numbers are
     read into the declared types (decimals exactly); a malformed file fails.
     """
-    files = read_whole_files(spark, path)
-    parsed = files.select(
-        "file", F.from_json("text", T.ArrayType(item_schema), {"mode": "FAILFAST"}).alias("items"))
-    return parsed.select("file", F.posexplode("items").alias("pos", "item")).select(
-        "item.*", F.struct("file", "pos").alias("put_order"))
+    items = (spark.read.schema(item_schema).option("multiLine", "true").option("mode", "FAILFAST")
+             .json(path))
+    order = F.struct(F.col("_metadata.file_path").alias("file"),
+                     F.monotonically_increasing_id().alias("pos"))
+    return items.select(*item_schema.fieldNames(), order.alias("put_order"))
 
 
 def read_typed_items(spark: SparkSession, path: str, table: str,
@@ -50,9 +46,9 @@ def read_typed_items(spark: SparkSession, path: str, table: str,
     file_schema = T.StructType([T.StructField(table, T.ArrayType(T.StructType([
         T.StructField("PutRequest", T.StructType([
             T.StructField("Item", T.MapType(T.StringType(), TAG))]))])))])
-    files = read_whole_files(spark, path)
-    requests = files.select(
-        F.explode(F.from_json("text", file_schema, {"mode": "FAILFAST"})[table]).alias("r"))
+    files = (spark.read.schema(file_schema).option("multiLine", "true").option("mode", "FAILFAST")
+             .json(path))
+    requests = files.select(F.explode(table).alias("r"))
     items = requests.select(F.col("r.PutRequest.Item").alias("item"))
 
     entries = items.select(F.explode("item").alias("attribute", "value"))

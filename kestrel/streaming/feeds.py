@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.operators.documents import report_documents
-from kestrel.sources.csv_files import bind_csv_lines
-from kestrel.streaming.files import json_lines_stream, whole_text_stream
+from kestrel.sources.csv_files import bind_scanned_csv
+from kestrel.streaming.files import json_lines_stream, text_line_stream
 from kestrel.streaming.keyed import change_stream, read_table, upsert_stream
 
 MOVIE_CSV_COLUMNS = ["movieId", "title", "genres"]
@@ -37,14 +37,14 @@ DOCUMENT_COLUMNS = ["_index", "_type", "_id", "occupation", "genre", "movie_coun
 def upsert_movie_csv(spark: SparkSession, landing_root: str, prefix: str, table_root: str,
                      checkpoint: str) -> DataFrame:
     """Upsert newly landed ``.csv`` files under ``prefix`` into the movie table keyed by MovieId."""
-    files = whole_text_stream(spark, landing_root, prefix, ".csv")
+    lines = text_line_stream(spark, landing_root, prefix, ".csv")
 
     def puts(batch: DataFrame) -> DataFrame:
-        lines = bind_csv_lines(batch, MOVIE_CSV_COLUMNS, file_col="path", keep=("modified",))
-        return lines.select(*[F.col(src).alias(dst) for dst, src in MOVIE_TABLE_COLUMNS.items()],
+        bound = bind_scanned_csv(batch, MOVIE_CSV_COLUMNS)
+        return bound.select(*[F.col(src).alias(dst) for dst, src in MOVIE_TABLE_COLUMNS.items()],
                             "modified", F.col("file").alias("source"), "line_no")
 
-    upsert_stream(files, table_root, ["MovieId"], ["Title", "Genres"],
+    upsert_stream(lines, table_root, ["MovieId"], ["Title", "Genres"],
                   ["modified", "source", "line_no"], checkpoint, prepare=puts, name="movie_csv_upsert")
     return read_table(spark, table_root, list(MOVIE_TABLE_COLUMNS))
 

@@ -15,22 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.keyed import change_feed, upsert_by_key
-from kestrel.sinks.versioned import VersionedTable, hadoop_path
-from kestrel.streaming.files import run_to_completion
-
-CHANGE_BATCH_PREFIX = "batch-"
-
-
-def _committed(spark: SparkSession, path: str) -> bool:
-    fs, jpath = hadoop_path(spark, f"{path}/_SUCCESS")
-    return fs.exists(jpath)
+from kestrel.sinks.versioned import VersionedTable
+from kestrel.streaming.files import batch_log_stream, read_batch_log, run_to_completion, write_batch_once
 
 
 def write_changes_once(changes: DataFrame, root: str, batch_id: int) -> None:
     """Write the change rows of one micro-batch unless that batch's rows are already there."""
-    path = f"{root}/{CHANGE_BATCH_PREFIX}{batch_id:012d}"
-    if not _committed(changes.sparkSession, path):
-        changes.write.mode("overwrite").parquet(path)
+    write_batch_once(changes, root, batch_id)
 
 
 def apply_puts(table: VersionedTable, puts: DataFrame, keys: list[str], values: list[str],
@@ -81,11 +72,10 @@ def read_table(spark: SparkSession, table_root: str, columns: list[str]) -> Data
 
 def read_changes(spark: SparkSession, changes_root: str, schema: str) -> DataFrame:
     """All change rows recorded so far, as a batch DataFrame."""
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(changes_root)
+    return read_batch_log(spark, changes_root, schema)
 
 
 def change_stream(spark: SparkSession, changes_root: str, schema: str) -> DataFrame:
     """The change rows as a stream, from the start of the log."""
-    return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-            .parquet(changes_root)
+    return (batch_log_stream(spark, changes_root, schema)
             .withColumn("change_file", F.col("_metadata.file_path")))

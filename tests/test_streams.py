@@ -161,3 +161,21 @@ def test_streaming_reports_equal_batch_reports(spark, tmp_dir):
     assert {r.genre: r.movie_count for r in genre.collect()} == {"ACTION": 12}
     events = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_dir}/oc")
     assert {r.event_name for r in events.collect()} <= {"INSERT", "MODIFY"}
+
+
+def test_line_numbers_survive_split_files(spark, tmp_dir):
+    rows = "".join(f'{i},"t, {i}",G{i % 3}\n' for i in range(500))
+    land(tmp_dir, "big/a.csv", "title,movieId,genres\n".replace("title,movieId", "movieId,title") + rows)
+    land(tmp_dir, "big/b.csv", "genres,title,movieId\nX,only,7\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        df = read_header_csv(spark, os.path.join(tmp_dir, "big"), ["movieId", "title", "genres"])
+        assert df.rdd.getNumPartitions() > 1
+        got = sorted((r.line_no, r.movieId, r.title, r.genres, r.file.endswith("a.csv")) for r in df.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    a_rows = [g for g in got if g[4]]
+    assert a_rows == [(i + 2, str(i), f"t, {i}", f"G{i % 3}", True) for i in range(500)]
+    assert [g for g in got if not g[4]] == [(2, "7", "only", "X", False)]
