@@ -53,6 +53,19 @@ def upsert_by_key(current: DataFrame, puts: DataFrame, keys: list[str], seq: str
     return unchanged.unionByName(merged.select(*unchanged.columns), allowMissingColumns=True)
 
 
+def add_counts(current: DataFrame, delta: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Add per-key ``delta`` counts to a keyed count table.
+
+    Rows of keys absent from ``delta`` pass through a map-side anti join (the
+    delta's keys are broadcast when few); only touched keys are summed."""
+    touched = delta.select(*keys).distinct()
+    unchanged = current.select(*keys, value).join(touched, keys, "left_anti")
+    summed = (current.select(*keys, value).join(touched, keys, "left_semi")
+              .unionByName(delta.select(*keys, value))
+              .groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value)))
+    return unchanged.unionByName(summed)
+
+
 def duplicate_keys(table: DataFrame, keys: list[str]) -> DataFrame:
     """Keys held by more than one row."""
     return table.groupBy(*keys).count().where(F.col("count") > 1)

@@ -90,16 +90,26 @@ def movies_decade_scan(movies: DataFrame, low: int = 1950, high: int = 1959) ->
         "year", "title", F.col("info.rating").alias("rating"))
 
 
-def movies_as_json(movies: DataFrame) -> DataFrame:
+def movies_as_json(movies: DataFrame, numbers: str = "native") -> DataFrame:
     """One JSON object per item (year, title, info); NULL attributes at any depth are
-    omitted, empty lists kept, decimals written with their exact value."""
-    return movies.select(F.to_json(F.struct("year", "title", "info"),
-                                   {"ignoreNullFields": "true"}).alias("json"))
-
-
-def export_movies_json(movies: DataFrame, dest: str) -> DataFrame:
+    omitted and empty lists kept. With ``numbers='native'`` decimals are JSON numbers
+    with their exact value; with ``'string'`` every number is written as a string."""
+    if numbers == "string":
+        info = F.col("info")
+        item = F.struct(F.col("year").cast("string").alias("year"), "title", F.when(
+            info.isNotNull(), info.withField("rating", info["rating"].cast("string"))
+            .withField("rank", info["rank"].cast("string"))
+            .withField("running_time_secs", info["running_time_secs"].cast("string"))).alias("info"))
+    elif numbers == "native":
+        item = F.struct("year", "title", "info")
+    else:
+        raise ValueError(f"numbers must be 'native' or 'string', not {numbers!r}")
+    return movies.select(F.to_json(item, {"ignoreNullFields": "true"}).alias("json"))
+
+
+def export_movies_json(movies: DataFrame, dest: str, numbers: str = "native") -> DataFrame:
     """Write the items as JSON text lines under ``dest`` and return the lines written."""
-    movies_as_json(movies).write.mode("errorifexists").text(dest)
+    movies_as_json(movies, numbers).write.mode("errorifexists").text(dest)
     return movies.sparkSession.read.text(dest).select(F.col("value").alias("json"))
 
 

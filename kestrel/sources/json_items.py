@@ -21,6 +21,12 @@ TAG = T.StructType([
 ])
 
 
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """One UTF-8 JSON object per line, with a declared schema; blank lines are skipped
+    and a malformed line fails the read. Files split across tasks."""
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
 def read_json_array(spark: SparkSession, path: str, item_schema: T.StructType) -> DataFrame:
     """Items of JSON files that each hold one array, with their put order.
 

@@ -50,11 +50,11 @@ def upsert_stream(stream: DataFrame, table_root: str, keys: list[str], values: l
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         puts = prepare(batch) if prepare else batch
-        if puts.isEmpty():
-            return
         puts = puts.withColumn("_seq", F.struct(F.lit(batch_id).cast("bigint").alias("b"),
-                                                *[F.col(c) for c in order]))
-        apply_puts(table, puts, keys, values, batch_id, changes_root)
+                                                *[F.col(c) for c in order])).persist()
+        if not puts.isEmpty():
+            apply_puts(table, puts, keys, values, batch_id, changes_root)
+        puts.unpersist()
 
     writer = (stream.writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.keyed import change_feed
+from kestrel.operators.keyed import add_counts, change_feed
 from kestrel.operators.ratings import genre_rows
 from kestrel.sinks.versioned import VersionedTable
 from kestrel.sources.delimited import RATINGS_SCHEMA
@@ -39,11 +39,6 @@ def occupation_genre_delta(ratings: DataFrame, movies: DataFrame, viewers: DataF
             .groupBy("occupation", "genre").agg(F.sum("n").cast("bigint").alias("movie_count")))
 
 
-def _add_counts(current: DataFrame, delta: DataFrame, keys: list[str], value: str) -> DataFrame:
-    return (current.select(*keys, value).unionByName(delta.select(*keys, value))
-            .groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value)))
-
-
 def stream_occupation_report(ratings: DataFrame, movies: DataFrame, viewers: DataFrame,
                              table_root: str, changes_root: str, checkpoint: str) -> DataFrame:
     """Keep the occupation-by-genre report current; every changed item gives an
@@ -53,20 +48,25 @@ def stream_occupation_report(ratings: DataFrame, movies: DataFrame, viewers: Dat
     keys = ["occupation", "genre"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        delta = occupation_genre_delta(batch, movies, viewers)
+        delta = occupation_genre_delta(batch, movies, viewers).persist()
         if delta.isEmpty():
+            delta.unpersist()
             return
         current = table.read(below=batch_id, empty=delta.where(F.lit(False)))
-        committed = table.commit(_add_counts(current, delta, keys, "movie_count"), batch_id)
+        committed = table.commit(add_counts(current, delta, keys, "movie_count"), batch_id)
         touched = delta.select(*keys)
         changes = change_feed(current.join(touched, keys, "left_semi"),
                               committed.join(touched, keys, "left_semi"), keys, ["movie_count"])
         write_changes_once(changes, changes_root, batch_id)
+        delta.unpersist()
 
     query = (ratings.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).queryName("occupation_report").start())
     run_to_completion(query)
-    return table.read().select("occupation", "genre", "movie_count")
+    final = table.read()
+    if final is None:
+        return spark.createDataFrame([], "occupation string, genre string, movie_count bigint")
+    return final.select("occupation", "genre", "movie_count")
 
 
 def stream_genre_report(ratings: DataFrame, movies: DataFrame, movie_counts_root: str,
@@ -85,11 +85,12 @@ def stream_genre_report(ratings: DataFrame, movies: DataFrame, movie_counts_root
         return F.when(cnt > more_than, cnt).otherwise(F.lit(0))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("movie_id").agg(F.count("rating").alias("cnt"))
+        delta = batch.groupBy("movie_id").agg(F.count("rating").alias("cnt")).persist()
         if delta.isEmpty():
+            delta.unpersist()
             return
         old = counts.read(below=batch_id, empty=delta.where(F.lit(False)))
-        new = counts.commit(_add_counts(old, delta, ["movie_id"], "cnt"), batch_id)
+        new = counts.commit(add_counts(old, delta, ["movie_id"], "cnt"), batch_id)
         changed = (delta.select("movie_id")
                    .join(old.select("movie_id", F.col("cnt").alias("old_cnt")), "movie_id", "left")
                    .join(new.select("movie_id", F.col("cnt").alias("new_cnt")), "movie_id"))
@@ -98,7 +99,8 @@ def stream_genre_report(ratings: DataFrame, movies: DataFrame, movie_counts_root
         genre_delta = (diff.where(F.col("d") != 0).join(genres, "movie_id")
                        .groupBy("genre").agg(F.sum("d").cast("bigint").alias("movie_count")))
         current = genres_table.read(below=batch_id, empty=genre_delta.where(F.lit(False)))
-        genres_table.commit(_add_counts(current, genre_delta, ["genre"], "movie_count"), batch_id)
+        genres_table.commit(add_counts(current, genre_delta, ["genre"], "movie_count"), batch_id)
+        delta.unpersist()
 
     query = (ratings.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).queryName("genre_report").start())

@@ -204,3 +204,25 @@ def test_upsert_is_idempotent(spark, puts):
     for k, v, i in rows:
         expected[k] = (k, v, i)
     assert sorted(map(tuple, once.collect())) == sorted(expected.values())
+
+
+def test_json_export_numbers_as_strings(spark, tmp_dir):
+    rows = [(1985, "Negative", info("-1.5", [], None), 1), (1990, "No info", None, 2)]
+    lines = kt.export_movies_json(movies(spark, rows), os.path.join(tmp_dir, "out"), numbers="string").collect()
+    parsed = {json.loads(r.json)["title"]: json.loads(r.json) for r in lines}
+    assert parsed["Negative"] == {"year": "1985", "title": "Negative", "info": {"rating": "-1.5", "genres": []}}
+    assert parsed["No info"] == {"year": "1990", "title": "No info"}
+
+
+def test_json_lines_skip_blank_and_fail_on_malformed(spark, tmp_dir):
+    from kestrel.sources.json_items import read_json_lines
+    from kestrel.streaming.feeds import GENRE_REPORT_SCHEMA
+    path = os.path.join(tmp_dir, "r.json")
+    with open(path, "w") as f:
+        f.write('{"genre": "WAR", "movie_count": 3}\n\n{"genre": "DRAMA", "movie_count": 5}\n')
+    assert sorted(tuple(r) for r in read_json_lines(spark, path, GENRE_REPORT_SCHEMA).collect()) == [
+        ("DRAMA", 5), ("WAR", 3)]
+    with open(path, "a") as f:
+        f.write("{not json\n")
+    with pytest.raises(Exception):
+        read_json_lines(spark, path, GENRE_REPORT_SCHEMA).collect()
