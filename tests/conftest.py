@@ -1,5 +1,4 @@
 import os
-import shutil
 import tempfile
 
 import pytest
@@ -22,9 +21,7 @@ def spark():
 
 @pytest.fixture()
 def tmp_dir():
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    yield path
-    shutil.rmtree(path, ignore_errors=True)
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
 @pytest.fixture(scope="session")

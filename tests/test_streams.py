@@ -179,3 +179,20 @@ def test_line_numbers_survive_split_files(spark, tmp_dir):
     a_rows = [g for g in got if g[4]]
     assert a_rows == [(i + 2, str(i), f"t, {i}", f"G{i % 3}", True) for i in range(500)]
     assert [g for g in got if not g[4]] == [(2, "7", "only", "X", False)]
+
+
+def test_replayed_upsert_batch_changes_nothing(spark, tmp_dir):
+    from kestrel.sinks.versioned import VersionedTable
+    from kestrel.streaming.keyed import apply_puts, read_changes
+    table = VersionedTable(spark, f"{tmp_dir}/t")
+    schema = "k string, v bigint, _seq struct<b:bigint,line:int>"
+    first = spark.createDataFrame([("a", 1, (0, 1)), ("b", 2, (0, 2))], schema)
+    second = spark.createDataFrame([("a", 5, (1, 1)), ("c", 7, (1, 2))], schema)
+    apply_puts(table, first, ["k"], ["v"], 0, f"{tmp_dir}/changes")
+    apply_puts(table, second, ["k"], ["v"], 1, f"{tmp_dir}/changes")
+    once = sorted((r.k, r.v) for r in table.read().collect())
+    apply_puts(table, second, ["k"], ["v"], 1, f"{tmp_dir}/changes")
+    assert sorted((r.k, r.v) for r in table.read().collect()) == once == [("a", 5), ("b", 2), ("c", 7)]
+    changes = read_changes(spark, f"{tmp_dir}/changes", "event_name string, k string, old_v bigint, new_v bigint")
+    assert sorted(tuple(r) for r in changes.collect()) == [
+        ("INSERT", "a", None, 1), ("INSERT", "b", None, 2), ("INSERT", "c", None, 7), ("MODIFY", "a", 1, 5)]

@@ -4,6 +4,8 @@ import datetime
 import decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from helpers import assert_same, duck_rows
 from kestrel.plans import tickets as tk
@@ -128,3 +130,28 @@ def test_bulk_load_fail_mode_rejects_wide_value(spark, tmp_dir):
     df = tk.read_delimited(spark, f"{base}/users.txt", tk.USERS_SCHEMA, "|")
     with pytest.raises(ValueError, match="username max_bytes"):
         tk.load_table(df, f"{base}/out", "users", tk.TICKET_RULES["ticket_users"], "fail")
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(totals=st.lists(st.one_of(st.none(), st.integers(0, 5)), min_size=1, max_size=40),
+       buckets=st.integers(1, 12))
+def test_first_bucket_equals_ntile(spark, totals, buckets):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from kestrel.operators.topk import first_bucket
+    df = spark.createDataFrame(list(enumerate(totals)), "id bigint, total int")
+    order = [F.col("total").desc_nulls_last(), F.col("id").asc()]
+    expected = (df.withColumn("b", F.ntile(buckets).over(Window.orderBy(*order)))
+                .where("b = 1").select("id").collect())
+    got = first_bucket(df, buckets, order).select("id").collect()
+    assert sorted(r.id for r in got) == sorted(r.id for r in expected)
+
+
+def test_plans_have_no_cartesian_product_or_python(spark, sf001):
+    sales, events = t(spark, sf001, "ticket_sales"), t(spark, sf001, "ticket_events")
+    users, dates = t(spark, sf001, "ticket_users"), t(spark, sf001, "ticket_dates")
+    for df in [tk.top_buyers(sales, users), tk.total_sales_on_date(sales, dates),
+               tk.approx_top_permille_events(sales, events)]:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
