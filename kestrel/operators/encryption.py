@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.sources.csv_files import relative_path
+from kestrel.functions.paths import relative_path, uri_to_path
 
 KEY_SCHEMA = "key_id string, wrapped_key binary, algorithm string"
 ALGORITHM = "AES-256-GCM"
@@ -110,8 +110,9 @@ def encrypt_files(spark: SparkSession, root: str, wrap: Callable[[bytes], bytes]
         reader = reader.option("pathGlobFilter", glob)
     source = reader.load(root)
     scanned = source.select(relative_path(F.col("path"), root).alias("path"), "content")
-    # The scan skips zero-length files; the listing has them, so they are added back as empty.
-    listed = spark.createDataFrame([(p,) for p in source.inputFiles()], "path string").select(
+    # The scan skips zero-length files; the listing has them, so they are added back as
+    # empty. Listed paths are URIs, escaped differently from scanned paths, so decode them.
+    listed = spark.createDataFrame([(uri_to_path(p),) for p in source.inputFiles()], "path string").select(
         relative_path(F.col("path"), root).alias("path"))
     empty = listed.join(scanned.select("path"), "path", "left_anti").select(
         "path", F.lit(b"").cast("binary").alias("content"))

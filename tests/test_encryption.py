@@ -93,3 +93,16 @@ def test_files_round_trip(spark, tmp_dir):
     back = decrypt_columns(objects.withColumnRenamed("content_enc", "content_enc"), keys, ["content"],
                            unwrap, as_text=False).collect()
     assert {r.path: bytes(r.content) for r in back} == contents
+
+
+def test_file_names_with_escapes_and_empty_files(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "odd names")
+    os.makedirs(root)
+    # made-up file names with characters that URIs escape
+    names = {"a%23b+c.txt": b"x\n", "sp ace.txt": b"", "ü.txt": "ü\n".encode()}
+    for name, data in names.items():
+        with open(os.path.join(root, name), "wb") as f:
+            f.write(data)
+    objects = encrypt_files(spark, root, wrap, os.path.join(tmp_dir, "out"))
+    got = {r.path: len(r.content_enc) for r in objects.collect()}
+    assert got == {name: len(data) + 28 for name, data in names.items()}
