@@ -31,14 +31,14 @@ def movies(spark, rows):
 
 def test_latest_put_replaces_whole_item_and_rejects_null_keys(spark):
     table = movies(spark, [
-        (1992, "Alpha", info("7.5", ["DRAMA"], ["A1"]), 1),
-        (1992, "Alpha", info(None, None, ["A2"]), 2),
+        (1992, "Alpha", info("7.5", ["DRAMA"], ["Ada"]), 1),
+        (1992, "Alpha", info(None, None, ["Ben"]), 2),
         (None, "Ghost", info("1.0"), 3),
         (1992, None, info("1.0"), 4),
     ]).collect()
     assert len(table) == 1
     assert table[0].info.rating is None and table[0].info.genres is None
-    assert table[0].info.actors == ["A2"]
+    assert table[0].info.actors == ["Ben"]
 
 
 def test_title_range_is_code_point_and_inclusive(spark):
