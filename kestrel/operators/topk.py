@@ -21,15 +21,38 @@ def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def first_bucket(df: DataFrame, buckets: int, order: list[Column]) -> DataFrame:
-    """Rows of bucket 1 of ``ntile(buckets)`` over ``order``: the first ceil(n / buckets) rows.
+def first_bucket(df: DataFrame, buckets: int, value: str, tiebreak: list[Column],
+                 direct_limit: int = 100_000, accuracy: int = 1_000_000) -> DataFrame:
+    """Rows of bucket 1 of ``ntile(buckets)`` ordered by ``value`` descending (NULLs
+    last), then ``tiebreak``: the first k = ceil(n / buckets) rows.
 
-    ``df`` is computed once (it is counted and then cut)."""
+    For k up to ``direct_limit`` this is a top-k. For larger k a top-k would merge
+    every task's k rows in one task, so a quantile sketch instead brackets the k-th
+    value between two cutoffs: rows above the upper cutoff are in for certain and
+    only the thin band between the cutoffs goes through a top-k. ``df`` is computed
+    once.
+    """
+    order = [F.col(value).desc_nulls_last(), *tiebreak]
     df = materialize(df)
     n = df.count()
     if n == 0:
         return df.where(F.lit(False))
-    return top_k(df, math.ceil(n / buckets), order)
+    k = math.ceil(n / buckets)
+    if k <= direct_limit:
+        return top_k(df, k, order)
+    present = df.where(F.col(value).isNotNull())
+    m_present = present.count()
+    if k < m_present:
+        q = (m_present - k) / m_present
+        slack = 4.0 / accuracy
+        lo, hi = present.agg(F.percentile_approx(
+            value, [max(0.0, q - slack), min(1.0, q + slack)], accuracy)).first()[0]
+        above = present.where(F.col(value) > F.lit(hi))
+        band = present.where(F.col(value).between(F.lit(lo), F.lit(hi)))
+        certain = above.count()
+        if certain <= k <= certain + band.count() and k - certain <= direct_limit:
+            return above.unionByName(top_k(band, k - certain, order))
+    return top_k(df, k, order)
 
 
 def at_or_above_quantile(df: DataFrame, value: str, quantile: float,

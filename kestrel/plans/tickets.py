@@ -103,8 +103,7 @@ def event_totals(sales: DataFrame) -> DataFrame:
 
 def top_permille_events(sales: DataFrame, events: DataFrame, buckets: int = 1000) -> DataFrame:
     """Events of bucket 1 of ``buckets`` by gross sales, cut before the name join."""
-    order = [F.col("total_price").desc_nulls_last(), F.col("eventid").asc()]
-    top = first_bucket(event_totals(sales), buckets, order)
+    top = first_bucket(event_totals(sales), buckets, "total_price", [F.col("eventid").asc()])
     return (top.join(events.select("eventid", "eventname"), "eventid")
             .select("eventname", "total_price")
             .orderBy(F.col("total_price").desc_nulls_last()))

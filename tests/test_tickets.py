@@ -134,8 +134,8 @@ def test_bulk_load_fail_mode_rejects_wide_value(spark, tmp_dir):
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(totals=st.lists(st.one_of(st.none(), st.integers(0, 5)), min_size=1, max_size=40),
-       buckets=st.integers(1, 12))
-def test_first_bucket_equals_ntile(spark, totals, buckets):
+       buckets=st.integers(1, 12), direct_limit=st.sampled_from([0, 100_000]))
+def test_first_bucket_equals_ntile(spark, totals, buckets, direct_limit):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
     from kestrel.operators.topk import first_bucket
@@ -143,7 +143,7 @@ def test_first_bucket_equals_ntile(spark, totals, buckets):
     order = [F.col("total").desc_nulls_last(), F.col("id").asc()]
     expected = (df.withColumn("b", F.ntile(buckets).over(Window.orderBy(*order)))
                 .where("b = 1").select("id").collect())
-    got = first_bucket(df, buckets, order).select("id").collect()
+    got = first_bucket(df, buckets, "total", [F.col("id").asc()], direct_limit=direct_limit).select("id").collect()
     assert sorted(r.id for r in got) == sorted(r.id for r in expected)
 
 
@@ -155,3 +155,15 @@ def test_plans_have_no_cartesian_product_or_python(spark, sf001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_first_bucket_band_path_on_many_rows(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from kestrel.operators.topk import first_bucket
+    # 20,000 rows with many ties; the band path is forced with a small direct limit
+    df = spark.range(20_000).select(F.col("id"), (F.col("id") * 7919 % 1000).cast("int").alias("total"))
+    order = [F.col("total").desc_nulls_last(), F.col("id").asc()]
+    expected = {r.id for r in df.withColumn("b", F.ntile(7).over(Window.orderBy(*order))).where("b = 1").collect()}
+    got = {r.id for r in first_bucket(df, 7, "total", [F.col("id").asc()], direct_limit=500, accuracy=10_000).collect()}
+    assert got == expected
