@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def keys_present(keys: list[str]) -> Column:
@@ -66,6 +67,32 @@ def add_counts(current: DataFrame, delta: DataFrame, keys: list[str], value: str
     return unchanged.unionByName(summed)
 
 
+def normalize_string_sets(df: DataFrame) -> DataFrame:
+    """String sets (array<string> columns) as arrays of distinct values sorted ascending."""
+    return df.select(*[
+        F.array_sort(F.array_distinct(F.col(f.name))).alias(f.name)
+        if isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StringType)
+        else F.col(f.name)
+        for f in df.schema.fields])
+
+
+def bulk_put_items(tables: dict[str, tuple[list[DataFrame], list[str], str]]) -> dict[str, DataFrame]:
+    """Items of several keyed tables from their puts.
+
+    ``tables`` maps a table name to (frames of puts, key columns, sequence column).
+    Frames of one table may have different shapes: they are unioned by name with
+    absent attributes as NULL; the latest put of each key wins; string sets are made
+    distinct and sorted. Puts with a NULL key part are left out.
+    """
+    out = {}
+    for name, (frames, keys, seq) in tables.items():
+        puts = frames[0]
+        for more in frames[1:]:
+            puts = puts.unionByName(more, allowMissingColumns=True)
+        out[name] = normalize_string_sets(latest_puts(puts, keys, seq))
+    return out
+
+
 def duplicate_keys(table: DataFrame, keys: list[str]) -> DataFrame:
     """Keys held by more than one row."""
     return table.groupBy(*keys).count().where(F.col("count") > 1)

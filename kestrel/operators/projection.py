@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_STEP = re.compile(r"([^.\[\]]+)|\[(\d+)\]")
+
 
 def apply_mapping(df: DataFrame, mappings: list[tuple[str, str, str, str]],
                   case_sensitive: bool = False) -> DataFrame:
@@ -21,3 +25,22 @@ def apply_mapping(df: DataFrame, mappings: list[tuple[str, str, str, str]],
             raise ValueError(f"column {source!r} is not in {df.columns}")
         columns.append(F.col(by_name[key]).cast(target_type).alias(target))
     return df.select(*columns)
+
+
+def path_column(path: str) -> Column:
+    """A column for a nested path such as ``info.actors[0]`` or ``info.rating``.
+
+    Missing fields and indexes past the end of a list give NULL instead of failing.
+    """
+    steps = [(m.group(1), m.group(2)) for m in _STEP.finditer(path)]
+    if not steps or steps[0][0] is None:
+        raise ValueError(f"bad path {path!r}")
+    column = F.col(steps[0][0])
+    for name, index in steps[1:]:
+        column = F.get(column, int(index)) if index is not None else column.getField(name)
+    return column
+
+
+def project_paths(df: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """Select nested paths under new names: ``{"first_actor": "info.actors[0]"}``."""
+    return df.select(*[path_column(path).alias(name) for name, path in paths.items()])

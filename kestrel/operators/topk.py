@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 from kestrel.session import materialize
 
 
+def sorted_report(df: DataFrame, keys: list[Column | str], limit: int | None = None) -> DataFrame:
+    """A globally sorted report, optionally only its first ``limit`` rows (a preview)."""
+    ordered = df.orderBy(*keys)
+    return ordered.limit(limit) if limit is not None else ordered
+
+
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     """The first ``k`` rows in ``order`` (break every tie in ``order`` for a stable result)."""
     return df.orderBy(*order).limit(k)

@@ -14,12 +14,14 @@ from pyspark.sql import types as T
 
 from kestrel.operators.keyed import (
     assert_unique_keys,
+    bulk_put_items,
     global_index,
     latest_puts,
     local_index,
     split_null_keys,
     upsert_by_key,
 )
+from kestrel.operators.projection import project_paths
 from kestrel.sinks.versioned import VersionedTable
 from kestrel.sources.json_items import read_json_array
 from kestrel.sources.tables import read_table
@@ -79,9 +81,8 @@ def movies_by_year_title_range(movies: DataFrame, year: int = 1992, low: str = "
 
 def movie_info_projection(movies: DataFrame) -> DataFrame:
     """Nested attributes and the first actor of every item; missing paths give NULL."""
-    return movies.select("year", "title", F.col("info.genres").alias("genres"),
-                         first_element("info.actors").alias("first_actor"),
-                         F.col("info.rating").alias("rating"))
+    return project_paths(movies, {"year": "year", "title": "title", "genres": "info.genres",
+                                  "first_actor": "info.actors[0]", "rating": "info.rating"})
 
 
 def movies_decade_scan(movies: DataFrame, low: int = 1950, high: int = 1959) -> DataFrame:
@@ -130,9 +131,8 @@ def load_movies_from_json_arrays(spark: SparkSession, path: str, dest: str) -> D
 def product_catalog(products: DataFrame) -> DataFrame:
     """The product catalog: latest put per id, string sets distinct and sorted
     (normalized on the winning puts only)."""
-    sets = {c: F.array_sort(F.array_distinct(F.col(c))) for c in STRING_SETS}
-    winners = latest_puts(products, PRODUCT_KEYS, "put_seq")
-    return winners.select(*[sets.get(c, F.col(c)).alias(c) for c in PRODUCT_COLUMNS])
+    catalog = bulk_put_items({"ProductCatalog": ([products], PRODUCT_KEYS, "put_seq")})
+    return catalog["ProductCatalog"].select(*PRODUCT_COLUMNS)
 
 
 def forum_table(forums: DataFrame) -> DataFrame:

@@ -226,3 +226,28 @@ def test_json_lines_skip_blank_and_fail_on_malformed(spark, tmp_dir):
         f.write("{not json\n")
     with pytest.raises(Exception):
         read_json_lines(spark, path, GENRE_REPORT_SCHEMA).collect()
+
+
+def test_bulk_put_items_of_different_shapes(spark):
+    from kestrel.operators.keyed import bulk_put_items
+    books = spark.createDataFrame([(1, "B1", ["z", "a", "z"], 1), (1, "B1 again", None, 3)],
+                                  "id bigint, title string, authors array<string>, put_seq bigint")
+    bikes = spark.createDataFrame([(2, "red", ["red", "blue"], 2)],
+                                  "id bigint, brand string, color array<string>, put_seq bigint")
+    forums = spark.createDataFrame([("F", "c", 1), (None, "x", 2)], "name string, category string, put_seq bigint")
+    out = bulk_put_items({"ProductCatalog": ([books, bikes], ["id"], "put_seq"),
+                          "Forum": ([forums], ["name"], "put_seq")})
+    got = {r.id: r.asDict() for r in out["ProductCatalog"].collect()}
+    assert got[1]["title"] == "B1 again" and got[1]["authors"] is None and got[1]["brand"] is None
+    assert got[2]["color"] == ["blue", "red"] and got[2]["title"] is None
+    assert [r.name for r in out["Forum"].collect()] == ["F"]
+
+
+def test_project_paths_and_sorted_report(spark):
+    from kestrel.operators.projection import project_paths
+    from kestrel.operators.topk import sorted_report
+    df = movies(spark, [(1990, "B", info("2.5", ["X"], ["a1", "a2"]), 1), (1991, "A", None, 2)])
+    got = project_paths(df, {"t": "title", "second": "info.actors[1]", "third": "info.actors[2]",
+                             "r": "info.rating"}).collect()
+    assert sorted(tuple(r) for r in got) == [("A", None, None, None), ("B", "a2", None, decimal.Decimal("2.5"))]
+    assert [r.title for r in sorted_report(df, ["title"], limit=1).collect()] == ["A"]
