@@ -8,6 +8,7 @@ quote characters in titles are data, and no field holds the separator.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.genres import FLAG_COLUMNS
@@ -70,11 +71,14 @@ def read_movies(spark: SparkSession, path: str | list[str], encoding: str = "UTF
     """Pipe-separated film catalog of 24 fields.
 
     Returns movie_id, title and release_dt, plus the nineteen genre flags when
-    ``flags`` is set. ``encoding`` names the file's character set, for catalogs
-    kept in ISO-8859-1.
+    ``flags`` is set. Empty text fields (such as a missing release date) stay
+    empty strings, as the catalog stores them. ``encoding`` names the file's
+    character set, for catalogs kept in ISO-8859-1.
     """
     movies = read_delimited(spark, path, MOVIES_SCHEMA, "|", encoding=encoding)
-    columns = ["movie_id", "title", "release_dt"] + (FLAG_COLUMNS if flags else [])
+    text = {"title", "release_dt"}
+    columns = [F.coalesce(F.col(c), F.lit("")).alias(c) if c in text else F.col(c)
+               for c in ["movie_id", "title", "release_dt"] + (FLAG_COLUMNS if flags else [])]
     return movies.select(*columns)
 
 

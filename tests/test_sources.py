@@ -27,7 +27,7 @@ def test_movie_titles_keep_quotes_spaces_and_accents(spark, tmp_dir):
     write(path, "".join(movie_line(i, t, release="" if i == 2 else "01-Jan-1995") for i, t in enumerate(titles)))
     got = {r.movie_id: r for r in read_movies(spark, path, flags=False).collect()}
     assert [got[i].title for i in range(4)] == titles
-    assert got[2].release_dt is None
+    assert got[2].release_dt == ""
 
 
 def test_movies_in_latin1(spark, tmp_dir):
