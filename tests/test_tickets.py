@@ -167,3 +167,14 @@ def test_first_bucket_band_path_on_many_rows(spark):
     expected = {r.id for r in df.withColumn("b", F.ntile(7).over(Window.orderBy(*order))).where("b = 1").collect()}
     got = {r.id for r in first_bucket(df, 7, "total", [F.col("id").asc()], direct_limit=500, accuracy=10_000).collect()}
     assert got == expected
+
+
+def test_sale_times_do_not_move_with_the_session_zone(spark, tmp_dir):
+    from kestrel.sources.warehouse_load import parse_timestamp
+    df = spark.createDataFrame([("3/9/2008 02:30:00",), (None,)], "s string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r.t for r in df.select(parse_timestamp("s", tk.SALE_TIME_FORMAT).alias("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [datetime.datetime(2008, 3, 9, 2, 30), None]
