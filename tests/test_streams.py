@@ -7,6 +7,8 @@ import json
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kestrel.plans import ratings_reports as rr
@@ -196,3 +198,27 @@ def test_replayed_upsert_batch_changes_nothing(spark, tmp_dir):
     changes = read_changes(spark, f"{tmp_dir}/changes", "event_name string, k string, old_v bigint, new_v bigint")
     assert sorted(tuple(r) for r in changes.collect()) == [
         ("INSERT", "a", None, 1), ("INSERT", "b", None, 2), ("INSERT", "c", None, 7), ("MODIFY", "a", 1, 5)]
+
+
+_text = st.text(alphabet=st.sampled_from(list('ab ,"\'xé')), max_size=6)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(_text, _text, _text), min_size=1, max_size=6),
+       order=st.permutations(["movieId", "title", "genres"]))
+def test_header_binding_matches_python_csv(spark, tmp_dir, rows, order):
+    import csv
+    import io
+    import uuid
+    folder = os.path.join(tmp_dir, uuid.uuid4().hex)
+    buffer = io.StringIO()
+    writer = csv.writer(buffer, lineterminator="\n")
+    writer.writerow(order)
+    for row in rows:
+        record = dict(zip(["movieId", "title", "genres"], row))
+        writer.writerow([record[c] for c in order])
+    land(folder, "f.csv", buffer.getvalue())
+    expected = [(i + 2, *r) for i, r in enumerate(rows)]
+    got = sorted((r.line_no, r.movieId, r.title, r.genres)
+                 for r in read_header_csv(spark, folder, ["movieId", "title", "genres"]).collect())
+    assert got == expected
