@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from kestrel.operators.documents import report_documents
 from kestrel.sources.csv_files import bind_scanned_csv
-from kestrel.streaming.files import json_lines_stream, text_line_stream
+from kestrel.streaming.files import exists, json_lines_stream, route_exists, text_line_stream
 from kestrel.streaming.keyed import change_stream, read_table, upsert_stream
 
 MOVIE_CSV_COLUMNS = ["movieId", "title", "genres"]
@@ -37,6 +37,10 @@ DOCUMENT_COLUMNS = ["_index", "_type", "_id", "occupation", "genre", "movie_coun
 def upsert_movie_csv(spark: SparkSession, landing_root: str, prefix: str, table_root: str,
                      checkpoint: str) -> DataFrame:
     """Upsert newly landed ``.csv`` files under ``prefix`` into the movie table keyed by MovieId."""
+    columns = list(MOVIE_TABLE_COLUMNS)
+    if not route_exists(spark, landing_root, prefix):
+        table = read_table(spark, table_root, columns)
+        return table if table is not None else spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
     lines = text_line_stream(spark, landing_root, prefix, ".csv")
 
     def puts(batch: DataFrame) -> DataFrame:
@@ -46,7 +50,8 @@ def upsert_movie_csv(spark: SparkSession, landing_root: str, prefix: str, table_
 
     upsert_stream(lines, table_root, ["MovieId"], ["Title", "Genres"],
                   ["modified", "source", "line_no"], checkpoint, prepare=puts, name="movie_csv_upsert")
-    return read_table(spark, table_root, list(MOVIE_TABLE_COLUMNS))
+    table = read_table(spark, table_root, columns)
+    return table if table is not None else spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
 
 
 def upsert_report_files(spark: SparkSession, landing_root: str, routes: dict[str, str],
@@ -59,19 +64,20 @@ def upsert_report_files(spark: SparkSession, landing_root: str, routes: dict[str
     """
     specs = {"genre": (GENRE_REPORT_SCHEMA, ["genre"], None),
              "occupation": (OCCUPATION_REPORT_SCHEMA, ["occupation", "genre"], occupation_changes)}
-    out = None
+    out = spark.createDataFrame([], "report string, occupation string, genre string, movie_count bigint")
     for report, prefix in routes.items():
         schema, keys, changes = specs[report]
-        rows = json_lines_stream(spark, landing_root, prefix, schema)
-        upsert_stream(rows, f"{tables_root}/{report}", keys, ["movie_count"], ["modified", "path"],
-                      f"{checkpoint_root}/{report}", changes_root=changes, name=f"{report}_report_upsert")
+        if route_exists(spark, landing_root, prefix):
+            rows = json_lines_stream(spark, landing_root, prefix, schema)
+            upsert_stream(rows, f"{tables_root}/{report}", keys, ["movie_count"], ["modified", "path"],
+                          f"{checkpoint_root}/{report}", changes_root=changes,
+                          name=f"{report}_report_upsert")
         table = read_table(spark, f"{tables_root}/{report}", keys + ["movie_count"])
         if table is None:
             continue
         if report == "genre":
             table = table.withColumn("occupation", F.lit(None).cast("string"))
-        part = table.select(F.lit(report).alias("report"), "occupation", "genre", "movie_count")
-        out = part if out is None else out.unionByName(part)
+        out = out.unionByName(table.select(F.lit(report).alias("report"), "occupation", "genre", "movie_count"))
     return out
 
 
@@ -81,13 +87,13 @@ def index_changes(spark: SparkSession, changes_root: str, documents_root: str, c
 
     Documents are upserted by ``_id``; rows of later change batches win.
     """
-    stream = change_stream(spark, changes_root, CHANGE_SCHEMA)
-
     def documents(batch: DataFrame) -> DataFrame:
         return report_documents(batch, events, carry=("change_file",))
 
-    upsert_stream(stream, documents_root, ["_id"], [c for c in DOCUMENT_COLUMNS if c != "_id"],
-                  ["change_file"], checkpoint, prepare=documents, name="index_changes")
+    if exists(spark, changes_root):
+        stream = change_stream(spark, changes_root, CHANGE_SCHEMA)
+        upsert_stream(stream, documents_root, ["_id"], [c for c in DOCUMENT_COLUMNS if c != "_id"],
+                      ["change_file"], checkpoint, prepare=documents, name="index_changes")
     docs = read_table(spark, documents_root, DOCUMENT_COLUMNS)
     if docs is None:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in DOCUMENT_COLUMNS))

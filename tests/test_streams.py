@@ -222,3 +222,17 @@ def test_header_binding_matches_python_csv(spark, tmp_dir, rows, order):
     got = sorted((r.line_no, r.movieId, r.title, r.genres)
                  for r in read_header_csv(spark, folder, ["movieId", "title", "genres"]).collect())
     assert got == expected
+
+
+def test_stages_with_nothing_landed_return_empty(spark, tmp_dir):
+    drop = os.path.join(tmp_dir, "drop")
+    os.makedirs(drop)
+    assert feeds.upsert_movie_csv(spark, drop, "incoming/movies/", f"{tmp_dir}/t", f"{tmp_dir}/c1").count() == 0
+    routes = {"genre": "reports/genre/", "occupation": "reports/occupation/"}
+    assert feeds.upsert_report_files(spark, drop, routes, f"{tmp_dir}/r", f"{tmp_dir}/c2").count() == 0
+    assert feeds.index_changes(spark, f"{tmp_dir}/none", f"{tmp_dir}/d", f"{tmp_dir}/c3").count() == 0
+    spark.sql("CREATE DATABASE IF NOT EXISTS test_ticks")
+    assert ticks.ingest_landed_prices(spark, drop, f"{tmp_dir}/i", "test_ticks.prices_empty").count() == 0
+    queues = {"queue_1": f"{tmp_dir}/q1", "queue_2": f"{tmp_dir}/q2"}
+    ticks.publish_envelopes(spark, drop, f"{tmp_dir}/log", f"{tmp_dir}/c4")
+    assert ticks.fan_out(spark, f"{tmp_dir}/log", queues, f"{tmp_dir}/c5").count() == 0
