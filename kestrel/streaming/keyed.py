@@ -3,8 +3,8 @@ versioned table and, when asked, records the changes it made.
 
 Micro-batch ``b`` reads the latest committed version below ``b`` and commits
 version ``b``; its change rows go to ``changes/batch-<b>`` and are written only
-once. A replayed micro-batch therefore rewrites the same snapshot and adds no
-change rows twice.
+once. A replayed micro-batch therefore finds its snapshot and change rows
+committed and adds nothing twice.
 """
 
 from __future__ import annotations
