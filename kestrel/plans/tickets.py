@@ -148,29 +148,33 @@ def top_buyers_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bulk_load_tickets(spark: SparkSession, files: dict[str, str], dest: str,
-                      on_violation: str = "quarantine") -> dict[str, DataFrame]:
+                      on_violation: str = "quarantine", database: str | None = None) -> dict[str, DataFrame]:
     """Load users, event and date (pipe-separated) and sales (tab-separated) text files.
 
     ``files`` maps users, event, date and sales to their paths. Each table is
     checked and then replaced under ``dest/<table>``; with ``quarantine``, rows
     breaking a rule land in ``dest/_rejects/<table>``. Event start times are ISO
     text, sale times month-first; an unparsable timestamp fails the load. A missing
-    holiday loads as false.
+    holiday loads as false. With ``database`` the tables are also registered there as
+    users, event, date and sales.
     """
     sources = {
         "users": read_delimited(spark, files["users"], USERS_SCHEMA, "|"),
         "event": read_delimited(spark, files["event"], EVENTS_SCHEMA, "|").withColumn(
             "starttime", parse_timestamp("starttime", EVENT_TIME_FORMAT)),
-        "date": read_delimited(spark, files["date"], DATES_SCHEMA, "|").withColumn(
-            "holiday", F.coalesce(F.col("holiday"), F.lit(False))),
+        "date": read_delimited(spark, files["date"], DATES_SCHEMA, "|"),
         "sales": read_delimited(spark, files["sales"], SALES_SCHEMA, "\t").withColumn(
             "saletime", parse_timestamp("saletime", SALE_TIME_FORMAT)),
     }
     rules = {"users": TICKET_RULES["ticket_users"], "event": TICKET_RULES["ticket_events"],
              "date": TICKET_RULES["ticket_dates"], "sales": TICKET_RULES["ticket_sales"]}
+    defaults = {"date": {"holiday": False}}
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     return {
         name: load_table(df, f"{dest}/{name}", name, rules[name], on_violation,
-                         f"{dest}/_rejects/{name}")
+                         f"{dest}/_rejects/{name}", defaults=defaults.get(name),
+                         catalog_table=f"{database}.{name}" if database else None)
         for name, df in sources.items()
     }
 
