@@ -1,5 +1,6 @@
 """Rating reports against DuckDB over the same tables, plus hand-made edge cases."""
 
+import pytest
 from pyspark.sql import Row
 
 from helpers import assert_same
@@ -92,3 +93,22 @@ def test_occupation_kept_exactly(spark):
         "user_id bigint, movie_id bigint, rating double")
     got = sorted(tuple(r) for r in rr.movie_count_by_occupation_genre(ratings, movies, viewers).collect())
     assert got == [("Student", "DRAMA", 1), ("student", "DRAMA", 1), ("student ", "DRAMA", 2)]
+
+
+def test_command_line_report_job(spark, tmp_dir):
+    import json
+    import os
+
+    from kestrel.__main__ import run
+    ratings_path, movies_path = os.path.join(tmp_dir, "ratings.tsv"), os.path.join(tmp_dir, "movies.psv")
+    with open(ratings_path, "w") as f:
+        f.write("".join(f"{u}\t5\t{1 + u % 5}.0\t100\n" for u in range(11)))
+    flags = "|".join(["0"] * 5 + ["1"] + ["0"] * 13)
+    with open(movies_path, "w") as f:
+        f.write(f"5|Five (1995)|01-Jan-1995||http://x.invalid|{flags}\n")
+    run(["top-movie-ratings", "--ratings", ratings_path, "--movies", movies_path,
+         "--dest", os.path.join(tmp_dir, "out")], spark=spark)
+    out = os.path.join(tmp_dir, "out", "output")
+    rows = [json.loads(line) for name in os.listdir(out) if name.endswith(".json")
+            for line in open(os.path.join(out, name))]
+    assert rows == [{"movie_id": 5, "title": "Five (1995)", "avg_rating": pytest.approx(31 / 11)}]
