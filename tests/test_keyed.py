@@ -251,3 +251,8 @@ def test_project_paths_and_sorted_report(spark):
                              "r": "info.rating"}).collect()
     assert sorted(tuple(r) for r in got) == [("A", None, None, None), ("B", "a2", None, decimal.Decimal("2.5"))]
     assert [r.title for r in sorted_report(df, ["title"], limit=1).collect()] == ["A"]
+
+
+def test_latest_put_is_an_aggregate_not_a_window(spark, sf001):
+    plan = kt.movies_from_tables(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max_by" in plan and "Window" not in plan

@@ -112,3 +112,24 @@ def test_command_line_report_job(spark, tmp_dir):
     rows = [json.loads(line) for name in os.listdir(out) if name.endswith(".json")
             for line in open(os.path.join(out, name))]
     assert rows == [{"movie_id": 5, "title": "Five (1995)", "avg_rating": pytest.approx(31 / 11)}]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_keys_are_combined_before_shuffles(spark, sf001):
+    t = tables(spark, sf001)
+    for df in [rr.movie_rating_stats(t["ratings"]), rr.movie_count_by_genre(t["ratings"], t["movies"]),
+               rr.movie_count_by_occupation_genre(t["ratings"], t["movies"], t["viewers"]),
+               rr.frequent_movie_ratings(t["ratings"])]:
+        plan = _plan(df)
+        assert "partial_count" in plan or "partial_sum" in plan
+        assert "Window" not in plan and "CartesianProduct" not in plan
+
+
+def test_raw_log_is_reduced_before_the_genre_join(spark, sf001):
+    t = tables(spark, sf001)
+    plan = _plan(rr.movie_count_by_occupation_genre(t["ratings"], t["movies"], t["viewers"]))
+    # the log is first counted per (movie, occupation); only those counts meet the genre rows
+    assert "HashAggregate(keys=[movie_id" in plan and "occupation" in plan.split("HashAggregate(keys=[movie_id")[1][:60]
