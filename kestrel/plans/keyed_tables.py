@@ -91,21 +91,36 @@ def movies_decade_scan(movies: DataFrame, low: int = 1950, high: int = 1959) ->
         "year", "title", F.col("info.rating").alias("rating"))
 
 
-def movies_as_json(movies: DataFrame, numbers: str = "native") -> DataFrame:
-    """One JSON object per item (year, title, info); NULL attributes at any depth are
-    omitted and empty lists kept. With ``numbers='native'`` decimals are JSON numbers
-    with their exact value; with ``'string'`` every number is written as a string."""
+def _numbers_as_text(column, dtype):
+    """``column`` with every number inside it (at any depth) cast to text."""
+    if isinstance(dtype, T.StructType):
+        fields = [_numbers_as_text(column.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields]
+        return F.when(column.isNotNull(), F.struct(*fields))
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(column, lambda x: _numbers_as_text(x, dtype.elementType))
+    if isinstance(dtype, T.MapType):
+        return F.transform_values(column, lambda _, v: _numbers_as_text(v, dtype.valueType))
+    if isinstance(dtype, T.NumericType):
+        return column.cast("string")
+    return column
+
+
+def items_as_json(items: DataFrame, numbers: str = "native") -> DataFrame:
+    """One JSON object per item; NULL attributes at any depth are omitted and empty
+    lists kept. With ``numbers='native'`` numbers are JSON numbers with their exact
+    value (decimals keep their digits); with ``'string'`` every number is a string."""
     if numbers == "string":
-        info = F.col("info")
-        item = F.struct(F.col("year").cast("string").alias("year"), "title", F.when(
-            info.isNotNull(), info.withField("rating", info["rating"].cast("string"))
-            .withField("rank", info["rank"].cast("string"))
-            .withField("running_time_secs", info["running_time_secs"].cast("string"))).alias("info"))
+        columns = [_numbers_as_text(F.col(f.name), f.dataType).alias(f.name) for f in items.schema.fields]
     elif numbers == "native":
-        item = F.struct("year", "title", "info")
+        columns = [F.col(c) for c in items.columns]
     else:
         raise ValueError(f"numbers must be 'native' or 'string', not {numbers!r}")
-    return movies.select(F.to_json(item, {"ignoreNullFields": "true"}).alias("json"))
+    return items.select(F.to_json(F.struct(*columns), {"ignoreNullFields": "true"}).alias("json"))
+
+
+def movies_as_json(movies: DataFrame, numbers: str = "native") -> DataFrame:
+    """The movie items (year, title, info) as JSON objects; see ``items_as_json``."""
+    return items_as_json(movies.select("year", "title", "info"), numbers)
 
 
 def export_movies_json(movies: DataFrame, dest: str, numbers: str = "native") -> DataFrame:

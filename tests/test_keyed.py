@@ -256,3 +256,11 @@ def test_project_paths_and_sorted_report(spark):
 def test_latest_put_is_an_aggregate_not_a_window(spark, sf001):
     plan = kt.movies_from_tables(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "partial_max_by" in plan and "Window" not in plan
+
+
+def test_items_as_json_any_shape(spark):
+    df = spark.createDataFrame(
+        [(7, [(1.5, "a"), (None, "b")], {"x": 2})],
+        "id bigint, parts array<struct<w:double,n:string>>, m map<string,int>")
+    line = kt.items_as_json(df, numbers="string").first().json
+    assert json.loads(line) == {"id": "7", "parts": [{"w": "1.5", "n": "a"}, {"n": "b"}], "m": {"x": "2"}}
