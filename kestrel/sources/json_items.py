@@ -10,7 +10,7 @@ items themselves carry no sequence number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,12 +72,21 @@ def read_typed_items(spark: SparkSession, path: str, table: str,
         names = ", ".join(sorted(r["attribute"] for r in bad))
         raise ValueError(f"attributes arrive with more than one type tag: {names}")
 
+    return items.select(*decode_tagged_item(F.col("item"), schema))
+
+
+def decode_tagged_item(item: Column, schema: T.StructType) -> list[Column]:
+    """Columns of ``schema`` decoded from a map of type-tagged attribute values
+    (a batch-put item, or an old or new image of a change event).
+
+    Numbers and strings are cast to the declared type; string sets become arrays of
+    distinct values sorted ascending; absent attributes are NULL."""
     columns = []
     for field in schema.fields:
-        value = F.col("item")[field.name]
+        value = item[field.name]
         if isinstance(field.dataType, T.ArrayType):
             column = F.array_sort(F.array_distinct(value["SS"]))
         else:
             column = F.coalesce(value["N"], value["S"]).cast(field.dataType)
         columns.append(column.alias(field.name))
-    return items.select(*columns)
+    return columns

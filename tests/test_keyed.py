@@ -6,6 +6,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -264,3 +265,18 @@ def test_items_as_json_any_shape(spark):
         "id bigint, parts array<struct<w:double,n:string>>, m map<string,int>")
     line = kt.items_as_json(df, numbers="string").first().json
     assert json.loads(line) == {"id": "7", "parts": [{"w": "1.5", "n": "a"}, {"n": "b"}], "m": {"x": "2"}}
+
+
+def test_change_image_decodes_like_a_put(spark):
+    from kestrel.sources.json_items import TAG, decode_tagged_item
+    from pyspark.sql import types as T
+    # a made-up change event image with type tags
+    event = json.dumps({"eventName": "INSERT", "NewImage": {
+        "occupation": {"S": "writer"}, "genre": {"S": "WAR"}, "movie_count": {"N": "12"}}})
+    schema = T.StructType([T.StructField("eventName", T.StringType()),
+                           T.StructField("NewImage", T.MapType(T.StringType(), TAG))])
+    parsed = spark.createDataFrame([(event,)], "e string").select(F.from_json("e", schema).alias("r"))
+    target = T.StructType([T.StructField("occupation", T.StringType()), T.StructField("genre", T.StringType()),
+                           T.StructField("movie_count", T.LongType())])
+    row = parsed.select("r.eventName", *decode_tagged_item(F.col("r.NewImage"), target)).first()
+    assert tuple(row) == ("INSERT", "writer", "WAR", 12)
