@@ -32,3 +32,10 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return os.path.join(data_dir(), "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables_dir(request):
+    """Table folders the SQL comparisons run on: a regular scale and the odd tables
+    (NULLs, repeated rows, repeated keys)."""
+    return os.path.join(data_dir(), request.param)

@@ -158,13 +158,17 @@ def test_reply_index_leaves_out_missing_posters(spark, tmp_dir):
     assert [tuple(r) for r in index.collect()] == [("F#T", "amy", "d2"), ("F#T", "zed", "d1")]
 
 
-def test_keyed_queries_match_sql(spark, sf001):
-    m = kt.movies_from_tables(spark, sf001)
-    assert_same(kt.movies_by_year(m), sf001, kt.MOVIES_BY_YEAR_SQL, ordered_by=["title"])
-    assert_same(kt.movies_decade_scan(m), sf001, kt.MOVIES_DECADE_SCAN_SQL)
-    c = kt.catalog_from_tables(spark, sf001)
-    assert_same(kt.bicycles_over_price(c), sf001, kt.BICYCLES_OVER_PRICE_SCAN_SQL)
-    assert_same(kt.product_key_lookup(c), sf001, kt.PRODUCT_KEY_LOOKUP_SQL)
+def test_keyed_queries_match_sql(spark, tables_dir):
+    m = kt.movies_from_tables(spark, tables_dir)
+    assert_same(kt.movies_by_year(m), tables_dir, kt.MOVIES_BY_YEAR_SQL, ordered_by=["title"])
+    assert_same(kt.movies_decade_scan(m), tables_dir, kt.MOVIES_DECADE_SCAN_SQL)
+    assert_same(kt.movie_info_projection(m), tables_dir, kt.MOVIE_INFO_PROJECTION_SQL)
+    c = kt.catalog_from_tables(spark, tables_dir)
+    assert_same(c, tables_dir, kt.PRODUCT_CATALOG_LOAD_SQL)
+    assert_same(kt.bicycles_over_price(c), tables_dir, kt.BICYCLES_OVER_PRICE_SCAN_SQL)
+    assert_same(kt.product_key_lookup(c), tables_dir, kt.PRODUCT_KEY_LOOKUP_SQL)
+    replies = kt.reply_table(spark.read.parquet(f"{tables_dir}/forum_replies.parquet"))
+    assert_same(replies, tables_dir, kt.REPLY_UPSERT_INCREMENT_SQL)
 
 
 def test_key_filter_reaches_the_scan(spark, sf001):

@@ -12,48 +12,48 @@ def tables(spark, folder):
     return {n: spark.read.parquet(f"{folder}/{n}.parquet") for n in ("ratings", "movies", "viewers")}
 
 
-def test_movie_rating_stats(spark, sf001):
-    t = tables(spark, sf001)
-    assert_same(rr.movie_rating_stats(t["ratings"]), sf001, rr.MOVIE_RATING_STATS_SQL)
+def test_movie_rating_stats(spark, tables_dir):
+    t = tables(spark, tables_dir)
+    assert_same(rr.movie_rating_stats(t["ratings"]), tables_dir, rr.MOVIE_RATING_STATS_SQL)
 
 
-def test_frequent_movie_ratings(spark, sf001):
-    t = tables(spark, sf001)
-    assert_same(rr.frequent_movie_ratings(t["ratings"]), sf001, rr.FREQUENT_MOVIE_RATINGS_SQL)
+def test_frequent_movie_ratings(spark, tables_dir):
+    t = tables(spark, tables_dir)
+    assert_same(rr.frequent_movie_ratings(t["ratings"]), tables_dir, rr.FREQUENT_MOVIE_RATINGS_SQL)
 
 
-def test_movie_genres(spark, sf001):
-    t = tables(spark, sf001)
-    assert_same(rr.movie_genres(t["movies"]), sf001, rr.MOVIE_GENRES_SQL)
+def test_movie_genres(spark, tables_dir):
+    t = tables(spark, tables_dir)
+    assert_same(rr.movie_genres(t["movies"]), tables_dir, rr.MOVIE_GENRES_SQL)
 
 
-def test_rating_genre_occupation_rows(spark, sf001):
-    t = tables(spark, sf001)
+def test_rating_genre_occupation_rows(spark, tables_dir):
+    t = tables(spark, tables_dir)
     assert_same(rr.rating_genre_occupation_rows(t["ratings"], t["movies"], t["viewers"]),
-                sf001, rr.RATING_GENRE_OCCUPATION_ROWS_SQL)
+                tables_dir, rr.RATING_GENRE_OCCUPATION_ROWS_SQL)
 
 
-def test_top_movie_ratings(spark, sf001):
-    t = tables(spark, sf001)
-    assert_same(rr.top_movie_ratings(t["ratings"], t["movies"]), sf001, rr.TOP_MOVIE_RATINGS_SQL,
+def test_top_movie_ratings(spark, tables_dir):
+    t = tables(spark, tables_dir)
+    assert_same(rr.top_movie_ratings(t["ratings"], t["movies"]), tables_dir, rr.TOP_MOVIE_RATINGS_SQL,
                 ordered_by=["avg_rating"])
 
 
-def test_movie_count_by_genre(spark, sf001):
-    t = tables(spark, sf001)
-    assert_same(rr.movie_count_by_genre(t["ratings"], t["movies"]), sf001,
+def test_movie_count_by_genre(spark, tables_dir):
+    t = tables(spark, tables_dir)
+    assert_same(rr.movie_count_by_genre(t["ratings"], t["movies"]), tables_dir,
                 rr.MOVIE_COUNT_BY_GENRE_SQL, ordered_by=["movie_count"])
 
 
-def test_movie_count_by_occupation_genre(spark, sf001):
-    t = tables(spark, sf001)
+def test_movie_count_by_occupation_genre(spark, tables_dir):
+    t = tables(spark, tables_dir)
     assert_same(rr.movie_count_by_occupation_genre(t["ratings"], t["movies"], t["viewers"]),
-                sf001, rr.MOVIE_COUNT_BY_OCCUPATION_GENRE_SQL, ordered_by=["movie_count"])
+                tables_dir, rr.MOVIE_COUNT_BY_OCCUPATION_GENRE_SQL, ordered_by=["movie_count"])
 
 
-def test_user_preferred_movies(spark, sf001):
-    t = tables(spark, sf001)
-    assert_same(rr.user_preferred_movies(t["ratings"], t["movies"], t["viewers"]), sf001,
+def test_user_preferred_movies(spark, tables_dir):
+    t = tables(spark, tables_dir)
+    assert_same(rr.user_preferred_movies(t["ratings"], t["movies"], t["viewers"]), tables_dir,
                 rr.USER_PREFERRED_MOVIES_SQL)
 
 
@@ -118,8 +118,8 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_hot_keys_are_combined_before_shuffles(spark, sf001):
-    t = tables(spark, sf001)
+def test_hot_keys_are_combined_before_shuffles(spark, tables_dir):
+    t = tables(spark, tables_dir)
     for df in [rr.movie_rating_stats(t["ratings"]), rr.movie_count_by_genre(t["ratings"], t["movies"]),
                rr.movie_count_by_occupation_genre(t["ratings"], t["movies"], t["viewers"]),
                rr.frequent_movie_ratings(t["ratings"])]:
@@ -128,8 +128,8 @@ def test_hot_keys_are_combined_before_shuffles(spark, sf001):
         assert "Window" not in plan and "CartesianProduct" not in plan
 
 
-def test_raw_log_is_reduced_before_the_genre_join(spark, sf001):
-    t = tables(spark, sf001)
+def test_raw_log_is_reduced_before_the_genre_join(spark, tables_dir):
+    t = tables(spark, tables_dir)
     plan = _plan(rr.movie_count_by_occupation_genre(t["ratings"], t["movies"], t["viewers"]))
     # the log is first counted per (movie, occupation); only those counts meet the genre rows
     assert "HashAggregate(keys=[movie_id" in plan and "occupation" in plan.split("HashAggregate(keys=[movie_id")[1][:60]

@@ -15,31 +15,31 @@ def t(spark, folder, name):
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def test_total_sales_on_date(spark, sf001):
-    df = tk.total_sales_on_date(t(spark, sf001, "ticket_sales"), t(spark, sf001, "ticket_dates"))
-    rows = assert_same(df, sf001, tk.TOTAL_SALES_ON_DATE_SQL)
+def test_total_sales_on_date(spark, tables_dir):
+    df = tk.total_sales_on_date(t(spark, tables_dir, "ticket_sales"), t(spark, tables_dir, "ticket_dates"))
+    rows = assert_same(df, tables_dir, tk.TOTAL_SALES_ON_DATE_SQL)
     assert len(rows) == 1
 
 
-def test_total_sales_on_a_day_without_sales(spark, sf001):
-    df = tk.total_sales_on_date(t(spark, sf001, "ticket_sales"), t(spark, sf001, "ticket_dates"),
+def test_total_sales_on_a_day_without_sales(spark, tables_dir):
+    df = tk.total_sales_on_date(t(spark, tables_dir, "ticket_sales"), t(spark, tables_dir, "ticket_dates"),
                                 day="1999-01-01")
     assert [tuple(r) for r in df.collect()] == [(None,)]
 
 
-def test_top_permille_events(spark, sf001):
-    df = tk.top_permille_events(t(spark, sf001, "ticket_sales"), t(spark, sf001, "ticket_events"))
-    assert_same(df, sf001, tk.TOP_PERMILLE_EVENTS_SQL, ordered_by=["total_price"])
+def test_top_permille_events(spark, tables_dir):
+    df = tk.top_permille_events(t(spark, tables_dir, "ticket_sales"), t(spark, tables_dir, "ticket_events"))
+    assert_same(df, tables_dir, tk.TOP_PERMILLE_EVENTS_SQL, ordered_by=["total_price"])
 
 
-def test_top_buyers(spark, sf001):
-    df = tk.top_buyers(t(spark, sf001, "ticket_sales"), t(spark, sf001, "ticket_users"))
-    assert_same(df, sf001, tk.TOP_BUYERS_SQL, ordered_by=["total_quantity"])
+def test_top_buyers(spark, tables_dir):
+    df = tk.top_buyers(t(spark, tables_dir, "ticket_sales"), t(spark, tables_dir, "ticket_users"))
+    assert_same(df, tables_dir, tk.TOP_BUYERS_SQL, ordered_by=["total_quantity"])
 
 
-def test_constraint_report(spark, sf001):
-    df = tk.ticket_constraint_check_from_tables(spark, sf001)
-    assert_same(df, sf001, tk.TICKET_CONSTRAINT_CHECK_SQL)
+def test_constraint_report(spark, tables_dir):
+    df = tk.ticket_constraint_check_from_tables(spark, tables_dir)
+    assert_same(df, tables_dir, tk.TICKET_CONSTRAINT_CHECK_SQL)
 
 
 @pytest.mark.parametrize("n_events,expected", [(5, 1), (1000, 1), (1001, 2)])
@@ -72,10 +72,10 @@ def test_top_buyers_tie_and_missing_user(spark):
     assert {r.firstname for r in got} == {f" F{b}" for b in range(1, 10)}
 
 
-def test_approx_cut_is_close_to_exact(spark, sf001):
-    sales, events = t(spark, sf001, "ticket_sales"), t(spark, sf001, "ticket_events")
+def test_approx_cut_is_close_to_exact(spark, tables_dir):
+    sales, events = t(spark, tables_dir, "ticket_sales"), t(spark, tables_dir, "ticket_events")
     approx = {r.eventid for r in tk.approx_top_permille_events(sales, events).collect()}
-    _, exact = duck_rows(sf001, """
+    _, exact = duck_rows(tables_dir, """
         WITH tot AS (SELECT eventid, sum(pricepaid) AS s FROM ticket_sales GROUP BY eventid
                      HAVING sum(pricepaid) IS NOT NULL)
         SELECT t.eventid FROM tot t JOIN ticket_events e USING (eventid)
@@ -147,9 +147,9 @@ def test_first_bucket_equals_ntile(spark, totals, buckets, direct_limit):
     assert sorted(r.id for r in got) == sorted(r.id for r in expected)
 
 
-def test_plans_have_no_cartesian_product_or_python(spark, sf001):
-    sales, events = t(spark, sf001, "ticket_sales"), t(spark, sf001, "ticket_events")
-    users, dates = t(spark, sf001, "ticket_users"), t(spark, sf001, "ticket_dates")
+def test_plans_have_no_cartesian_product_or_python(spark, tables_dir):
+    sales, events = t(spark, tables_dir, "ticket_sales"), t(spark, tables_dir, "ticket_events")
+    users, dates = t(spark, tables_dir, "ticket_users"), t(spark, tables_dir, "ticket_dates")
     for df in [tk.top_buyers(sales, users), tk.total_sales_on_date(sales, dates),
                tk.approx_top_permille_events(sales, events)]:
         plan = df._jdf.queryExecution().executedPlan().toString()
