@@ -28,10 +28,11 @@ def actions_as_json(actions: DataFrame) -> DataFrame:
     return actions.select(F.to_json(F.struct(*actions.columns)).alias("value"))
 
 
-def movie_documents(movies_csv_rows: DataFrame) -> DataFrame:
-    """Bulk actions for rows of a movieId,title,genres file."""
+def movie_documents(movies_csv_rows: DataFrame, id_column: str | None = None) -> DataFrame:
+    """Bulk actions for rows of a movieId,title,genres file. Without ``id_column`` the
+    actions carry no id, so indexing them twice makes two documents."""
     return bulk_actions(movies_csv_rows, MOVIES_INDEX, MOVIES_TYPE,
-                        {"movie_id": "movieId", "title": "title", "genres": "genres"})
+                        {"movie_id": "movieId", "title": "title", "genres": "genres"}, id_column)
 
 
 def report_documents(changes: DataFrame, events: tuple[str, ...] = ("INSERT",),

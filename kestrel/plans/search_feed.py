@@ -14,9 +14,11 @@ from kestrel.streaming.feeds import MOVIE_CSV_COLUMNS, index_changes, upsert_rep
 ACTION_SCHEMA = "_index string, _type string, _id string, doc struct<movie_id:string,title:string,genres:string>"
 
 
-def movies_bulk_documents(spark: SparkSession, csv_path: str, dest: str) -> DataFrame:
-    """One index action per CSV row, written as newline-delimited JSON under ``dest``."""
-    actions = movie_documents(read_header_csv(spark, csv_path, MOVIE_CSV_COLUMNS))
+def movies_bulk_documents(spark: SparkSession, csv_path: str, dest: str,
+                          id_column: str | None = None) -> DataFrame:
+    """One index action per CSV row, written as newline-delimited JSON under ``dest``;
+    ``id_column`` (such as ``movieId``) gives each action a document id."""
+    actions = movie_documents(read_header_csv(spark, csv_path, MOVIE_CSV_COLUMNS), id_column)
     actions_as_json(actions).write.mode("errorifexists").text(dest)
     return spark.read.schema(ACTION_SCHEMA).json(dest)
 

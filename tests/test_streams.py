@@ -236,3 +236,13 @@ def test_stages_with_nothing_landed_return_empty(spark, tmp_dir):
     queues = {"queue_1": f"{tmp_dir}/q1", "queue_2": f"{tmp_dir}/q2"}
     ticks.publish_envelopes(spark, drop, f"{tmp_dir}/log", f"{tmp_dir}/c4")
     assert ticks.fan_out(spark, f"{tmp_dir}/log", queues, f"{tmp_dir}/c5").count() == 0
+
+
+def test_bulk_documents_with_and_without_ids(spark, tmp_dir):
+    from kestrel.plans.search_feed import movies_bulk_documents
+    land(tmp_dir, "m/a.csv", 'movieId,title,genres\n1,"A, B",\n')
+    plain = movies_bulk_documents(spark, os.path.join(tmp_dir, "m"), os.path.join(tmp_dir, "o1")).collect()
+    keyed = movies_bulk_documents(spark, os.path.join(tmp_dir, "m"), os.path.join(tmp_dir, "o2"),
+                                  id_column="movieId").collect()
+    assert [(r._id, r.doc.title, r.doc.genres) for r in plain] == [(None, "A, B", "")]
+    assert [r._id for r in keyed] == ["1"]
