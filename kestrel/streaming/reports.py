@@ -22,8 +22,10 @@ from kestrel.streaming.files import run_to_completion
 from kestrel.streaming.keyed import write_changes_once
 
 
-def rating_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Tab-separated rating files read as a stream in file order."""
+def rating_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """Tab-separated rating files read as a stream, oldest files first, at most
+    ``files_per_batch`` files per micro-batch (the counts do not depend on how the
+    files are grouped into micro-batches)."""
     return (spark.readStream.schema(RATINGS_SCHEMA)
             .option("sep", "\t").option("quote", "").option("mode", "FAILFAST")
             .option("maxFilesPerTrigger", str(files_per_batch))
