@@ -1,0 +1 @@
+"""Shared constants and column helpers."""

@@ -1,0 +1,2 @@
+"""DataFrame operators: rating aggregates, projections, validation, top cuts, keyed tables,
+layouts, search documents and envelope encryption."""

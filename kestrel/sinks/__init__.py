@@ -1,0 +1 @@
+"""Writers: JSON lines, Parquet and JSON from one computation, versioned keyed-table snapshots."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over landed files: routing, keyed upserts, ticks, reports, indexing."""
