@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 #: Bytes of text worked on at once inside a task; bounds the temporary arrays.
 BLOCK_BYTES = 4 << 20
+#: Base of the polynomial hashes of spans, and its inverse modulo 2**64.
+BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
@@ -47,3 +51,22 @@ def random_words(count: int, seed: int) -> np.ndarray:
     """``count`` fixed pseudo-random odd 64-bit integers."""
     base = np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     return mix(base + np.uint64(seed)) | np.uint64(1)
+
+
+@lru_cache(2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse."""
+    out = []
+    for base in (BASE, INVERSE):
+        powers = np.full(size, base, np.uint64)
+        powers[0] = 1
+        out.append(np.cumprod(powers, dtype=np.uint64))
+    return out[0], out[1]
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Hash of each span's bytes, whatever its place; ``codes`` has a random number for each byte value."""
+    powers, inverse = _powers(1 << int(len(data)).bit_length())
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(codes[data] * powers[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))

@@ -11,14 +11,13 @@ similarity of exactly 0.8 about once in 100,000 times and closer pairs far more
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.batches import mix, random_words, text_blocks
+from kestrel.llm.batches import BASE, mix, random_words, span_hashes, text_blocks
 from kestrel.llm.components import connected_components, smallest_labels
 
 WORDS = 5
@@ -30,25 +29,12 @@ FAMILY_SHINGLES = 2_000_000
 #: Weight of a list's length in the choice of how many long lists are probed rather than merged.
 SKIP_WEIGHT = 0.01
 
-BASE = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 BYTE_CODES = random_words(256, 11)
 BYTE_CODES[65:91] = BYTE_CODES[97:123]  # A-Z count as a-z
 SPACES = np.zeros(256, bool)
 SPACES[[32, *range(9, 14)]] = True
 
 
-@lru_cache(2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash's base and of its inverse."""
-    out = []
-    for base in (BASE, INVERSE):
-        powers = np.full(size, base, np.uint64)
-        powers[0] = 1
-        out.append(np.cumprod(powers, dtype=np.uint64))
-    return out[0], out[1]
-
-
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, offsets) of each text's words: runs of anything but space, tab and line breaks, A-Z in lower case."""
     if not len(data):
@@ -59,9 +45,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     before[offsets[full]] = True
     after[offsets[full + 1] - 1] = True
     starts, ends = np.flatnonzero(~gap & before), np.flatnonzero(~gap & after) + 1
-    powers, inverse = _powers(1 << int(len(data)).bit_length())
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[data] * powers[:len(data)], dtype=np.uint64)])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)), np.searchsorted(starts, offsets)
+    return span_hashes(data, starts, ends, BYTE_CODES), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) -> list[np.ndarray]:
