@@ -1,4 +1,4 @@
-"""Arrow batches of texts as flat numpy byte arrays, and tables kept between steps."""
+"""Arrow batches of texts as flat numpy byte arrays, and hashes of their spans."""
 
 from __future__ import annotations
 

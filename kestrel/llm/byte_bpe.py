@@ -207,7 +207,7 @@ def _ship(spark: SparkSession, rank_path: str) -> str:
 
 
 def encode_documents(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every row's id with ``ids`` (array of int) and ``decoded`` (binary, read back from the ids).
+    """Every row's id with ``ids``, the token ids of its whole text.
 
     A null text counts as empty and gives no ids. Repeated rows are encoded each for itself; other
     columns are not read. No shuffle is needed.
@@ -217,15 +217,26 @@ def encode_documents(docs: DataFrame, rank_path: str, id_col: str = "doc_id", te
     def work(batches):
         bpe = _loaded(name)
         for batch in batches:
-            coded = [([int(i) for i in ids.split(",")] if ids else [], raw)
-                     for _, ids, raw in bpe.code(batch.column(1).to_pylist())]
+            ids = [np.fromstring(text, np.int32, sep=",") for _, text, _ in bpe.code(batch.column(1).to_pylist())]
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([c[0] for c in coded], pa.list_(pa.int32())),
-                 pa.array([c[1] for c in coded], pa.binary())], ["id", "ids", "decoded"])
+                [batch.column(0), pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))], ["id", "ids"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(work, f"id {kind}, ids array<int>, decoded binary").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(work, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
+
+
+def decode_documents(coded: DataFrame, rank_path: str, ids_col: str = "ids", out: str = "text") -> DataFrame:
+    """``coded`` with the text of each row's token ids in column ``out``; null ids give a null text."""
+    name = _ship(coded.sparkSession, rank_path)
+
+    @F.arrow_udf("string")
+    def text_of(ids: pa.Array) -> pa.Array:
+        decode = _loaded(name).decode
+        return pa.array([None if x is None else decode(x).decode(errors="replace") for x in ids.to_pylist()], pa.string())
+
+    return coded.withColumn(out, text_of(ids_col))
 
 
 def token_digests(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.storage import stored
+
 #: Edges contracted at once inside a task.
 BLOCK_EDGES = 1_000_000
 
@@ -62,7 +64,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return pairs.where("a <> b").distinct()
 
     stars = edges.select("a", "b").where("a <> b").mapInArrow(_contract, "a long, b long")
-    stars = tied(stars).checkpoint()
+    stars = stored(tied(stars))
     seen = None
     while True:
         state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -75,5 +77,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         larger = tied(both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")))
         down = larger.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         low = down.groupBy("a").agg(F.min("b").alias("low"))
-        stars = tied(down.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                     .unionByName(low.select("a", F.col("low").alias("b")))).checkpoint()
+        stars = stored(tied(down.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                     .unionByName(low.select("a", F.col("low").alias("b")))))

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.llm.storage import stored
+
 #: Ranges per column are 2 to this power, fewer with more than three columns.
 BITS = 4
 GRID_BITS = 12
@@ -78,8 +80,8 @@ def numbered(df: DataFrame, order: list[str], name: str = "place") -> DataFrame:
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    ranged = ranged.select("*", F.spark_partition_id().alias("_part"),
-                           F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_at")).checkpoint()
+    ranged = stored(ranged.select("*", F.spark_partition_id().alias("_part"),
+                                  F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_at")))
     sizes = ranged.groupBy("_part").agg(F.count("*").alias("_n"))  # one row for each task of the sort
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))

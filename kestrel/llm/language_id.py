@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.batches import text_blocks
+from kestrel.llm.storage import stored
 
 BUCKETS = 1 << 16
 #: Class of texts in none of the known languages; its trigrams are evenly distributed.
@@ -140,14 +141,10 @@ def host_of(address: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(address, r"^(?:[A-Za-z][\w+.-]*://)?([^/:?#]*)", 1), F.lit("")))
 
 
-def _normed(values: list[Column]) -> list[Column]:
-    total = sum(values[1:], values[0])
-    return [v / total for v in values]
-
-
-def _posterior(logs: list[Column]) -> list[Column]:
-    top = F.greatest(*logs) if len(logs) > 1 else logs[0]
-    return _normed([F.exp(x - top) for x in logs])
+def _shares(logs: Column) -> Column:
+    """Probabilities from an array of log-probabilities."""
+    raised = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
+    return F.transform(raised, lambda x: x / F.aggregate(raised, F.lit(0.0), lambda a, b: a + b))
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", declared_col: str | None = "lang",
@@ -163,9 +160,9 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
     declared = declared_language(F.col(declared_col)) if declared_col else F.lit("")
     host = host_of(F.col(address_col)) if address_col else F.lit("")
     scored = docs.withColumns({"_scores": text_scores(model, text_col), "_declared": declared, "_host": host})
-    votes = scored.select("_declared", "_host", F.array(*_posterior([F.col("_scores")[i] for i in width])).alias("p"))
+    votes = scored.select("_declared", "_host", _shares(F.col("_scores")).alias("p"))
     sums = [F.sum(F.col("p")[i]).alias(f"v{i}") for i in width]
-    counted = votes.groupBy("_declared", "_host").agg(*sums).checkpoint()  # one row for each pair that occurs
+    counted = stored(votes.groupBy("_declared", "_host").agg(*sums))  # one row for each pair that occurs
 
     resum = [F.sum(f"v{i}").alias(f"v{i}") for i in width]
     total = counted.agg(*resum).first()
@@ -191,14 +188,13 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
         prior = prior.drop(*[f"s{i}" for i in width])
     prior = prior.select("_host", F.array(*[F.log(f"p{i}") for i in width]).alias("_prior"))
 
-    joined = scored.join(said, "_declared").join(prior, "_host")
-    fused = joined.withColumn("_fused", F.array(*_posterior(
-        [F.col("_scores")[i] + F.col("_said")[i] + F.col("_prior")[i] for i in width])))
+    add = lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
+    fused = scored.join(said, "_declared").join(prior, "_host").withColumn("_fused", add(add("_scores", "_said"), "_prior"))
     best = F.array_max("_fused")
     code = F.element_at(F.array(*map(F.lit, model.languages)), F.array_position("_fused", best).cast("int"))
-    has_text = F.exists("_scores", lambda x: x != 0)
-    return fused.withColumn(out, F.struct(code.alias("code"), best.alias("confidence"),
-                                          (has_text & (code != UNKNOWN)).alias("known"))).select(
+    confidence = 1 / F.aggregate("_fused", F.lit(0.0), lambda total, x: total + F.exp(x - best))
+    known = F.exists("_scores", lambda x: x != 0) & (F.array_position("_fused", best) < len(width))
+    return fused.withColumn(out, F.struct(code.alias("code"), confidence.alias("confidence"), known.alias("known"))).select(
         *[c for c in docs.columns if c != out], out)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.batches import mix, random_words, span_hashes, text_blocks
+from kestrel.llm.storage import stored
 
 SPAN = 200
 GRAM = 32
@@ -221,8 +222,8 @@ def with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("print"), text.alias("text")).where(F.octet_length("text") >= SPAN)
     anchors = rows.select("text").mapInArrow(_anchors, "anchor long, content long").groupBy("anchor").agg(
         F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high")).where("n > 1")
-    met = rows.mapInArrow(_segments, f"id {kind}, print long, start long, windows long, anchor long, content long").join(
-        anchors.select("anchor", "n", (F.col("low") == F.col("high")).alias("alike")), "anchor").checkpoint()
+    met = stored(rows.mapInArrow(_segments, f"id {kind}, print long, start long, windows long, anchor long, content long").join(
+        anchors.select("anchor", "n", (F.col("low") == F.col("high")).alias("alike")), "anchor"))
 
     def texts_of(parts: DataFrame) -> DataFrame:
         part = F.struct("anchor", "content", "start", "windows")
@@ -239,8 +240,8 @@ def with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         _compare, "anchor long, content long, skip long, run long")
     copied = once.where("n > 1").select("anchor", "content")
 
-    windows = texts_of(met.where(f"not alike and n > {common_anchor}")).mapInArrow(
-        _windows, f"id {kind}, print long, start long, key_a long, key_b long").checkpoint()
+    windows = stored(texts_of(met.where(f"not alike and n > {common_anchor}")).mapInArrow(
+        _windows, f"id {kind}, print long, start long, key_a long, key_b long"))
     often = windows.groupBy("key_a", "key_b").agg(F.count("*").alias("n")).where("n > 1").select("key_a", "key_b")
 
     found = met.where("alike").select("id", "print", "start", "windows").unionByName(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.batches import BASE, mix, random_words, span_hashes, text_blocks
 from kestrel.llm.components import connected_components, smallest_labels
+from kestrel.llm.storage import stored
 
 WORDS = 5
 #: Link when PERCENT of the union's size is reached by the intersection's times 100.
@@ -184,7 +185,7 @@ def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     with a null id are returned with a null component. Documents with equal sets are joined as one.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    signed = rows.mapInArrow(_signatures, "id long, n long, key_a long, key_b long, bands array<long>").checkpoint()
+    signed = stored(rows.mapInArrow(_signatures, "id long, n long, key_a long, key_b long, bands array<long>"))
     keys = ["key_a", "key_b", "n"]
     groups = signed.where("n > 0 and id is not null").groupBy(*keys).agg(
         F.min("id").alias("first"), F.any_value("bands").alias("bands"))

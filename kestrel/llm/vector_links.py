@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components, smallest_labels
+from kestrel.llm.storage import stored
 
 LEAST_COSINE = 0.93
 #: Vectors of a label that are indexed together.
@@ -259,14 +260,14 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     rows = rows.withColumn("_sound", sound)
     groups = rows.where("_sound").groupBy("label", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    groups = groups.withColumn("group", F.xxhash64("label", F.size("vector"))).checkpoint()
+    groups = stored(groups.withColumn("group", F.xxhash64("label", F.size("vector"))))
     shards = groups.groupBy("group").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))
     dealt = groups.join(shards, "group").withColumn("home", F.pmod(F.xxhash64("first"), F.col("shards")).cast("int"))
     dealt = dealt.withColumn("shard", F.explode(F.sequence(F.lit(0), "home")))  # a shard also sees the vectors of later ones
     dealt = dealt.select("group", "shard", (F.col("shard") != F.col("home")).alias("guest"), "first", "copies", "vector")
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = dealt.repartition(parts, "group", "shard").sortWithinPartitions("group", "shard", "guest").mapInArrow(
-        _search_shards(least), "id long, links long, low long").checkpoint()
+    found = stored(dealt.repartition(parts, "group", "shard").sortWithinPartitions("group", "shard", "guest").mapInArrow(
+        _search_shards(least), "id long, links long, low long"))
     links = found.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
     joined = connected_components(found.select(F.col("id").alias("a"), F.col("low").alias("b")))
     known = groups.join(links, "first", "left").join(joined.withColumnRenamed("node", "first"), "first", "left").select(

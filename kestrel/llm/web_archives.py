@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.session import checkpoint_dir
+from kestrel.llm.storage import shared_folder, stored
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 #: An archive is closed, and the next one begun, beyond this size.
@@ -104,7 +104,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     system, path = opened(folder)
     system.create_dir(path, recursive=True)
-    return rows.mapInArrow(write, "archive string").checkpoint()
+    return stored(rows.mapInArrow(write, "archive string"))
 
 
 def _write_archive(uri: str, first: tuple, records: Iterator[tuple]) -> None:
@@ -239,7 +239,7 @@ def pages_through_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Columns: page_id, payload_bytes, payload_digest (hex SHA-1), record_type, refers_to (page_id).
     """
-    archives = write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}")
+    archives = write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}")
     number = lambda c: F.expr(f"try_cast(substring_index({c}, ':', -1) as bigint)")
     return read_archives(archives).select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest",
                                           "record_type", number("refers_to").alias("refers_to"))
