@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,14 @@ from kestrel.llm.storage import stored
 
 SPAN = 200
 GRAM = 32
+#: Bytes by which common prefixes grow in a round.
+SYMBOL = 8
 #: Windows of a segment at most.
 SEGMENT_WINDOWS = 512
 #: Bytes of segments that are put into suffix order together.
 SORT_BYTES = 1 << 19
+#: Bytes of text cut into segments at a time; larger arrays would not stay in a processor's cache.
+CUT_BYTES = 1 << 17
 #: Segments with an anchor that occurs more often are compared window by window instead.
 COMMON_ANCHOR = 10_000
 BYTE_CODES = random_words(256, 5)
@@ -96,7 +101,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     keys = np.ndarray((n,), ">u8", padded, strides=(1,)).astype(np.uint64)
     length = 8
     while True:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         ordered = keys[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
@@ -110,17 +115,20 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
 def short_prefixes(text: np.ndarray, order: np.ndarray, least: int = SPAN) -> np.ndarray:
     """Whether each suffix in order has a common prefix of less than ``least`` bytes with the one before it.
 
-    Breadth-first over the Burrows-Wheeler transform: intervals of suffixes with a common prefix are extended backwards by one
-    byte in each round, which yields the places where common prefixes of 0, 1, 2, ... bytes end. The rounds stop at ``least``.
+    Breadth-first over the Burrows-Wheeler transform of the text in symbols of eight bytes: intervals of suffixes with a common
+    prefix are extended backwards by one symbol in each round, which yields the places where common prefixes of less
+    than 8, 16, 24, ... bytes end. The rounds stop at ``least``, a multiple of eight.
     """
-    last_byte = text[order - 1]  # the transform; the first suffix is preceded by the final separator
-    back = np.argsort(last_byte, kind="stable").astype(np.int32)  # from a suffix to the one without its first byte
-    first = last_byte[back]
+    around = np.concatenate([text[-SYMBOL:], text])  # the text follows its own end
+    symbols = np.ndarray((len(text),), ">u8", around, strides=(1,)).astype(np.uint64)
+    before = symbols[order]  # the transform: what stands before each suffix
+    back = np.argsort(before, kind="stable").astype(np.int32)  # from a suffix to the one without its first symbol
+    first = before[back]
     cut = np.ones(len(text), bool)
     cut[1:] = first[1:] != first[:-1]
     open_ = np.flatnonzero(~cut)
     above, below = back[open_ - 1], back[open_]
-    for _ in range(1, least):
+    for _ in range(SYMBOL, least, SYMBOL):
         if not len(open_):
             break
         cuts = np.cumsum(cut, dtype=np.int32)
@@ -153,14 +161,14 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, data, offsets in text_blocks(batches):
+    for _, data, offsets in text_blocks(batches, block_bytes=CUT_BYTES):
         _, _, _, anchor, content, own = segments(data, offsets)
         anchor, content = np.concatenate([anchor, anchor[own]]), np.concatenate([content, ~content[own]])  # these need comparing
         yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(content)], ["anchor", "content"])
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in text_blocks(batches):
+    for rows, data, offsets in text_blocks(batches, block_bytes=CUT_BYTES):
         text, start, windows, anchor, content, _ = segments(data, offsets)
         text = pa.array(text)
         yield pa.RecordBatch.from_arrays(
@@ -217,41 +225,45 @@ def with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     another row or in the same one. Null texts and texts of less than 200 bytes have none. Repeated rows are copies
     of each other. Segments of anchors that occur very often are spread over tasks by the hash of each window.
     """
-    text = F.coalesce(text_col, F.lit(""))
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("print"), text.alias("text")).where(F.octet_length("text") >= SPAN)
+    base = docs.withColumn("_print", F.xxhash64(F.coalesce(text_col, F.lit(""))))
+    rows = base.select(F.col(id_col).alias("id"), F.col("_print").alias("print"), F.coalesce(text_col, F.lit("")).alias("text"))
+    place = ["id", "print", "start", "windows"]
+
+    def by_text(parts: DataFrame, *columns: str) -> DataFrame:
+        """The given parts of each text as a list; every use below joins it to the same exchange of the documents."""
+        return parts.groupBy(F.col("id").alias("_id"), F.col("print").alias("_of")).agg(F.collect_list(F.struct(*columns)).alias("_parts"))
+
+    def same_text(docs: DataFrame, parts: DataFrame, how: str) -> DataFrame:
+        return docs.join(parts, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_print") == F.col("_of")), how)
+
     anchors = rows.select("text").mapInArrow(_anchors, "anchor long, content long").groupBy("anchor").agg(
         F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high")).where("n > 1")
     met = stored(rows.mapInArrow(_segments, f"id {kind}, print long, start long, windows long, anchor long, content long").join(
-        anchors.select("anchor", "n", (F.col("low") == F.col("high")).alias("alike")), "anchor"))
+        anchors.select("anchor", (F.col("low") == F.col("high")).alias("alike"), (F.col("n") > common_anchor).alias("common")), "anchor"))
 
-    def texts_of(parts: DataFrame) -> DataFrame:
-        part = F.struct("anchor", "content", "start", "windows")
-        grouped = parts.groupBy(F.col("id").alias("_id"), F.col("print").alias("_print")).agg(F.collect_list(part).alias("parts"))
-        return rows.join(grouped, F.col("id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print"))).select(
-            "text", "parts", "id", "print")
-
-    mixed = met.where(f"not alike and n <= {common_anchor}")
-    once = mixed.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min_by(F.struct("id", "print", "start", "windows"), "print").alias("at"))
-    chosen = once.select("anchor", "content", "at.*")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    compared = texts_of(chosen).select("text", "parts").mapInArrow(_contents, "anchor long, content long, bytes binary").dropDuplicates(
-        ["anchor", "content"]).repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(
-        _compare, "anchor long, content long, skip long, run long")
+    mixed = met.where("not alike and not common")
+    once = mixed.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("at"))
     copied = once.where("n > 1").select("anchor", "content")
+    open_ = once.where("n = 1").select("anchor").distinct()  # the other anchors' segments all have copies
+    chosen = once.join(open_, "anchor").select("anchor", "content", "at.*")
+    common = met.where("not alike and common").select("anchor", "content", *place)
+    picked = same_text(base, by_text(chosen.withColumn("common", F.lit(False)).unionByName(common.withColumn("common", F.lit(True))),
+                                     "anchor", "content", "start", "windows", "common"), "inner")
+    picked = picked.select(F.coalesce(text_col, F.lit("")).alias("text"), "_parts", F.col(id_col).alias("id"), F.col("_print").alias("print"))
+    parts_of = lambda common: picked.withColumn("_parts", F.filter("_parts", lambda x: x["common"] == common)).where(F.size("_parts") > 0)
 
-    windows = stored(texts_of(met.where(f"not alike and n > {common_anchor}")).mapInArrow(
-        _windows, f"id {kind}, print long, start long, key_a long, key_b long"))
-    often = windows.groupBy("key_a", "key_b").agg(F.count("*").alias("n")).where("n > 1").select("key_a", "key_b")
-
-    found = met.where("alike").select("id", "print", "start", "windows").unionByName(
-        mixed.join(copied, ["anchor", "content"]).select("id", "print", "start", "windows")).unionByName(
-        mixed.join(compared, ["anchor", "content"]).select("id", "print", (F.col("start") + F.col("skip")).alias("start"), F.col("run").alias("windows"))).unionByName(
-        windows.join(often, ["key_a", "key_b"]).select("id", "print", "start", F.lit(1).cast("long").alias("windows")))
-    spans = found.groupBy(F.col("id").alias("_id"), F.col("print").alias("_print")).agg(
-        F.collect_list(F.struct("start", "windows")).alias("_repeats"))
-    return docs.join(spans, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_print")), "left").select(
-        *[docs[c] for c in docs.columns], "_repeats")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    compared = parts_of(False).select("text", "_parts").mapInArrow(_contents, "anchor long, content long, bytes binary").repartition(
+        parts, "anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "anchor long, content long, skip long, run long")
+    found = [met.where("alike").select(*place), mixed.join(copied, ["anchor", "content"]).select(*place),
+             mixed.join(compared, ["anchor", "content"]).select("id", "print", (F.col("start") + F.col("skip")).alias("start"), F.col("run").alias("windows"))]
+    if not common.isEmpty():
+        windows = parts_of(True).mapInArrow(_windows, f"id {kind}, print long, start long, key_a long, key_b long")
+        often = windows.groupBy("key_a", "key_b").agg(F.count("*").alias("n")).where("n > 1")
+        found.append(windows.join(often, ["key_a", "key_b"]).select("id", "print", "start", F.lit(1).cast("long").alias("windows")))
+    spans = by_text(reduce(DataFrame.unionByName, found), "start", "windows")
+    return same_text(base, spans, "left").select(*docs.columns, F.col("_parts").alias("_repeats"))
 
 
 def cut(text: bytes, repeats: list[dict] | None) -> tuple[bytes, int]:
