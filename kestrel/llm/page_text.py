@@ -24,6 +24,8 @@ from kestrel.llm.language_id import host_of
 LEAST_PAGES = 8
 #: Hosts whose templates a task holds before it passes them on.
 HELD_HOSTS = 10_000
+#: Tasks over which the pages of one host are spread when they meet its constants.
+SPREAD = 64
 
 #: Elements whose text runs on within the block around them.
 INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small
@@ -237,8 +239,10 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
     def text_of(pages: pa.Array, fixed: pa.Array) -> pa.Array:
         return pa.array([main_text(p, set(f or ())) for p, f in zip(pages.to_pylist(), fixed.to_pylist())], pa.string())
 
-    fixed = host_constants(pages, url_col, html_col).select(F.col("host").alias("_host"), F.col("fixed").alias("_fixed"))
-    joined = pages.join(fixed, host_of(F.col(url_col)) == F.col("_host"), "left")
+    fixed = host_constants(pages, url_col, html_col).select(
+        F.col("host").alias("_host"), F.col("fixed").alias("_fixed"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part"))
+    part = F.pmod(F.xxhash64(url_col, html_col), F.lit(SPREAD))
+    joined = pages.join(fixed, (host_of(F.col(url_col)) == F.col("_host")) & (part == F.col("_part")), "left")
     return joined.withColumn(out, text_of(F.coalesce(html_col, F.lit("")), "_fixed")).select(*[c for c in pages.columns if c != out], out)
 
 
