@@ -26,6 +26,8 @@ UNKNOWN = "und"
 TEXT_WEIGHT = 0.2
 #: Pseudo-documents by which each level of an address leans on the level above.
 SMOOTHING = 5.0
+#: Pairs of declared language and host whose evidence is sent to every executor, at about 100 bytes a pair.
+BROADCAST_PAIRS = 100_000
 
 
 def _byte_classes() -> np.ndarray:
@@ -189,7 +191,11 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
     prior = prior.select("_host", F.array(*[F.log(f"p{i}") for i in width]).alias("_prior"))
 
     add = lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
-    fused = scored.join(said, "_declared").join(prior, "_host").withColumn("_fused", add(add("_scores", "_said"), "_prior"))
+    evidence = counted.select("_declared", "_host").join(said, "_declared").join(prior, "_host").select(
+        "_declared", "_host", add("_said", "_prior").alias("_evidence"))
+    if counted.count() <= BROADCAST_PAIRS:  # otherwise a shuffle join, whose large keys Spark can split
+        evidence = F.broadcast(evidence)
+    fused = scored.join(evidence, ["_declared", "_host"]).withColumn("_fused", add("_scores", "_evidence"))
     best = F.array_max("_fused")
     code = F.element_at(F.array(*map(F.lit, model.languages)), F.array_position("_fused", best).cast("int"))
     confidence = 1 / F.aggregate("_fused", F.lit(0.0), lambda total, x: total + F.exp(x - best))
