@@ -8,8 +8,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text worked on at once inside a task; bounds the temporary arrays.
-BLOCK_BYTES = 4 << 20
+#: Bytes of text worked on at once inside a task; bounds the temporary arrays and keeps them in a processor's cache.
+BLOCK_BYTES = 1 << 19
 #: Base of the polynomial hashes of spans, and its inverse modulo 2**64.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -53,7 +53,7 @@ def random_words(count: int, seed: int) -> np.ndarray:
     return mix(base + np.uint64(seed)) | np.uint64(1)
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse."""
     out = []
@@ -66,7 +66,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """Hash of each span's bytes, whatever its place; ``codes`` has a random number for each byte value."""
-    powers, inverse = _powers(1 << int(len(data)).bit_length())
+    powers, inverse = _powers(max(2 * BLOCK_BYTES, 1 << int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes[data] * powers[:len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))

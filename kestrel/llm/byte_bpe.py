@@ -29,9 +29,9 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Pieces longer than this are merged one by one with a heap: a matrix row would need as many rounds as it has bytes.
 MATRIX_WIDTH = 64
 #: Encoded pieces remembered by a task.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 200_000
 #: Characters of text whose new pieces are encoded together.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_000_000
 NONE = np.int32(2**31 - 1)
 
 
@@ -189,6 +189,11 @@ class ByteBpe:
                 counts, ids, raw = zip(*map(self.cache.__getitem__, pieces)) if pieces else ((), (), ())
                 yield sum(counts), ",".join(ids), b"".join(raw)
 
+    def forget(self) -> None:
+        """Give back the memory of remembered pieces; a worker process outlives its task."""
+        self.cache.clear()
+        pa.default_memory_pool().release_unused()
+
 
 _LOADED: dict[str, ByteBpe] = {}
 
@@ -221,6 +226,7 @@ def encode_documents(docs: DataFrame, rank_path: str, id_col: str = "doc_id", te
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))], ["id", "ids"])
+        bpe.forget()
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -257,6 +263,7 @@ def token_digests(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(raw, pa.string())],
                 ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        bpe.forget()
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
