@@ -88,14 +88,14 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
     usable = [x for x in layouts if {p for p in x.paths() if p not in x.optional} <= there]
     known = sorted({p for x in usable for p in x.paths()} & there)
     filled = F.concat_ws("\n", *[F.when(F.col(f"`{p.split('[]')[0]}`").isNotNull(), p) for p in known])
-    marked = records.withColumn("_print", F.sha2(filled, 256))
+    marked = records.withColumn("__print", F.sha2(filled, 256))
     name, turns = F.lit(None).cast("string"), F.lit(None).cast("array<struct<role:string,text:string>>")
     for layout in usable:
-        fits = F.col("_print").isin(layout.fingerprints())
+        fits = F.col("__print").isin(layout.fingerprints())
         name = F.when(fits, layout.name).otherwise(name)
         turns = F.when(fits, _turns(layout, there)).otherwise(turns)
     empty = F.array().cast("array<struct<role:string,text:string>>")
-    return marked.withColumns({"layout": name, "turns": F.coalesce(turns, empty)}).drop("_print")
+    return marked.withColumns({"layout": name, "turns": F.coalesce(turns, empty)}).drop("__print")
 
 
 def _turns(layout: Layout, there: set[str]) -> Column:
@@ -133,11 +133,11 @@ def format_chats(records: DataFrame) -> DataFrame:
         F.concat(F.lit(HEAD), F.url_encode(t["role"]), F.lit(HEAD_END)).alias("head"), escaped(t["text"]).alias("text"),
         (t["role"] == "assistant").alias("loss")))
     run = lambda chars, loss: F.struct(chars.cast("int").alias("chars"), loss.alias("loss"))
-    return records.withColumn("_marked", marked).withColumns({
-        "formatted": F.array_join(F.transform("_marked", lambda m: F.concat(m["head"], m["text"], F.lit(TAIL))), ""),
-        "loss_runs": F.flatten(F.transform("_marked", lambda m: F.array(
+    return records.withColumn("__marked", marked).withColumns({
+        "formatted": F.array_join(F.transform("__marked", lambda m: F.concat(m["head"], m["text"], F.lit(TAIL))), ""),
+        "loss_runs": F.flatten(F.transform("__marked", lambda m: F.array(
             run(F.length(m["head"]), F.lit(False)), run(F.length(m["text"]), m["loss"]), run(F.lit(len(TAIL)), F.lit(False))))),
-    }).drop("_marked")
+    }).drop("__marked")
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:

@@ -161,26 +161,26 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
     width = range(len(model.languages))
     declared = declared_language(F.col(declared_col)) if declared_col else F.lit("")
     host = host_of(F.col(address_col)) if address_col else F.lit("")
-    scored = docs.withColumns({"_scores": text_scores(model, text_col), "_declared": declared, "_host": host})
-    votes = scored.select("_declared", "_host", _shares(F.col("_scores")).alias("p"))
+    scored = docs.withColumns({"__scores": text_scores(model, text_col), "__declared": declared, "__host": host})
+    votes = scored.select("__declared", "__host", _shares(F.col("__scores")).alias("p"))
     sums = [F.sum(F.col("p")[i]).alias(f"v{i}") for i in width]
-    counted = stored(votes.groupBy("_declared", "_host").agg(*sums))  # one row for each pair that occurs
+    counted = stored(votes.groupBy("__declared", "__host").agg(*sums))  # one row for each pair that occurs
 
     resum = [F.sum(f"v{i}").alias(f"v{i}") for i in width]
     total = counted.agg(*resum).first()
     every = sum(x or 0 for x in total) + len(width)
     base = [((x or 0) + 1) / every for x in total]
 
-    said = counted.groupBy("_declared").agg(*resum).select("_declared", F.array(*[
-        F.when(F.col("_declared") == "", 0.0).otherwise(F.log((F.col(f"v{i}") + 0.5) / ((total[i] or 0) + 1.0))) for i in width
-    ]).alias("_said"))
+    said = counted.groupBy("__declared").agg(*resum).select("__declared", F.array(*[
+        F.when(F.col("__declared") == "", 0.0).otherwise(F.log((F.col(f"v{i}") + 0.5) / ((total[i] or 0) + 1.0))) for i in width
+    ]).alias("__said"))
 
-    prior = counted.groupBy("_host").agg(*resum)
+    prior = counted.groupBy("__host").agg(*resum)
     above = {f"p{i}": F.lit(base[i]) for i in width}
-    prior = prior.withColumns({"_suffix": F.when(F.instr("_host", ".") > 0, F.substring_index("_host", ".", -1)).otherwise(""),
-                               "_domain": F.substring_index("_host", ".", -2), **above})
-    for level in ("_suffix", "_domain", "_host"):
-        if level != "_host":
+    prior = prior.withColumns({"__suffix": F.when(F.instr("__host", ".") > 0, F.substring_index("__host", ".", -1)).otherwise(""),
+                               "__domain": F.substring_index("__host", ".", -2), **above})
+    for level in ("__suffix", "__domain", "__host"):
+        if level != "__host":
             own = prior.groupBy(level).agg(*[F.sum(f"v{i}").alias(f"s{i}") for i in width])
             prior = prior.join(own, level)
         else:
@@ -188,18 +188,18 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
         size = sum((F.col(f"s{i}") for i in width), F.lit(SMOOTHING))
         prior = prior.withColumns({f"p{i}": (F.col(f"s{i}") + SMOOTHING * F.col(f"p{i}")) / size for i in width})
         prior = prior.drop(*[f"s{i}" for i in width])
-    prior = prior.select("_host", F.array(*[F.log(f"p{i}") for i in width]).alias("_prior"))
+    prior = prior.select("__host", F.array(*[F.log(f"p{i}") for i in width]).alias("__prior"))
 
     add = lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
-    evidence = counted.select("_declared", "_host").join(said, "_declared").join(prior, "_host").select(
-        "_declared", "_host", add("_said", "_prior").alias("_evidence"))
+    evidence = counted.select("__declared", "__host").join(said, "__declared").join(prior, "__host").select(
+        "__declared", "__host", add("__said", "__prior").alias("__evidence"))
     if counted.count() <= BROADCAST_PAIRS:  # otherwise a shuffle join, whose large keys Spark can split
         evidence = F.broadcast(evidence)
-    fused = scored.join(evidence, ["_declared", "_host"]).withColumn("_fused", add("_scores", "_evidence"))
-    best = F.array_max("_fused")
-    code = F.element_at(F.array(*map(F.lit, model.languages)), F.array_position("_fused", best).cast("int"))
-    confidence = 1 / F.aggregate("_fused", F.lit(0.0), lambda total, x: total + F.exp(x - best))
-    known = F.exists("_scores", lambda x: x != 0) & (F.array_position("_fused", best) < len(width))
+    fused = scored.join(evidence, ["__declared", "__host"]).withColumn("__fused", add("__scores", "__evidence"))
+    best = F.array_max("__fused")
+    code = F.element_at(F.array(*map(F.lit, model.languages)), F.array_position("__fused", best).cast("int"))
+    confidence = 1 / F.aggregate("__fused", F.lit(0.0), lambda total, x: total + F.exp(x - best))
+    known = F.exists("__scores", lambda x: x != 0) & (F.array_position("__fused", best) < len(width))
     return fused.withColumn(out, F.struct(code.alias("code"), confidence.alias("confidence"), known.alias("known"))).select(
         *[c for c in docs.columns if c != out], out)
 

@@ -240,10 +240,10 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
         return pa.array([main_text(p, set(f or ())) for p, f in zip(pages.to_pylist(), fixed.to_pylist())], pa.string())
 
     fixed = host_constants(pages, url_col, html_col).select(
-        F.col("host").alias("_host"), F.col("fixed").alias("_fixed"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part"))
+        F.col("host").alias("__host"), F.col("fixed").alias("__fixed"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("__part"))
     part = F.pmod(F.xxhash64(url_col, html_col), F.lit(SPREAD))
-    joined = pages.join(fixed, (host_of(F.col(url_col)) == F.col("_host")) & (part == F.col("_part")), "left")
-    return joined.withColumn(out, text_of(F.coalesce(html_col, F.lit("")), "_fixed")).select(*[c for c in pages.columns if c != out], out)
+    joined = pages.join(fixed, (host_of(F.col(url_col)) == F.col("__host")) & (part == F.col("__part")), "left")
+    return joined.withColumn(out, text_of(F.coalesce(html_col, F.lit("")), "__fixed")).select(*[c for c in pages.columns if c != out], out)
 
 
 def extract_page_table(spark: SparkSession, sf_dir: str) -> DataFrame:

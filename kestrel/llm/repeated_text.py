@@ -219,23 +219,23 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", common_anchor: int = COMMON_ANCHOR) -> DataFrame:
-    """``docs`` with the column ``_repeats``: array of (start, windows), in bytes of the UTF-8 text; null for none.
+    """``docs`` with the column ``__repeats``: array of (start, windows), in bytes of the UTF-8 text; null for none.
 
     Every byte from ``start`` on for ``windows`` + 199 bytes lies in a string of 200 bytes that also starts elsewhere, in
     another row or in the same one. Null texts and texts of less than 200 bytes have none. Repeated rows are copies
     of each other. Segments of anchors that occur very often are spread over tasks by the hash of each window.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    base = docs.withColumn("_print", F.xxhash64(F.coalesce(text_col, F.lit(""))))
-    rows = base.select(F.col(id_col).alias("id"), F.col("_print").alias("print"), F.coalesce(text_col, F.lit("")).alias("text"))
+    base = docs.withColumn("__print", F.xxhash64(F.coalesce(text_col, F.lit(""))))
+    rows = base.select(F.col(id_col).alias("id"), F.col("__print").alias("print"), F.coalesce(text_col, F.lit("")).alias("text"))
     place = ["id", "print", "start", "windows"]
 
     def by_text(parts: DataFrame, *columns: str) -> DataFrame:
         """The given parts of each text as a list; every use below joins it to the same exchange of the documents."""
-        return parts.groupBy(F.col("id").alias("_id"), F.col("print").alias("_of")).agg(F.collect_list(F.struct(*columns)).alias("_parts"))
+        return parts.groupBy(F.col("id").alias("__id"), F.col("print").alias("__of")).agg(F.collect_list(F.struct(*columns)).alias("__parts"))
 
     def same_text(docs: DataFrame, parts: DataFrame, how: str) -> DataFrame:
-        return docs.join(parts, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_print") == F.col("_of")), how)
+        return docs.join(parts, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__print") == F.col("__of")), how)
 
     anchors = rows.select("text").mapInArrow(_anchors, "anchor long, content long").groupBy("anchor").agg(
         F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high")).where("n > 1")
@@ -250,11 +250,11 @@ def with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     common = met.where("not alike and common").select("anchor", "content", *place)
     picked = same_text(base, by_text(chosen.withColumn("common", F.lit(False)).unionByName(common.withColumn("common", F.lit(True))),
                                      "anchor", "content", "start", "windows", "common"), "inner")
-    picked = picked.select(F.coalesce(text_col, F.lit("")).alias("text"), "_parts", F.col(id_col).alias("id"), F.col("_print").alias("print"))
-    parts_of = lambda common: picked.withColumn("_parts", F.filter("_parts", lambda x: x["common"] == common)).where(F.size("_parts") > 0)
+    picked = picked.select(F.coalesce(text_col, F.lit("")).alias("text"), "__parts", F.col(id_col).alias("id"), F.col("__print").alias("print"))
+    parts_of = lambda common: picked.withColumn("__parts", F.filter("__parts", lambda x: x["common"] == common)).where(F.size("__parts") > 0)
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    compared = parts_of(False).select("text", "_parts").mapInArrow(_contents, "anchor long, content long, bytes binary").repartition(
+    compared = parts_of(False).select("text", "__parts").mapInArrow(_contents, "anchor long, content long, bytes binary").repartition(
         parts, "anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "anchor long, content long, skip long, run long")
     found = [met.where("alike").select(*place), mixed.join(copied, ["anchor", "content"]).select(*place),
              mixed.join(compared, ["anchor", "content"]).select("id", "print", (F.col("start") + F.col("skip")).alias("start"), F.col("run").alias("windows"))]
@@ -263,7 +263,7 @@ def with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         often = windows.groupBy("key_a", "key_b").agg(F.count("*").alias("n")).where("n > 1")
         found.append(windows.join(often, ["key_a", "key_b"]).select("id", "print", "start", F.lit(1).cast("long").alias("windows")))
     spans = by_text(reduce(DataFrame.unionByName, found), "start", "windows")
-    return same_text(base, spans, "left").select(*docs.columns, F.col("_parts").alias("_repeats"))
+    return same_text(base, spans, "left").select(*docs.columns, F.col("__parts").alias("__repeats"))
 
 
 def cut(text: bytes, repeats: list[dict] | None) -> tuple[bytes, int]:
@@ -290,7 +290,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return pa.array([t if t is None or not r else cut(t.encode(), r)[0].decode(errors="ignore")
                          for t, r in zip(texts.to_pylist(), repeats.to_pylist())], pa.string())
 
-    return with_repeats(docs, id_col, text_col).withColumn(text_col, left(text_col, "_repeats")).drop("_repeats")
+    return with_repeats(docs, id_col, text_col).withColumn(text_col, left(text_col, "__repeats")).drop("__repeats")
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -310,5 +310,5 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def cut_document_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each text in ``documents``: doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return with_repeats(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "_repeats").mapInArrow(
+    return with_repeats(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "__repeats").mapInArrow(
         _digests, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

@@ -119,7 +119,7 @@ def _write_archive(uri: str, first: tuple, records: Iterator[tuple]) -> None:
                 page_id, url, payload, refers_to = row
                 packed = packer.compress(warc_record(page_id, url, payload, refers_to, now)) + packer.flush()
                 out.write(packed)
-                index.write(f"{_line(url) or '-'} {json.dumps({'id': page_id, 'offset': at, 'length': len(packed)})}\n")
+                index.write(f"{_line(url).replace(' ', '%20') or '-'} {json.dumps({'id': page_id, 'offset': at, 'length': len(packed)})}\n")
                 at += len(packed)
                 row = next(records, None) if at < ARCHIVE_BYTES else None
         archive.writestr(INDEX, index.getvalue())
