@@ -29,8 +29,19 @@ ALGORITHM = "AES-256-GCM"
 
 
 def _key_table(spark: SparkSession, keys: dict[str, bytes]) -> DataFrame:
-    rows = [(key_id, bytearray(key)) for key_id, key in keys.items()]
-    return F.broadcast(spark.createDataFrame(rows, "_key_id string, _data_key binary"))
+    """Key ids with their data keys, as a small local table.
+
+    The rows are handed to the JVM in memory: ``createDataFrame`` of Python rows would write them,
+    and so the unwrapped keys, to a temporary file.
+    """
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    rows = jvm.java.util.ArrayList()
+    for key_id, key in keys.items():
+        values = gateway.new_array(jvm.java.lang.Object, 2)
+        values[0], values[1] = key_id, bytearray(key)
+        rows.add(jvm.org.apache.spark.sql.RowFactory.create(values))
+    schema = jvm.org.apache.spark.sql.types.StructType.fromDDL("_key_id string, _data_key binary")
+    return DataFrame(spark._jsparkSession.createDataFrame(rows, schema), spark)
 
 
 def new_data_key(wrap: Callable[[bytes], bytes]) -> tuple[str, bytes, bytes]:

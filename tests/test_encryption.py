@@ -106,3 +106,17 @@ def test_file_names_with_escapes_and_empty_files(spark, tmp_dir):
     objects = encrypt_files(spark, root, wrap, os.path.join(tmp_dir, "out"))
     got = {r.path: len(r.content_enc) for r in objects.collect()}
     assert got == {name: len(data) + 28 for name, data in names.items()}
+
+
+def test_data_keys_never_reach_a_temporary_file(spark, monkeypatch):
+    """Python rows travel to Spark through temporary files; no data key may be among them."""
+    seen, drawn = [], []
+    context, random_bytes = type(spark.sparkContext), os.urandom
+    send = context._serialize_to_jvm
+    monkeypatch.setattr(context, "_serialize_to_jvm", lambda self, data, serializer, *more: (
+        seen.append(repr(data := list(data))), send(self, data, serializer, *more))[1])
+    monkeypatch.setattr(os, "urandom", lambda n: (drawn.append(random_bytes(n)), drawn[-1])[1])
+    rows, keys = encrypt_columns(messages(spark), ["message"], wrap)
+    assert decrypt_columns(rows, keys, ["message"], unwrap).count() == 5
+    secret = [k for k in drawn if len(k) == 32]
+    assert secret and seen and not any(repr(bytearray(k)) in text or repr(k)[2:-1] in text for k in secret for text in seen)
