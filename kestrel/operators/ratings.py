@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.genres import FLAG_COLUMNS, GENRE_NAMES
 
+#: Parts into which the rows of each movie are dealt before a shuffle join.
+SPREAD = 16
+
 
 def rating_stats(ratings: DataFrame, more_than: int = 10) -> DataFrame:
     """Per movie: cnt = non-null ratings and avg_rating = their mean, kept when cnt > more_than."""
@@ -32,11 +35,21 @@ def frequent_keys(df: DataFrame, key: str, min_count: int = 10) -> DataFrame:
 def filter_by_frequency(df: DataFrame, key: str = "movie_id", min_count: int = 10) -> DataFrame:
     """All rows whose key occurs at least ``min_count`` times, unchanged.
 
-    A left semi join against the frequent keys: the keys are one row per movie,
-    so the adaptive planner broadcasts them when they are small and otherwise
-    splits the skewed side of the shuffle join.
+    A left semi join against the frequent keys, one row per movie: broadcast when they
+    are small, and otherwise a shuffle join in which a hot key is spread over tasks.
+    """
+    return join_spread(df, frequent_keys(df, key, min_count), key, "left_semi").select(*df.columns)
+
+
+def join_spread(rows: DataFrame, keyed: DataFrame, key: str, how: str = "inner", parts: int = SPREAD) -> DataFrame:
+    """Join many ``rows`` with few ``keyed`` ones so that no key's rows meet in one task.
+
+    Rows are dealt to ``parts`` parts by their hash, and ``keyed`` is repeated for each
+    part, so the join key is (key, part).
     """
-    return df.join(frequent_keys(df, key, min_count), key, "left_semi").select(*df.columns)
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).cast("int"))
+    copies = keyed.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(copies, [key, "_part"], how).drop("_part")
 
 
 def genre_rows(movies: DataFrame, keep_flag: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -1,16 +1,15 @@
 """Top-k and top-fraction cuts that avoid a single-partition global window.
 
 ``ntile(b)`` over a global order runs in one task. Bucket 1 of ``b`` equal-count
-buckets is simply the first ``ceil(n / b)`` rows, so the cut becomes a count
-(partial counts per task) followed by a top-k, which Spark plans as a per-task
-bounded heap and one small merge.
+buckets is simply the first ``ceil(n / b)`` rows, so the cut becomes a comparison of
+each row's place in a distributed sort.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.session import materialize
@@ -27,38 +26,31 @@ def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def first_bucket(df: DataFrame, buckets: int, value: str, tiebreak: list[Column],
-                 direct_limit: int = 100_000, accuracy: int = 1_000_000) -> DataFrame:
-    """Rows of bucket 1 of ``ntile(buckets)`` ordered by ``value`` descending (NULLs
-    last), then ``tiebreak``: the first k = ceil(n / buckets) rows.
+def numbered(df: DataFrame, order: list[Column | str], name: str = "place") -> DataFrame:
+    """``df`` with each row's place (from 0) in a global ``order``, without a global window.
 
-    For k up to ``direct_limit`` this is a top-k. For larger k a top-k would merge
-    every task's k rows in one task, so a quantile sketch instead brackets the k-th
-    value between two cutoffs: rows above the upper cutoff are in for certain and
-    only the thin band between the cutoffs goes through a top-k. ``df`` is computed
-    once.
+    Rows are sorted in ranges over many tasks; a place is the row's place within its range
+    plus the rows of earlier ranges (one small row per task). The sorted rows are stored
+    first, as sorting them anew could deal them otherwise.
     """
-    order = [F.col(value).desc_nulls_last(), *tiebreak]
-    df = materialize(df)
-    n = df.count()
-    if n == 0:
-        return df.where(F.lit(False))
-    k = math.ceil(n / buckets)
-    if k <= direct_limit:
-        return top_k(df, k, order)
-    present = df.where(F.col(value).isNotNull())
-    m_present = present.count()
-    if k < m_present:
-        q = (m_present - k) / m_present
-        slack = 4.0 / accuracy
-        lo, hi = present.agg(F.percentile_approx(
-            value, [max(0.0, q - slack), min(1.0, q + slack)], accuracy)).first()[0]
-        above = present.where(F.col(value) > F.lit(hi))
-        band = present.where(F.col(value).between(F.lit(lo), F.lit(hi)))
-        certain = above.count()
-        if certain <= k <= certain + band.count() and k - certain <= direct_limit:
-            return above.unionByName(top_k(band, k - certain, order))
-    return top_k(df, k, order)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ranged = materialize(ranged.select("*", F.spark_partition_id().alias("_part"),
+                                       F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_at")))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).select(
+        "_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
+    return ranged.join(F.broadcast(before), "_part").withColumn(name, F.col("_before") + F.col("_at")).drop(
+        "_part", "_at", "_before")
+
+
+def first_bucket(df: DataFrame, buckets: int, value: str, tiebreak: list[Column]) -> DataFrame:
+    """Rows of bucket 1 of ``ntile(buckets)`` ordered by ``value`` descending (NULLs
+    last), then ``tiebreak``: the first ceil(n / buckets) rows. Ties and any number of rows
+    are handled alike, as places in a distributed sort."""
+    placed = numbered(df, [F.col(value).desc_nulls_last(), *tiebreak], "_place")
+    rows = placed.count()
+    return placed.where(F.col("_place") < math.ceil(rows / buckets)).drop("_place")
 
 
 def at_or_above_quantile(df: DataFrame, value: str, quantile: float,

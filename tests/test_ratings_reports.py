@@ -133,3 +133,19 @@ def test_raw_log_is_reduced_before_the_genre_join(spark, tables_dir):
     plan = _plan(rr.movie_count_by_occupation_genre(t["ratings"], t["movies"], t["viewers"]))
     # the log is first counted per (movie, occupation); only those counts meet the genre rows
     assert "HashAggregate(keys=[movie_id" in plan and "occupation" in plan.split("HashAggregate(keys=[movie_id")[1][:60]
+
+
+def test_rows_of_a_hot_movie_meet_the_keys_in_several_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from kestrel.operators.ratings import filter_by_frequency
+    ratings = spark.range(4000).select(F.col("id").alias("user_id"), F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(7).alias("movie_id"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = filter_by_frequency(ratings).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before[0])
+        spark.conf.set("spark.sql.adaptive.enabled", before[1])
+    assert sum(r["count"] for r in tasks) == 3600 and len(tasks) >= 4
