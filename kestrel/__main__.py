@@ -38,7 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     for table in ("users", "event", "date", "sales"):
         job.add_argument(f"--{table}", required=True)
     job.add_argument("--dest", required=True)
-    job.add_argument("--on-violation", choices=["fail", "quarantine"], default="quarantine")
+    job.add_argument("--on-violation", choices=["fail", "report", "quarantine"], default="report")
     job.add_argument("--database")
 
     job = jobs.add_parser("star-load", help="load the star tables from gzip files by name prefix")

@@ -59,6 +59,39 @@ SALES_SCHEMA = T.StructType([
     T.StructField("saletime", T.StringType()),
 ])
 
+VENUES_SCHEMA = T.StructType([
+    T.StructField("venueid", T.ShortType()),
+    T.StructField("venuename", T.StringType()),
+    T.StructField("venuecity", T.StringType()),
+    T.StructField("venuestate", T.StringType()),
+    T.StructField("venueseats", T.IntegerType()),
+])
+
+CATEGORIES_SCHEMA = T.StructType([
+    T.StructField("catid", T.ShortType()),
+    T.StructField("catgroup", T.StringType()),
+    T.StructField("catname", T.StringType()),
+    T.StructField("catdesc", T.StringType()),
+])
+
+LISTINGS_SCHEMA = T.StructType([
+    T.StructField("listid", T.LongType()),
+    T.StructField("sellerid", T.LongType()),
+    T.StructField("eventid", T.LongType()),
+    T.StructField("dateid", T.ShortType()),
+    T.StructField("numtickets", T.ShortType()),
+    T.StructField("priceperticket", T.DecimalType(8, 2)),
+    T.StructField("totalprice", T.DecimalType(8, 2)),
+    T.StructField("listtime", T.StringType()),
+])
+
+# Rules of the tables loaded by ``load_listings``.
+LISTING_RULES = {
+    "venue": not_null("venueid") + max_bytes(venuename=100, venuecity=30, venuestate=2),
+    "category": not_null("catid") + max_bytes(catgroup=10, catname=10, catdesc=50),
+    "listing": not_null("listid", "sellerid", "eventid", "dateid", "numtickets"),
+}
+
 # Timestamp formats of the event file (ISO) and of the sales file (month first, 24-hour clock).
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 SALE_TIME_FORMAT = "M/d/yyyy HH:mm:ss"
@@ -148,12 +181,12 @@ def top_buyers_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bulk_load_tickets(spark: SparkSession, files: dict[str, str], dest: str,
-                      on_violation: str = "quarantine", database: str | None = None) -> dict[str, DataFrame]:
+                      on_violation: str = "report", database: str | None = None) -> dict[str, DataFrame]:
     """Load users, event and date (pipe-separated) and sales (tab-separated) text files.
 
     ``files`` maps users, event, date and sales to their paths. Each table is
-    checked and then replaced under ``dest/<table>``; with ``quarantine``, rows
-    breaking a rule land in ``dest/_rejects/<table>``. Event start times are ISO
+    checked and then replaced under ``dest/<table>``. By default every line is loaded and
+    the violations of each rule are counted in ``dest/_violations/<table>``. Event start times are ISO
     text, sale times month-first; an unparsable timestamp fails the load. A missing
     holiday loads as false. With ``database`` the tables are also registered there as
     users, event, date and sales.
@@ -173,12 +206,57 @@ def bulk_load_tickets(spark: SparkSession, files: dict[str, str], dest: str,
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     return {
         name: load_table(df, f"{dest}/{name}", name, rules[name], on_violation,
-                         f"{dest}/_rejects/{name}", defaults=defaults.get(name),
+                         f"{dest}/_violations/{name}", defaults=defaults.get(name),
                          catalog_table=f"{database}.{name}" if database else None)
         for name, df in sources.items()
     }
 
 
+def load_listings(spark: SparkSession, files: dict[str, str], dest: str,
+                  database: str | None = None) -> dict[str, DataFrame]:
+    """Load the venue, category and listing tables from pipe-separated text files.
+
+    Every line becomes one row of a table that replaces the earlier one. Values wider than
+    their column and missing keys are loaded as they are and counted in
+    ``dest/_violations/<table>``; a number or time that does not parse fails the load.
+    """
+    sources = {
+        "venue": read_delimited(spark, files["venue"], VENUES_SCHEMA, "|"),
+        "category": read_delimited(spark, files["category"], CATEGORIES_SCHEMA, "|"),
+        "listing": read_delimited(spark, files["listing"], LISTINGS_SCHEMA, "|").withColumn(
+            "listtime", parse_timestamp("listtime", EVENT_TIME_FORMAT)),
+    }
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    return {name: load_table(df, f"{dest}/{name}", name, LISTING_RULES[name], "report", f"{dest}/_violations/{name}",
+                             catalog_table=f"{database}.{name}" if database else None)
+            for name, df in sources.items()}
+
+
+def event_sell_through(events: DataFrame, listings: DataFrame, sales: DataFrame,
+                       venues: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per event: tickets offered and sold, gross sales and the share sold, with venue and category names.
+
+    Listings and sales are summed per event before they meet the events, so a popular
+    event's rows are combined in the tasks that read them.
+    """
+    listed = listings.groupBy("eventid").agg(F.sum("numtickets").cast("bigint").alias("listed"))
+    sold = sales.groupBy("eventid").agg(F.sum("qtysold").cast("bigint").alias("sold"),
+                                        F.sum("pricepaid").cast("decimal(18,2)").alias("gross"))
+    named = (events.join(venues.select("venueid", "venuename"), "venueid", "left")
+             .join(categories.select("catid", "catname"), "catid", "left")
+             .join(listed, "eventid", "left").join(sold, "eventid", "left"))
+    offered, bought = (F.coalesce(c, F.lit(0).cast("bigint")) for c in ("listed", "sold"))
+    return named.select("eventid", "eventname", "venuename", "catname", offered.alias("tickets_listed"),
+                        bought.alias("tickets_sold"), "gross",
+                        F.when(offered > 0, bought.cast("double") / offered).alias("sold_share"))
+
+
+def event_sell_through_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return event_sell_through(*[read_table(spark, folder, f"ticket_{name}") for name in
+                                ("events", "listings", "sales", "venues", "categories")])
+
+
 TOTAL_SALES_ON_DATE_SQL = """
 SELECT CAST(sum(s.qtysold) AS BIGINT) AS total_quantity
 FROM ticket_sales s JOIN ticket_dates d ON d.dateid = s.dateid
@@ -223,3 +301,14 @@ SELECT salesid, listid, sellerid, buyerid, eventid, dateid, qtysold, pricepaid,
        strptime(saletime, '%m/%d/%Y %H:%M:%S') AS saletime
 FROM ticket_sales
 """
+
+EVENT_SELL_THROUGH_SQL = """
+WITH listed AS (SELECT eventid, sum(numtickets) AS n FROM ticket_listings GROUP BY eventid),
+sold AS (SELECT eventid, sum(qtysold) AS n, sum(pricepaid) AS gross FROM ticket_sales GROUP BY eventid)
+SELECT e.eventid, e.eventname, v.venuename, c.catname, CAST(coalesce(l.n, 0) AS BIGINT) AS tickets_listed,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS tickets_sold, CAST(s.gross AS DECIMAL(18, 2)) AS gross,
+       CASE WHEN l.n > 0 THEN CAST(coalesce(s.n, 0) AS DOUBLE) / CAST(l.n AS DOUBLE) END AS sold_share
+FROM ticket_events e LEFT JOIN ticket_venues v ON v.venueid = e.venueid
+LEFT JOIN ticket_categories c ON c.catid = e.catid
+LEFT JOIN listed l ON l.eventid = e.eventid LEFT JOIN sold s ON s.eventid = e.eventid
+"""

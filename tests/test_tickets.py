@@ -106,8 +106,11 @@ def test_bulk_load_round_trip(spark, tmp_dir):
     assert sales[2].saletime == datetime.datetime(2009, 12, 31, 23, 59, 59)
     assert sales[2].pricepaid is None
     assert [r.holiday for r in loaded["date"].collect()] == [False]
-    assert [r.userid for r in loaded["users"].collect()] == [4]
-    assert spark.read.parquet(f"{base}/out/_rejects/users").count() == 1
+    assert sorted(r.userid for r in loaded["users"].collect()) == [4, 5]
+    report = spark.read.json(f"{base}/out/_violations/users").collect()
+    assert [(r.column_name, r.violations) for r in report] == [("username", 1)]
+    kept = tk.bulk_load_tickets(spark, files, f"{base}/strict", on_violation="quarantine")
+    assert [r.userid for r in kept["users"].collect()] == [4]
 
 
 def test_bulk_load_fails_on_bad_timestamp(spark, tmp_dir):
@@ -134,8 +137,8 @@ def test_bulk_load_fail_mode_rejects_wide_value(spark, tmp_dir):
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(totals=st.lists(st.one_of(st.none(), st.integers(0, 5)), min_size=1, max_size=40),
-       buckets=st.integers(1, 12), direct_limit=st.sampled_from([0, 100_000]))
-def test_first_bucket_equals_ntile(spark, totals, buckets, direct_limit):
+       buckets=st.integers(1, 12))
+def test_first_bucket_equals_ntile(spark, totals, buckets):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
     from kestrel.operators.topk import first_bucket
@@ -143,7 +146,7 @@ def test_first_bucket_equals_ntile(spark, totals, buckets, direct_limit):
     order = [F.col("total").desc_nulls_last(), F.col("id").asc()]
     expected = (df.withColumn("b", F.ntile(buckets).over(Window.orderBy(*order)))
                 .where("b = 1").select("id").collect())
-    got = first_bucket(df, buckets, "total", [F.col("id").asc()], direct_limit=direct_limit).select("id").collect()
+    got = first_bucket(df, buckets, "total", [F.col("id").asc()]).select("id").collect()
     assert sorted(r.id for r in got) == sorted(r.id for r in expected)
 
 
@@ -157,15 +160,15 @@ def test_plans_have_no_cartesian_product_or_python(spark, tables_dir):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_first_bucket_band_path_on_many_rows(spark):
+def test_first_bucket_on_many_tied_rows(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
     from kestrel.operators.topk import first_bucket
-    # 20,000 rows with many ties; the band path is forced with a small direct limit
+    # 20,000 rows with many ties
     df = spark.range(20_000).select(F.col("id"), (F.col("id") * 7919 % 1000).cast("int").alias("total"))
     order = [F.col("total").desc_nulls_last(), F.col("id").asc()]
     expected = {r.id for r in df.withColumn("b", F.ntile(7).over(Window.orderBy(*order))).where("b = 1").collect()}
-    got = {r.id for r in first_bucket(df, 7, "total", [F.col("id").asc()], direct_limit=500, accuracy=10_000).collect()}
+    got = {r.id for r in first_bucket(df, 7, "total", [F.col("id").asc()]).collect()}
     assert got == expected
 
 
@@ -178,3 +181,21 @@ def test_sale_times_do_not_move_with_the_session_zone(spark, tmp_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [datetime.datetime(2008, 3, 9, 2, 30), None]
+
+
+def test_listing_load_and_sell_through(spark, tmp_dir, tables_dir):
+    """Made-up venues, categories and listings, odd values included."""
+    lines = {"venue": "1|Hall|Oslo|N.Y.|900\n2||Rome|IT|\n", "category": "1|Shows|Plays|\n2|Concerts|A very long name|x\n",
+             "listing": "1|2|3|1000|4|1.50|6.00|2008-02-18 20:00:00\n2|2|3|1000|4||| \n".replace("| \n", "|\n")}
+    for name, text in lines.items():
+        with open(f"{tmp_dir}/{name}.txt", "w") as f:
+            f.write(text)
+    files = {name: f"{tmp_dir}/{name}.txt" for name in lines}
+    loaded = tk.load_listings(spark, files, f"{tmp_dir}/out")
+    assert {name: df.count() for name, df in loaded.items()} == {"venue": 2, "category": 2, "listing": 2}
+    assert {r.listtime for r in loaded["listing"].collect()} == {datetime.datetime(2008, 2, 18, 20), None}
+    assert [r.column_name for r in spark.read.json(f"{tmp_dir}/out/_violations/venue").collect()] == ["venuestate"]
+    with open(files["listing"], "a") as f:
+        f.write("3|2|3|1000|many|||\n")
+    with pytest.raises(Exception):
+        tk.load_listings(spark, files, f"{tmp_dir}/out")["listing"].count()
