@@ -17,6 +17,8 @@ from kestrel.functions.genres import FLAG_COLUMNS
 from kestrel.operators.keyed import change_feed
 from kestrel.operators.ratings import (
     filter_by_frequency,
+    frequent_keys,
+    join_spread,
     genre_rows,
     rating_stats,
     ratings_by_genre_and_occupation,
@@ -103,9 +105,10 @@ def movie_count_by_occupation_genre(ratings: DataFrame, movies: DataFrame,
 
 def user_preferred_movies(ratings: DataFrame, movies: DataFrame, viewers: DataFrame) -> DataFrame:
     """Each rating of a frequently rated movie (>= 10 rows) with viewer, movie and genre."""
-    frequent = filter_by_frequency(ratings.select("user_id", "movie_id", "rating"), "movie_id", 10)
+    frequent = frequent_keys(ratings, "movie_id", 10)
+    genres = genre_rows(movies, keep_flag=True, carry=("title", "release_dt")).join(frequent, "movie_id")
     return (
-        frequent.join(genre_rows(movies, keep_flag=True, carry=("title", "release_dt")), "movie_id")
+        join_spread(ratings.select("user_id", "movie_id", "rating"), genres, "movie_id")
         .join(viewers.select("user_id", "age", "gender", "occupation", "zip_code"), "user_id")
         .select("user_id", "age", "gender", "occupation", "zip_code", "movie_id", "title",
                 "release_dt", "genre", F.col("total").cast("int").alias("total"), "rating")
@@ -140,41 +143,44 @@ OCCUPATION_COUNT_SCHEMA = T.StructType([
 ])
 
 
-def run_top_movie_ratings(spark: SparkSession, ratings_path, movies_path, dest: str) -> DataFrame:
+def run_top_movie_ratings(spark: SparkSession, ratings_path, movies_path, dest: str,
+                          mode: str = "errorifexists") -> DataFrame:
     """Read the raw files, write the report as JSON lines under ``dest/output`` and return it.
 
-    The write fails when the output folder already exists.
+    The write fails when the output folder already exists, unless ``mode`` says otherwise.
     """
     report = top_movie_ratings(read_ratings(spark, ratings_path), read_movies(spark, movies_path))
-    out = write_json(report, f"{dest}/output")
+    out = write_json(report, f"{dest}/output", mode)
     return spark.read.schema(TOP_MOVIE_RATINGS_SCHEMA).json(out).orderBy(F.desc("avg_rating"))
 
 
-def run_movie_count_by_genre(spark: SparkSession, ratings_path, movies_path, dest: str) -> DataFrame:
+def run_movie_count_by_genre(spark: SparkSession, ratings_path, movies_path, dest: str,
+                             mode: str = "errorifexists") -> DataFrame:
     """Genre report from the raw files, written as JSON lines under ``dest/output``."""
     report = movie_count_by_genre(read_ratings(spark, ratings_path), read_movies(spark, movies_path))
-    out = write_json(report, f"{dest}/output")
+    out = write_json(report, f"{dest}/output", mode)
     return spark.read.schema(GENRE_COUNT_SCHEMA).json(out).orderBy(F.desc("movie_count"))
 
 
 def run_movie_count_by_occupation_genre(spark: SparkSession, ratings_path, movies_path,
-                                        viewers_path, dest: str) -> DataFrame:
+                                        viewers_path, dest: str,
+                                        mode: str = "errorifexists") -> DataFrame:
     """Occupation-by-genre report from the raw files, written as JSON lines under ``dest/output``."""
     report = movie_count_by_occupation_genre(
         read_ratings(spark, ratings_path), read_movies(spark, movies_path),
         read_viewers(spark, viewers_path))
-    out = write_json(report, f"{dest}/output")
+    out = write_json(report, f"{dest}/output", mode)
     return spark.read.schema(OCCUPATION_COUNT_SCHEMA).json(out).orderBy(F.desc("movie_count"))
 
 
 def run_user_preferred_movies(spark: SparkSession, ratings_path, movies_path, viewers_path,
-                              dest: str) -> DataFrame:
+                              dest: str, mode: str = "errorifexists") -> DataFrame:
     """Preference table computed once, written as Parquet under ``dest/parquet`` and as
     JSON lines under ``dest/json``; returns the Parquet copy."""
     table = user_preferred_movies(read_ratings(spark, ratings_path),
                                   read_movies(spark, movies_path),
                                   read_viewers(spark, viewers_path))
-    parquet_path, _ = write_parquet_and_json(table, dest)
+    parquet_path, _ = write_parquet_and_json(table, dest, mode)
     return spark.read.parquet(parquet_path)
 
 

@@ -33,19 +33,20 @@ def ratings_to_search_index(spark: SparkSession, ratings_path, movies_path, view
     """Three reports to files, two of them into keyed tables, the occupation table's
     changes into search documents.
 
-    Every step resumes: a report already written is kept, and the table loads and
+    Every step resumes: a finished report is kept, one that a stop left unfinished is
+    written anew, and the table loads and
     the indexing continue from their checkpoints, so running again after a stop
     adds no duplicate documents. Returns the documents of the index.
     """
     out = f"{work_root}/reports"
     if not _done(spark, f"{out}/occupation/output"):
         reports.run_movie_count_by_occupation_genre(spark, ratings_path, movies_path, viewers_path,
-                                                    f"{out}/occupation")
+                                                    f"{out}/occupation", mode="overwrite")
     if not _done(spark, f"{out}/genre/output"):
-        reports.run_movie_count_by_genre(spark, ratings_path, movies_path, f"{out}/genre")
+        reports.run_movie_count_by_genre(spark, ratings_path, movies_path, f"{out}/genre", mode="overwrite")
     if not _done(spark, f"{out}/preferences/json"):
         reports.run_user_preferred_movies(spark, ratings_path, movies_path, viewers_path,
-                                          f"{out}/preferences")
+                                          f"{out}/preferences", mode="overwrite")
     upsert_report_files(spark, out, {"genre": "genre/output/", "occupation": "occupation/output/"},
                         f"{work_root}/tables", f"{work_root}/checkpoints/reports",
                         occupation_changes=f"{work_root}/changes")

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.paths import relative_path
+
 # Separators the crawler tries, in order of preference.
 CANDIDATE_SEPARATORS = ["\t", "|", ","]
 
@@ -51,14 +53,23 @@ def sniff_separator(spark: SparkSession, path: str) -> str:
 
 
 def list_table_folders(spark: SparkSession, root: str) -> dict[str, str]:
-    """Map each sub-folder of ``root`` that holds files to its path.
+    """Map each sub-folder of ``root`` that holds files to its path, by a table name made of
+    its path below ``root`` (``a/b`` gives ``a_b``, with a number added if that is taken).
 
     The listing is done by the file source (only paths are read, not contents).
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
              .select(F.regexp_replace("path", "/[^/]*$", "").alias("folder")).distinct())
-    folders = sorted(r["folder"] for r in files.collect())
-    return {posixpath.basename(folder.rstrip("/")): folder for folder in folders}
+    found: dict[str, str] = {}
+    rows = files.select("folder", relative_path(F.col("folder"), root).alias("below")).orderBy("folder")
+    for folder, below in rows.collect():
+        name = base = below.strip("/").replace("/", "_") or posixpath.basename(folder)
+        number = 1
+        while name.lower() in map(str.lower, found):
+            number += 1
+            name = f"{base}_{number}"
+        found[name] = folder
+    return found
 
 
 def crawl_tables(spark: SparkSession, root: str, database: str) -> DataFrame:

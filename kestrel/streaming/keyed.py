@@ -1,9 +1,10 @@
 """Keyed tables kept current by streams: every micro-batch upserts its puts into a
 versioned table and, when asked, records the changes it made.
 
-Micro-batch ``b`` reads the latest committed version below ``b`` and commits
-version ``b``; its change rows go to ``changes/batch-<b>`` and are written only
-once. A replayed micro-batch therefore finds its snapshot and change rows
+Each micro-batch has a version: the stream's first version plus the batch number. It
+reads the latest committed version below its own and commits that one; its change
+rows go to ``changes/batch-<version>`` and are written only once. A stream with a new
+checkpoint continues after the versions that the table already has. A replayed micro-batch therefore finds its snapshot and change rows
 committed and adds nothing twice.
 """
 
@@ -47,8 +48,10 @@ def upsert_stream(stream: DataFrame, table_root: str, keys: list[str], values: l
     ``prepare`` may turn the raw batch into puts first."""
     spark = stream.sparkSession
     table = VersionedTable(spark, table_root)
+    first = table.first_version(checkpoint)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_number: int) -> None:
+        batch_id = first + batch_number
         puts = prepare(batch) if prepare else batch
         puts = puts.withColumn("_seq", F.struct(F.lit(batch_id).cast("bigint").alias("b"),
                                                 *[F.col(c) for c in order])).persist()

@@ -68,3 +68,19 @@ def test_catalog_registration_and_crawl(spark, tmp_dir):
     assert crawled[("ratings", 0)].separator == "\t" and crawled[("ratings", 2)].data_type == "double"
     assert crawled[("viewers", 0)].separator == "|" and crawled[("viewers", 0)].row_count == 2
     assert spark.table("test_crawl.viewers").count() == 2
+
+
+def test_gzip_prefix_and_folders_of_the_same_name(spark, tmp_dir):
+    import gzip
+    import os
+
+    from kestrel.sources.catalog import list_table_folders
+    from kestrel.sources.warehouse_load import read_gzip_prefix
+    for path in ("a/raw/part-1.gz", "b/raw/part-1.gz"):
+        os.makedirs(os.path.dirname(f"{tmp_dir}/{path}"))
+        with gzip.open(f"{tmp_dir}/{path}", "wt") as f:
+            f.write("1\n")
+    with open(f"{tmp_dir}/a/raw/part-2.txt", "w") as f:
+        f.write("2\n")
+    assert [r.n for r in read_gzip_prefix(spark, f"{tmp_dir}/a/raw", "part-", "n int").collect()] == [1]
+    assert set(list_table_folders(spark, tmp_dir)) == {"a_raw", "b_raw"}

@@ -41,12 +41,13 @@ def test_routes_skip_decoys_and_do_not_repeat(spark, tmp_dir):
                  "landing/other/d.csv", "reports/genre/e.json", "reports/genre/f.json.bak",
                  "landing/prices/G.CSV"]:
         land(drop, path, "x\n")
-    out, ckpt = os.path.join(tmp_dir, "routed"), os.path.join(tmp_dir, "ckpt")
-    first = sorted(tuple(r) for r in route_files(spark, drop, routes, out, ckpt).collect())
-    assert first == [("genre", "reports/genre/e.json"), ("ticks", "landing/prices/a.csv"),
+    land(drop, "landing/prices/_under.csv", "")
+    out = os.path.join(tmp_dir, "routed")
+    first = sorted(tuple(r) for r in route_files(spark, drop, routes, out).collect())
+    assert first == [("genre", "reports/genre/e.json"), ("ticks", "landing/prices/_under.csv"), ("ticks", "landing/prices/a.csv"),
                      ("ticks", "landing/prices/x/b.csv")]
     land(drop, "landing/prices/h.csv", "x\n")
-    second = sorted(tuple(r) for r in route_files(spark, drop, routes, out, ckpt).collect())
+    second = sorted(tuple(r) for r in route_files(spark, drop, routes, out).collect())
     assert second == sorted(first + [("ticks", "landing/prices/h.csv")])
 
 
@@ -246,3 +247,55 @@ def test_bulk_documents_with_and_without_ids(spark, tmp_dir):
                                   id_column="movieId").collect()
     assert [(r._id, r.doc.title, r.doc.genres) for r in plain] == [(None, "A, B", "")]
     assert [r._id for r in keyed] == ["1"]
+
+
+def test_csv_lines_of_any_width_and_open_quotes(spark, tmp_dir):
+    names = [f"c{i}" for i in range(40)]
+    land(tmp_dir, "wide/a.csv", ",".join(names) + "\n" + ",".join(f'"v,{i}"' for i in range(40)) + "\n")
+    row = read_header_csv(spark, os.path.join(tmp_dir, "wide"), names).first()
+    assert [row[n] for n in names] == [f"v,{i}" for i in range(40)]
+    land(tmp_dir, "open/a.csv", 'id,title\n1,"two\nlines"\n')
+    with pytest.raises(Exception, match="quoted field does not end"):
+        read_header_csv(spark, os.path.join(tmp_dir, "open"), ["id", "title"]).collect()
+
+
+def test_price_ids_fill_a_bigint(spark):
+    ids = ["9223372036854775807", "9223372036854775808", " 12 ", "1.5", ""]
+    decoded = spark.createDataFrame([("f", i, s, "T", "1.5", "2022-01-03") for i, s in enumerate(ids)],
+                                    "source_file string, line_no int, security_id string, ticker_symb string, price string, load_date string")
+    got = {r.line_no: r.security_id for r in ticks.typed_prices(decoded).where("valid").collect()}
+    assert got == {0: 9223372036854775807, 2: 12}
+
+
+def test_new_stream_on_an_old_table_loses_nothing(spark, tmp_dir):
+    from kestrel.sinks.versioned import VersionedTable
+    from kestrel.streaming.keyed import upsert_stream
+    schema = "id long, v string"
+
+    def feed(folder, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").json(os.path.join(tmp_dir, folder))
+        upsert_stream(spark.readStream.schema(schema).json(os.path.join(tmp_dir, folder)), os.path.join(tmp_dir, "table"),
+                      ["id"], ["v"], ["v"], os.path.join(tmp_dir, f"ckpt-{folder}"))
+        return {r.id: r.v for r in VersionedTable(spark, os.path.join(tmp_dir, "table")).read().collect()}
+
+    assert feed("one", [(1, "a")]) == {1: "a"}
+    assert feed("two", [(2, "b"), (1, "c")]) == {1: "c", 2: "b"}
+    assert feed("two", [(3, "d")]) == {1: "c", 2: "b", 3: "d"}
+
+
+def test_search_index_resumes_after_a_stop_in_each_report(spark, tmp_dir):
+    """Made-up ratings; an unfinished report is a folder without its success mark."""
+    from kestrel.plans.search_feed import ratings_to_search_index
+    land(tmp_dir, "raw/r/r.txt", "".join(f"{u}\t7\t3\t88125094{u % 10}\n" for u in range(12)))
+    land(tmp_dir, "raw/m/m.txt", "7|Film (1995)|01-Jan-1995||http://x|0|1" + "|0" * 17 + "\n")
+    land(tmp_dir, "raw/v/v.txt", "".join(f"{u}|30|F|artist|01234\n" for u in range(12)))
+    raw = [os.path.join(tmp_dir, "raw", k) for k in "rmv"]
+    expected = None
+    for i, stopped in enumerate([None, "occupation/output", "genre/output", "preferences/parquet", "preferences/json"]):
+        work = os.path.join(tmp_dir, f"work{i}")
+        if stopped:
+            land(work, f"reports/{stopped}/_temporary/0/part", "half")
+        got = sorted(r["_id"] for r in ratings_to_search_index(spark, *raw, work).collect())
+        again = sorted(r["_id"] for r in ratings_to_search_index(spark, *raw, work).collect())
+        expected = expected or got
+        assert got == again == expected and len(got) == 1
