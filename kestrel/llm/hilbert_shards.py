@@ -8,11 +8,12 @@ the smallest and largest values in their files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.llm.storage import stored
+from kestrel.llm.storage import shared_folder
+from kestrel.operators.topk import numbered
 
 #: Ranges per column are 2 to this power, fewer with more than three columns.
 BITS = 4
@@ -72,22 +73,6 @@ def curve_position(df: DataFrame, columns: list[str]) -> Column:
     return F.get(F.expr(f"array({','.join(map(str, curve))})"), cell)
 
 
-def numbered(df: DataFrame, order: list[str], name: str = "place") -> DataFrame:
-    """``df`` with each row's place (from 0) in the order of the given columns.
-
-    Rows are sorted in ranges over many tasks; a place is the row's place within its range plus the rows of
-    earlier ranges. The sorted rows are checkpointed first, as sorting them anew could deal them otherwise.
-    """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    ranged = stored(ranged.select("*", F.spark_partition_id().alias("_part"),
-                                  F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_at")))
-    sizes = ranged.groupBy("_part").agg(F.count("*").alias("_n"))  # one row for each task of the sort
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    return ranged.join(F.broadcast(sizes), "_part").withColumn(name, F.col("_before") + F.col("_at")).drop("_part", "_at", "_before")
-
-
 def hilbert_shards(docs: DataFrame, shards: int = 24, columns: tuple[str, ...] = ("lang", "source", "n_chars"),
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Assign every row to a shard by its place on the Hilbert curve; shards differ by one row at most.
@@ -100,6 +85,7 @@ def hilbert_shards(docs: DataFrame, shards: int = 24, columns: tuple[str, ...] =
     rows = docs.select(F.col(id_col).alias("id"), (F.octet_length(text) + 8).cast("long").alias("size"),
                        F.crc32(text).alias("text_crc32"), curve_position(docs, list(columns)).alias("_curve"),
                        F.xxhash64(text).alias("_text"))
+    shared_folder(docs.sparkSession)  # the sorted rows are kept there
     placed = numbered(rows, ["_curve", "_text", "id"])
     total = placed.groupBy().agg(F.count("*").alias("_total"))
     placed = placed.join(F.broadcast(total)).withColumn("_shard", F.expr(f"(place * {shards}) div _total"))
