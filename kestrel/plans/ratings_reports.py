@@ -9,7 +9,7 @@ and serve as test oracles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,12 +18,13 @@ from kestrel.operators.keyed import change_feed
 from kestrel.operators.ratings import (
     filter_by_frequency,
     frequent_keys,
-    join_spread,
     genre_rows,
+    join_spread,
     rating_stats,
     ratings_by_genre_and_occupation,
 )
 from kestrel.operators.projection import apply_mapping
+from kestrel.session import materialize
 from kestrel.sinks.files import write_json, write_parquet_and_json
 from kestrel.sources.catalog import register_delimited_table
 from kestrel.sources.delimited import (
@@ -81,28 +82,34 @@ def movie_count_by_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def movie_count_by_occupation_genre(ratings: DataFrame, movies: DataFrame,
-                                    viewers: DataFrame) -> DataFrame:
-    """Rating rows per (occupation, genre) over all ratings.
+def occupation_genre_counts(ratings: DataFrame, movies: DataFrame, viewers: DataFrame,
+                            counted: dict[str, Column]) -> DataFrame:
+    """For each (occupation, genre) and name in ``counted``, the ratings that meet its condition.
 
     The many-to-many genre join would multiply the rating log; instead the log is
-    joined to the viewers (a dimension), reduced to one count per (movie,
+    joined to the viewers (a dimension), reduced to one row per (movie,
     occupation), and only then spread over the genres of each movie.
     """
     per_movie = (
-        ratings.select("user_id", "movie_id")
+        ratings.select("user_id", "movie_id", *[c.alias(name) for name, c in counted.items()])
         .join(viewers.select("user_id", "occupation"), "user_id")
         .groupBy("movie_id", "occupation")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(*[F.count_if(name).alias(name) for name in counted])
     )
     return (
         per_movie.join(genre_rows(movies), "movie_id")
         .groupBy("occupation", "genre")
-        .agg(F.sum("n").cast("bigint").alias("movie_count"))
-        .orderBy(F.desc("movie_count"))
+        .agg(*[F.sum(name).cast("bigint").alias(name) for name in counted])
     )
 
 
+def movie_count_by_occupation_genre(ratings: DataFrame, movies: DataFrame,
+                                    viewers: DataFrame) -> DataFrame:
+    """Rating rows per (occupation, genre) over all ratings."""
+    return occupation_genre_counts(ratings, movies, viewers, {"movie_count": F.lit(True)}).orderBy(
+        F.desc("movie_count"))
+
+
 def user_preferred_movies(ratings: DataFrame, movies: DataFrame, viewers: DataFrame) -> DataFrame:
     """Each rating of a frequently rated movie (>= 10 rows) with viewer, movie and genre."""
     frequent = frequent_keys(ratings, "movie_id", 10)
@@ -118,11 +125,12 @@ def user_preferred_movies(ratings: DataFrame, movies: DataFrame, viewers: DataFr
 def occupation_report_change_feed(ratings: DataFrame, movies: DataFrame, viewers: DataFrame,
                                   before_timestamp: int) -> DataFrame:
     """Changes of the occupation-by-genre report from its snapshot over the ratings
-    before ``before_timestamp`` to the snapshot over all ratings."""
-    def report(rows):
-        return movie_count_by_occupation_genre(rows, movies, viewers)
-    before = report(ratings.where(F.col("rating_timestamp") < before_timestamp))
-    return change_feed(before, report(ratings), ["occupation", "genre"], ["movie_count"])
+    before ``before_timestamp`` to the snapshot over all ratings. Both are counted in one
+    pass over the ratings."""
+    counts = materialize(occupation_genre_counts(ratings, movies, viewers, {
+        "movie_count": F.lit(True), "earlier": F.col("rating_timestamp") < before_timestamp}))
+    before = counts.where("earlier > 0").select("occupation", "genre", F.col("earlier").alias("movie_count"))
+    return change_feed(before, counts, ["occupation", "genre"], ["movie_count"])
 
 
 TOP_MOVIE_RATINGS_SCHEMA = T.StructType([
