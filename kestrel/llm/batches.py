@@ -8,7 +8,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text worked on at once inside a task; bounds the temporary arrays and keeps them in a processor's cache.
+#: Bytes of text worked on at once inside a task; bounds the temporary arrays and keeps them in a
+#: processor's cache.
 BLOCK_BYTES = 1 << 19
 #: Base of the polynomial hashes of spans, and its inverse modulo 2**64.
 BASE = np.uint64(0x9E3779B97F4A7C15)

@@ -26,7 +26,8 @@ from kestrel.llm.batches import mix
 #: Split pattern of the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Pieces longer than this are merged one by one with a heap: a matrix row would need as many rounds as it has bytes.
+#: Pieces longer than this are merged one by one with a heap: a matrix row would need as many rounds as it
+#: has bytes.
 MATRIX_WIDTH = 64
 #: Encoded pieces remembered by a task.
 CACHE_PIECES = 200_000

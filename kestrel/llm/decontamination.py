@@ -110,10 +110,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
                          block_chars: int = BLOCK_CHARS) -> DataFrame:
     """One row per document and benchmark item found in it: id, item_id, edits, item_chars, end.
 
-    Both sides are compared in lower case with single spaces; ``end`` is where the best match ends in
-    that form. Whole texts are searched. Null or empty texts and items shorter than ``LEAST_CHARS`` match
-    nothing; equal items and repeated rows are each reported. The items go to the tasks in blocks of bounded size, with one
-    pass over the documents for each block.
+    Both sides are compared in lower case with single spaces; ``end`` is where the best match ends in that
+    form. Whole texts are searched. Null or empty texts and items shorter than ``LEAST_CHARS`` match nothing;
+    equal items and repeated rows are each reported. The items go to the tasks in blocks of bounded size, with
+    one pass over the documents for each block.
     """
     kinds = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_id_col].dataType.simpleString()
     schema = f"id {kinds[0]}, item_id {kinds[1]}, edits int, item_chars int, end long"

@@ -77,8 +77,8 @@ def hilbert_shards(docs: DataFrame, shards: int = 24, columns: tuple[str, ...] =
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Assign every row to a shard by its place on the Hilbert curve; shards differ by one row at most.
 
-    Returns id, size (bytes of the text, null: none, plus 8), text_crc32, shard (from 0) and slot (place in the
-    shard, from 0). Rows of one grid cell are ordered by their text's hash and then by id, so that copies
+    Returns id, size (bytes of the text, null: none, plus 8), text_crc32, shard (from 0) and slot (place in
+    the shard, from 0). Rows of one grid cell are ordered by their text's hash and then by id, so that copies
     lie together; repeated rows each get a slot. No rows give no shards.
     """
     text = F.coalesce(text_col, F.lit(""))

@@ -1,9 +1,9 @@
 """Main text of web pages, with wrappers induced from pages of the same host.
 
-A page is parsed into a small tree of its blocks; neighbours of the same kind are one repeated node. The trees of a host
-are aligned one after another by simple tree matching, which gives the host's template. Blocks that are the same on all
-pages belong to the template; places where pages differ are slots. Slots that hold menus, adverts and
-the like are told by their elements' names; the other slots are the content.
+A page is parsed into a small tree of its blocks; neighbours of the same kind are one repeated node. The trees
+of a host are aligned one after another by simple tree matching, which gives the host's template. Blocks that
+are the same on all pages belong to the template; places where pages differ are slots. Slots that hold menus,
+adverts and the like are told by their elements' names; the other slots are the content.
 """
 
 from __future__ import annotations
@@ -38,9 +38,12 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 #: Elements that never hold an article's text.
 ASIDE = set("head title nav footer aside form button select textarea dialog menu iframe object".split())
 #: Words in an element's class, id or role that mark the same.
-ASIDE_WORDS = set("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies
-disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted promotion
-recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+ASIDE_WORDS = set("""
+ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie
+cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices pagination popup
+promo promoted promotion recommended related replies reply respond search share sharing sidebar signup social
+sponsor sponsored subscribe toolbar widget
+""".split())
 #: The same, unless they stand within the article, where they hold its title.
 HEADS = {"header", "masthead"}
 MAIN = {"article", "main"}
@@ -218,8 +221,8 @@ def _templates_to_constants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 def host_constants(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(host, fixed): what the pages of each host have in common, for hosts where anything is.
 
-    Tasks align the pages that they hold, host by host; only the resulting templates are shuffled. A host with very many
-    pages thus sends one small template per task.
+    Tasks align the pages that they hold, host by host; only the resulting templates are shuffled. A host with
+    very many pages thus sends one small template per task.
     """
     rows = pages.select(host_of(F.col(url_col)).alias("host"), F.coalesce(html_col, F.lit("")).alias("page"))
     parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -231,9 +234,9 @@ def host_constants(pages: DataFrame, url_col: str = "url", html_col: str = "html
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", out: str = "text") -> DataFrame:
     """``pages`` with their main text in column ``out`` (replaced if there is one).
 
-    Blocks are in page order, one a line, with single spaces. A null or empty page has an empty text. Pages without a
-    url form a host of their own; repeated rows each keep their text. Without an ``article`` or ``main`` element, all
-    content slots of the page count.
+    Blocks are in page order, one a line, with single spaces. A null or empty page has an empty text. Pages
+    without a url form a host of their own; repeated rows each keep their text. Without an ``article`` or
+    ``main`` element, all content slots of the page count.
     """
     @F.arrow_udf("string")
     def text_of(pages: pa.Array, fixed: pa.Array) -> pa.Array:

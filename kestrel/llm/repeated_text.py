@@ -1,10 +1,11 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
-A byte is removed if it lies in a string of 200 bytes that also starts anywhere else. Each such window has an anchor:
-the smallest hash among its 32-byte substrings. Equal windows have equal anchors, and neighbouring windows mostly share
-theirs, so texts fall into short segments of windows with one anchor. Segments whose anchor occurs once hold no repeats,
-those that are all alike hold nothing else. Only the others are compared: the segments of some anchors at a time
-are put into suffix order, and their common prefixes are derived from the Burrows-Wheeler transform.
+A byte is removed if it lies in a string of 200 bytes that also starts anywhere else. Each such window has an
+anchor: the smallest hash among its 32-byte substrings. Equal windows have equal anchors, and neighbouring
+windows mostly share theirs, so texts fall into short segments of windows with one anchor. Segments whose
+anchor occurs once hold no repeats, those that are all alike hold nothing else. Only the others are compared:
+the segments of some anchors at a time are put into suffix order, and their common prefixes are derived from
+the Burrows-Wheeler transform.
 """
 
 from __future__ import annotations
@@ -115,9 +116,10 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
 def short_prefixes(text: np.ndarray, order: np.ndarray, least: int = SPAN) -> np.ndarray:
     """Whether each suffix in order has a common prefix of less than ``least`` bytes with the one before it.
 
-    Breadth-first over the Burrows-Wheeler transform of the text in symbols of eight bytes: intervals of suffixes with a common
-    prefix are extended backwards by one symbol in each round, which yields the places where common prefixes of less
-    than 8, 16, 24, ... bytes end. The rounds stop at ``least``, a multiple of eight.
+    Breadth-first over the Burrows-Wheeler transform of the text in symbols of eight bytes: intervals of
+    suffixes with a common prefix are extended backwards by one symbol in each round, which yields the places
+    where common prefixes of less than 8, 16, 24, ... bytes end. The rounds stop at ``least``, a multiple of
+    eight.
     """
     around = np.concatenate([text[-SYMBOL:], text])  # the text follows its own end
     symbols = np.ndarray((len(text),), ">u8", around, strides=(1,)).astype(np.uint64)
@@ -221,9 +223,10 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", common_anchor: int = COMMON_ANCHOR) -> DataFrame:
     """``docs`` with the column ``__repeats``: array of (start, windows), in bytes of the UTF-8 text; null for none.
 
-    Every byte from ``start`` on for ``windows`` + 199 bytes lies in a string of 200 bytes that also starts elsewhere, in
-    another row or in the same one. Null texts and texts of less than 200 bytes have none. Repeated rows are copies
-    of each other. Segments of anchors that occur very often are spread over tasks by the hash of each window.
+    Every byte from ``start`` on for ``windows`` + 199 bytes lies in a string of 200 bytes that also starts
+    elsewhere, in another row or in the same one. Null texts and texts of less than 200 bytes have none.
+    Repeated rows are copies of each other. Segments of anchors that occur very often are spread over tasks by
+    the hash of each window.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     base = docs.withColumn("__print", F.xxhash64(F.coalesce(text_col, F.lit(""))))
@@ -237,31 +240,46 @@ def with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def same_text(docs: DataFrame, parts: DataFrame, how: str) -> DataFrame:
         return docs.join(parts, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__print") == F.col("__of")), how)
 
-    anchors = rows.select("text").mapInArrow(_anchors, "anchor long, content long").groupBy("anchor").agg(
-        F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high")).where("n > 1")
-    met = stored(rows.mapInArrow(_segments, f"id {kind}, print long, start long, windows long, anchor long, content long").join(
-        anchors.select("anchor", (F.col("low") == F.col("high")).alias("alike"), (F.col("n") > common_anchor).alias("common")), "anchor"))
-
+    anchors = (
+        rows.select("text").mapInArrow(_anchors, "anchor long, content long")
+        .groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
+        .where("n > 1")
+        .select("anchor", (F.col("low") == F.col("high")).alias("alike"), (F.col("n") > common_anchor).alias("common"))
+    )
+    found_segments = rows.mapInArrow(
+        _segments, f"id {kind}, print long, start long, windows long, anchor long, content long")
+    met = stored(found_segments.join(anchors, "anchor"))
+
+    # Of anchors whose segments differ, one copy of each segment is compared with the others.
     mixed = met.where("not alike and not common")
     once = mixed.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("at"))
     copied = once.where("n > 1").select("anchor", "content")
     open_ = once.where("n = 1").select("anchor").distinct()  # the other anchors' segments all have copies
-    chosen = once.join(open_, "anchor").select("anchor", "content", "at.*")
-    common = met.where("not alike and common").select("anchor", "content", *place)
-    picked = same_text(base, by_text(chosen.withColumn("common", F.lit(False)).unionByName(common.withColumn("common", F.lit(True))),
-                                     "anchor", "content", "start", "windows", "common"), "inner")
-    picked = picked.select(F.coalesce(text_col, F.lit("")).alias("text"), "__parts", F.col(id_col).alias("id"), F.col("__print").alias("print"))
-    parts_of = lambda common: picked.withColumn("__parts", F.filter("__parts", lambda x: x["common"] == common)).where(F.size("__parts") > 0)
-
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    compared = parts_of(False).select("text", "__parts").mapInArrow(_contents, "anchor long, content long, bytes binary").repartition(
-        parts, "anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "anchor long, content long, skip long, run long")
-    found = [met.where("alike").select(*place), mixed.join(copied, ["anchor", "content"]).select(*place),
-             mixed.join(compared, ["anchor", "content"]).select("id", "print", (F.col("start") + F.col("skip")).alias("start"), F.col("run").alias("windows"))]
+    chosen = once.join(open_, "anchor").select("anchor", "content", "at.*", F.lit(False).alias("common"))
+    common = met.where("not alike and common").select("anchor", "content", *place, F.lit(True).alias("common"))
+
+    wanted = by_text(chosen.unionByName(common), "anchor", "content", "start", "windows", "common")
+    picked = same_text(base, wanted, "inner").select(
+        F.coalesce(text_col, F.lit("")).alias("text"), "__parts", F.col(id_col).alias("id"), F.col("__print").alias("print"))
+
+    def parts_of(common: bool) -> DataFrame:
+        own = F.filter("__parts", lambda x: x["common"] == common)
+        return picked.withColumn("__parts", own).where(F.size("__parts") > 0)
+
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    compared = (
+        parts_of(False).select("text", "__parts").mapInArrow(_contents, "anchor long, content long, bytes binary")
+        .repartition(tasks, "anchor").sortWithinPartitions("anchor")
+        .mapInArrow(_compare, "anchor long, content long, skip long, run long")
+    )
+    repeated = mixed.join(compared, ["anchor", "content"]).select(
+        "id", "print", (F.col("start") + F.col("skip")).alias("start"), F.col("run").alias("windows"))
+    found = [met.where("alike").select(*place), mixed.join(copied, ["anchor", "content"]).select(*place), repeated]
     if not common.isEmpty():
         windows = parts_of(True).mapInArrow(_windows, f"id {kind}, print long, start long, key_a long, key_b long")
         often = windows.groupBy("key_a", "key_b").agg(F.count("*").alias("n")).where("n > 1")
-        found.append(windows.join(often, ["key_a", "key_b"]).select("id", "print", "start", F.lit(1).cast("long").alias("windows")))
+        found.append(windows.join(often, ["key_a", "key_b"]).select(
+            "id", "print", "start", F.lit(1).cast("long").alias("windows")))
     spans = by_text(reduce(DataFrame.unionByName, found), "start", "windows")
     return same_text(base, spans, "left").select(*docs.columns, F.col("__parts").alias("__repeats"))
 

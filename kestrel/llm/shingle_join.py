@@ -3,8 +3,8 @@
 Two documents link when the Jaccard similarity of their shingle sets is at least 0.8. The join works in
 families of documents that may be linked: min-hash bands bring documents with a common band together, and
 families are the connected components of that. Within a family an inverted index is searched for all documents
-that share enough shingles with a given one (a T-occurrence search): a document's short lists are merged, its long
-ones are only probed for the candidates (DivideSkip). Overlaps are exact; the bands miss a pair at a
+that share enough shingles with a given one (a T-occurrence search): a document's short lists are merged, its
+long ones are only probed for the candidates (DivideSkip). Overlaps are exact; the bands miss a pair at a
 similarity of exactly 0.8 about once in 100,000 times and closer pairs far more rarely.
 """
 
@@ -180,8 +180,8 @@ def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        family_shingles: int = FAMILY_SHINGLES) -> DataFrame:
     """For every row: id, n_shingles (size of its set), component_id (smallest id reachable over links, or its own).
 
-    A text of fewer than five words has one shingle, all its words; null texts and texts without words have none and
-    link with nothing. Equal sets are linked whatever their texts are, so repeated rows are too. Rows
+    A text of fewer than five words has one shingle, all its words; null texts and texts without words have
+    none and link with nothing. Equal sets are linked whatever their texts are, so repeated rows are too. Rows
     with a null id are returned with a null component. Documents with equal sets are joined as one.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))

@@ -153,8 +153,8 @@ class SmallWorld:
 def linked(world: SmallWorld, exact: np.ndarray, queries: np.ndarray, least: float) -> np.ndarray:
     """Boolean matrix: which indexed vectors each query (double precision, unit length) is linked to.
 
-    Starts with narrow beams. A query whose beam holds nothing but links is searched again with a wider one; all
-    are when the audited queries miss too many of the links that brute force finds.
+    Starts with narrow beams. A query whose beam holds nothing but links is searched again with a wider one;
+    all are when the audited queries miss too many of the links that brute force finds.
     """
     n, out = len(exact), np.zeros((len(queries), len(exact)), bool)
     audited = np.random.default_rng(len(queries)).permutation(len(queries))[:AUDITED]
@@ -249,10 +249,10 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                  least: float = LEAST_COSINE, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """For every row: id, n_links (other vectors of its label at a cosine of ``least`` or more), component_id, kept.
 
-    ``component_id`` is the smallest id reachable over links, ``kept`` marks the vector that has it. Vectors that are null, empty or
-    all zero, that hold a null or non-finite component, or whose label is null link with nothing; neither do
-    vectors of different lengths. Rows with a null id are returned unlinked. Equal vectors of a
-    label are searched once and counted as often as they occur.
+    ``component_id`` is the smallest id reachable over links, ``kept`` marks the vector that has it. Vectors
+    that are null, empty or all zero, that hold a null or non-finite component, or whose label is null link
+    with nothing; neither do vectors of different lengths. Rows with a null id are returned unlinked. Equal
+    vectors of a label are searched once and counted as often as they occur.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.col(label_col).alias("label"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))

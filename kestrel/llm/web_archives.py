@@ -83,9 +83,9 @@ def parse_record(data: bytes) -> tuple:
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Write every page as a record into archives in ``folder``; returns their paths (column ``archive``).
 
-    Of equal payloads of at least ``REVISIT_BYTES`` bytes, the page with the largest id is a response and the others revisit it.
-    A null html is an empty payload. Each task writes archives of its own under new names, so an
-    attempt that was lost or repeated leaves a file that nothing refers to.
+    Of equal payloads of at least ``REVISIT_BYTES`` bytes, the page with the largest id is a response and the
+    others revisit it. A null html is an empty payload. Each task writes archives of its own under new names,
+    so an attempt that was lost or repeated leaves a file that nothing refers to.
     """
     payload = F.encode(F.coalesce(html_col, F.lit("")), "UTF-8")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"),
@@ -128,8 +128,8 @@ def _write_archive(uri: str, first: tuple, records: Iterator[tuple]) -> None:
 def zip_members(source, size: int) -> dict[str, tuple[int, int]]:
     """(offset, length) of each stored member's data in a ZIP file; reads only its directories.
 
-    ``source`` has ``read_at(length, offset)``. Offsets, sizes and counts that do not fit the plain fields are taken from
-    the ZIP64 records.
+    ``source`` has ``read_at(length, offset)``. Offsets, sizes and counts that do not fit the plain fields are
+    taken from the ZIP64 records.
     """
     tail_at = max(0, size - 65_557)
     tail = source.read_at(size - tail_at, tail_at)
