@@ -23,6 +23,7 @@ from kestrel.operators.keyed import (
 )
 from kestrel.operators.projection import project_paths
 from kestrel.sinks.versioned import VersionedTable
+from kestrel.sources.csv_files import read_header_csv
 from kestrel.sources.json_items import read_json_array
 from kestrel.sources.tables import read_table
 
@@ -161,6 +162,20 @@ def reply_table(replies: DataFrame) -> DataFrame:
         "id", "reply_date_time", "message", "posted_by")
 
 
+def load_reply_archive(spark: SparkSession, path: str, dest: str) -> DataFrame:
+    """Load CSV files of reply puts, whose quoted messages may run over several lines, into the
+    keyed reply table at ``dest``.
+
+    Later files (by path) win, and within a file later records. An empty field is an empty string.
+    """
+    columns = {"Id": "id", "ReplyDateTime": "reply_date_time", "Message": "message", "PostedBy": "posted_by"}
+    records = read_header_csv(spark, path, list(columns), fields_span_lines=True)
+    puts = records.select(*[F.col(name).alias(column) for name, column in columns.items()],
+                          F.struct("file", "line_no").alias("put_order"))
+    latest_puts(puts, REPLY_KEYS, "put_order").select(*columns.values()).write.parquet(dest)
+    return spark.read.parquet(dest)
+
+
 def load_product_tables(products: DataFrame, forums: DataFrame, replies: DataFrame,
                         dest: str) -> DataFrame:
     """Write ProductCatalog, Forum and Reply under ``dest``, check each key is unique, and

@@ -259,6 +259,30 @@ def test_csv_lines_of_any_width_and_open_quotes(spark, tmp_dir):
         read_header_csv(spark, os.path.join(tmp_dir, "open"), ["id", "title"]).collect()
 
 
+def test_quoted_fields_that_span_lines_and_file_splits(spark, tmp_dir):
+    """Made-up records with line breaks, quotes and commas inside fields, read in splits of a few hundred bytes."""
+    import csv
+    import io
+    rows = [(str(i), "line\n" * (i % 5) + f'say "{i}", \r\n\n done' + "x" * (i % 37), "") for i in range(200)]
+    for name, order, end in [("a.csv", (0, 1, 2), "\n"), ("b.csv", (2, 1, 0), "\r\n")]:
+        text = io.StringIO()
+        writer = csv.writer(text, lineterminator=end)
+        writer.writerow([("id", "message", "poster")[c] for c in order])
+        writer.writerows([[row[c] for c in order] for row in rows])
+        land(tmp_dir, f"long/{name}", text.getvalue())
+    settings_ = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    for key, value in settings_.items():
+        spark.conf.set(key, value)
+    try:
+        got = read_header_csv(spark, os.path.join(tmp_dir, "long"), ["id", "message", "poster"], fields_span_lines=True).collect()
+    finally:
+        for key in settings_:
+            spark.conf.unset(key)
+    for name in ("a.csv", "b.csv"):
+        found = sorted((r for r in got if r.file.endswith(name)), key=lambda r: r.line_no)
+        assert [(r.id, r.message, r.poster) for r in found] == rows
+
+
 def test_price_ids_fill_a_bigint(spark):
     ids = ["9223372036854775807", "9223372036854775808", " 12 ", "1.5", ""]
     decoded = spark.createDataFrame([("f", i, s, "T", "1.5", "2022-01-03") for i, s in enumerate(ids)],
