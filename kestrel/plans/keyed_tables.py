@@ -19,10 +19,9 @@ from kestrel.operators.keyed import (
     latest_puts,
     local_index,
     split_null_keys,
-    upsert_by_key,
 )
 from kestrel.operators.projection import project_paths
-from kestrel.sinks.versioned import VersionedTable
+from kestrel.sinks.versioned import PutTable
 from kestrel.sources.csv_files import read_header_csv
 from kestrel.sources.json_items import read_json_array
 from kestrel.sources.tables import read_table
@@ -223,19 +222,21 @@ def write_index(index: DataFrame, dest: str) -> DataFrame:
     return index.sparkSession.read.parquet(dest).orderBy(*keys)
 
 
-def apply_reply_batch(table: VersionedTable, batch: DataFrame, version: int) -> DataFrame:
-    """Apply a batch of reply puts to the latest version of the reply table below
-    ``version`` and commit the result as ``version``.
+def stored_replies(spark: SparkSession, root: str) -> PutTable:
+    """The keyed reply table kept at ``root``."""
+    return PutTable(spark, root, REPLY_KEYS, "put_seq")
 
-    The stored table keeps ``put_seq`` so that a put older than the stored item
-    loses; rerunning the same batch with the same version rewrites the same
-    snapshot. NULL-key puts are rejected.
+
+def apply_reply_batch(table: PutTable, batch: DataFrame, version: int) -> DataFrame:
+    """Apply a batch of reply puts as ``version`` of the reply table and return the table.
+
+    Only the batch is written. A put older than the stored item loses by its ``put_seq``;
+    running the same batch with the same version again changes nothing. NULL-key puts
+    are rejected.
     """
-    valid, _ = split_null_keys(batch, REPLY_KEYS)
-    current = table.read(below=version, empty=valid.where(F.lit(False)))
-    merged = upsert_by_key(current, valid, REPLY_KEYS, "put_seq").select(
-        "id", "reply_date_time", "message", "posted_by", "put_seq")
-    return table.commit(merged, version).drop("put_seq")
+    columns = ["id", "reply_date_time", "message", "posted_by"]
+    table.commit(latest_puts(batch.select(*columns, "put_seq"), REPLY_KEYS, "put_seq"), version)
+    return table.read(below=version + 1).select(*columns)
 
 
 def movies_from_tables(spark: SparkSession, folder: str) -> DataFrame:

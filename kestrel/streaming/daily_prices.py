@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.sinks.versioned import claim
 from kestrel.streaming.files import read_batch_log, run_to_completion, write_batch_once
 from kestrel.streaming.ticks import decimal_price, whole_number
 
@@ -63,6 +64,7 @@ def daily_prices(spark: SparkSession, log: str) -> DataFrame:
 def keep_daily_prices(ticks: DataFrame, log: str, checkpoint: str) -> DataFrame:
     """Work off the landed files of the stream ``ticks`` (source_file, line_no, securityid, price, price_date,
     currency) and return the daily table. Run it again when more has landed, or after a stop."""
+    claim(ticks.sparkSession, log, checkpoint)
     query = (ticks.writeStream.foreachBatch(lambda batch, batch_id: log_new_lines(batch, batch_id, log))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).queryName("daily_prices").start())
     run_to_completion(query)

@@ -39,7 +39,7 @@ def upsert_movie_csv(spark: SparkSession, landing_root: str, prefix: str, table_
     """Upsert newly landed ``.csv`` files under ``prefix`` into the movie table keyed by MovieId."""
     columns = list(MOVIE_TABLE_COLUMNS)
     if not route_exists(spark, landing_root, prefix):
-        table = read_table(spark, table_root, columns)
+        table = read_table(spark, table_root, ["MovieId"], columns)
         return table if table is not None else spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
     lines = text_line_stream(spark, landing_root, prefix, ".csv")
 
@@ -50,7 +50,7 @@ def upsert_movie_csv(spark: SparkSession, landing_root: str, prefix: str, table_
 
     upsert_stream(lines, table_root, ["MovieId"], ["Title", "Genres"],
                   ["modified", "source", "line_no"], checkpoint, prepare=puts, name="movie_csv_upsert")
-    table = read_table(spark, table_root, columns)
+    table = read_table(spark, table_root, ["MovieId"], columns)
     return table if table is not None else spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
 
 
@@ -72,7 +72,7 @@ def upsert_report_files(spark: SparkSession, landing_root: str, routes: dict[str
             upsert_stream(rows, f"{tables_root}/{report}", keys, ["movie_count"], ["modified", "path"],
                           f"{checkpoint_root}/{report}", changes_root=changes,
                           name=f"{report}_report_upsert")
-        table = read_table(spark, f"{tables_root}/{report}", keys + ["movie_count"])
+        table = read_table(spark, f"{tables_root}/{report}", keys, keys + ["movie_count"])
         if table is None:
             continue
         if report == "genre":
@@ -94,7 +94,7 @@ def index_changes(spark: SparkSession, changes_root: str, documents_root: str, c
         stream = change_stream(spark, changes_root, CHANGE_SCHEMA)
         upsert_stream(stream, documents_root, ["_id"], [c for c in DOCUMENT_COLUMNS if c != "_id"],
                       ["change_file"], checkpoint, prepare=documents, name="index_changes")
-    docs = read_table(spark, documents_root, DOCUMENT_COLUMNS)
+    docs = read_table(spark, documents_root, ["_id"], DOCUMENT_COLUMNS)
     if docs is None:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in DOCUMENT_COLUMNS))
     return docs

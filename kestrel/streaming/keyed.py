@@ -2,10 +2,10 @@
 versioned table and, when asked, records the changes it made.
 
 Each micro-batch has a version: the stream's first version plus the batch number. It
-reads the latest committed version below its own and commits that one; its change
+commits its puts as that version, compared only with the versions below; its change
 rows go to ``changes/batch-<version>`` and are written only once. A stream with a new
-checkpoint continues after the versions that the table already has. A replayed micro-batch therefore finds its snapshot and change rows
-committed and adds nothing twice.
+checkpoint continues after the versions that the table already has. A replayed
+micro-batch therefore finds its puts and change rows committed and adds nothing twice.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.keyed import change_feed, upsert_by_key
-from kestrel.sinks.versioned import VersionedTable
+from kestrel.operators.keyed import change_feed, latest_puts
+from kestrel.sinks.versioned import PutTable
 from kestrel.streaming.files import batch_log_stream, read_batch_log, run_to_completion, write_batch_once
 
 
@@ -25,17 +25,17 @@ def write_changes_once(changes: DataFrame, root: str, batch_id: int) -> None:
     write_batch_once(changes, root, batch_id)
 
 
-def apply_puts(table: VersionedTable, puts: DataFrame, keys: list[str], values: list[str],
-               batch_id: int, changes_root: str | None = None) -> None:
-    """Upsert ``puts`` (keys, values and an orderable ``_seq``) as version ``batch_id``."""
-    current = table.read(below=batch_id, empty=puts.where(F.lit(False)))
-    merged = upsert_by_key(current.select(*keys, *values, "_seq"),
-                           puts.select(*keys, *values, "_seq"), keys, "_seq")
-    committed = table.commit(merged, batch_id)
+def apply_puts(table: PutTable, puts: DataFrame, values: list[str], batch_id: int,
+               changes_root: str | None = None) -> None:
+    """Store ``puts`` (keys, values and the table's sequence column) as version ``batch_id``.
+
+    Only the puts are written. Changes are worked out for the keys that they touch."""
+    keys, seq = table.keys, table.seq
+    stored = table.commit(latest_puts(puts.select(*keys, *values, seq), keys, seq), batch_id)
     if changes_root is not None:
-        touched = puts.select(*keys).distinct()
-        before = current.join(touched, keys, "left_semi")
-        after = committed.join(touched, keys, "left_semi")
+        earlier = table.puts(below=batch_id, empty=stored.where(F.lit(False)))
+        before = latest_puts(earlier.join(stored.select(*keys), keys, "left_semi"), keys, seq)
+        after = latest_puts(before.unionByName(stored), keys, seq)
         write_changes_once(change_feed(before, after, keys, values), changes_root, batch_id)
 
 
@@ -47,7 +47,7 @@ def upsert_stream(stream: DataFrame, table_root: str, keys: list[str], values: l
     ``table_root``. Within a batch the put order is ``order``; later batches win.
     ``prepare`` may turn the raw batch into puts first."""
     spark = stream.sparkSession
-    table = VersionedTable(spark, table_root)
+    table = PutTable(spark, table_root, keys, "_seq")
     first = table.first_version(checkpoint)
 
     def apply(batch: DataFrame, batch_number: int) -> None:
@@ -56,7 +56,7 @@ def upsert_stream(stream: DataFrame, table_root: str, keys: list[str], values: l
         puts = puts.withColumn("_seq", F.struct(F.lit(batch_id).cast("bigint").alias("b"),
                                                 *[F.col(c) for c in order])).persist()
         if not puts.isEmpty():
-            apply_puts(table, puts, keys, values, batch_id, changes_root)
+            apply_puts(table, puts, values, batch_id, changes_root)
         puts.unpersist()
 
     writer = (stream.writeStream.foreachBatch(apply)
@@ -64,12 +64,13 @@ def upsert_stream(stream: DataFrame, table_root: str, keys: list[str], values: l
     if name:
         writer = writer.queryName(name)
     run_to_completion(writer.start())
+    table.compact_if_due()
     return table
 
 
-def read_table(spark: SparkSession, table_root: str, columns: list[str]) -> DataFrame | None:
-    """The latest committed snapshot of a stream-maintained table, or None."""
-    current = VersionedTable(spark, table_root).read()
+def read_table(spark: SparkSession, table_root: str, keys: list[str], columns: list[str]) -> DataFrame | None:
+    """The present items of a stream-maintained table, or None."""
+    current = PutTable(spark, table_root, keys, "_seq").read()
     return None if current is None else current.select(*columns)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.keyed import add_counts, change_feed
 from kestrel.operators.ratings import genre_rows
-from kestrel.sinks.versioned import VersionedTable
+from kestrel.sinks.versioned import VersionedTable, claim
 from kestrel.sources.delimited import RATINGS_SCHEMA
 from kestrel.streaming.files import run_to_completion
 from kestrel.streaming.keyed import write_changes_once
@@ -46,6 +46,7 @@ def stream_occupation_report(ratings: DataFrame, movies: DataFrame, viewers: Dat
     """Keep the occupation-by-genre report current; every changed item gives an
     INSERT or MODIFY change row. Returns the table after the available ratings."""
     spark = ratings.sparkSession
+    claim(spark, table_root, checkpoint)
     table = VersionedTable(spark, table_root)
     keys = ["occupation", "genre"]
 
@@ -79,6 +80,7 @@ def stream_genre_report(ratings: DataFrame, movies: DataFrame, movie_counts_root
     threshold, so the final table equals the batch report over all ratings.
     """
     spark = ratings.sparkSession
+    claim(spark, movie_counts_root, checkpoint)
     counts = VersionedTable(spark, movie_counts_root)
     genres_table = VersionedTable(spark, table_root)
     genres = genre_rows(movies)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from helpers import assert_same
 from kestrel.operators.keyed import apply_changes, change_feed, latest_puts, upsert_by_key
 from kestrel.plans import keyed_tables as kt
-from kestrel.sinks.versioned import VersionedTable
 from kestrel.sources.json_items import read_json_array, read_typed_items
 
 MOVIE_RECORD = ("year bigint, title string, info struct<directors:array<string>,release_date:string,"
@@ -142,7 +141,7 @@ def test_reply_batch_is_idempotent_and_equals_one_load(spark, tmp_dir):
             ("F#U", "2022/01/02", "m3", None, 2), (None, "2022/01/02", "x", "y", 4),
             ("F#T", "2022/01/01", "old", "p0", 0)]
     first, batch = spark.createDataFrame(puts[:3], REPLY), spark.createDataFrame(puts[3:], REPLY)
-    table = VersionedTable(spark, os.path.join(tmp_dir, "replies"))
+    table = kt.stored_replies(spark, os.path.join(tmp_dir, "replies"))
     kt.apply_reply_batch(table, first, 0)
     once = sorted(tuple(r) for r in kt.apply_reply_batch(table, batch, 1).collect())
     again = sorted(tuple(r) for r in kt.apply_reply_batch(table, batch, 1).collect())

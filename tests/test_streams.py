@@ -185,16 +185,16 @@ def test_line_numbers_survive_split_files(spark, tmp_dir):
 
 
 def test_replayed_upsert_batch_changes_nothing(spark, tmp_dir):
-    from kestrel.sinks.versioned import VersionedTable
+    from kestrel.sinks.versioned import PutTable
     from kestrel.streaming.keyed import apply_puts, read_changes
-    table = VersionedTable(spark, f"{tmp_dir}/t")
+    table = PutTable(spark, f"{tmp_dir}/t", ["k"], "_seq")
     schema = "k string, v bigint, _seq struct<b:bigint,line:int>"
     first = spark.createDataFrame([("a", 1, (0, 1)), ("b", 2, (0, 2))], schema)
     second = spark.createDataFrame([("a", 5, (1, 1)), ("c", 7, (1, 2))], schema)
-    apply_puts(table, first, ["k"], ["v"], 0, f"{tmp_dir}/changes")
-    apply_puts(table, second, ["k"], ["v"], 1, f"{tmp_dir}/changes")
+    apply_puts(table, first, ["v"], 0, f"{tmp_dir}/changes")
+    apply_puts(table, second, ["v"], 1, f"{tmp_dir}/changes")
     once = sorted((r.k, r.v) for r in table.read().collect())
-    apply_puts(table, second, ["k"], ["v"], 1, f"{tmp_dir}/changes")
+    apply_puts(table, second, ["v"], 1, f"{tmp_dir}/changes")
     assert sorted((r.k, r.v) for r in table.read().collect()) == once == [("a", 5), ("b", 2), ("c", 7)]
     changes = read_changes(spark, f"{tmp_dir}/changes", "event_name string, k string, old_v bigint, new_v bigint")
     assert sorted(tuple(r) for r in changes.collect()) == [
@@ -292,21 +292,50 @@ def test_price_ids_fill_a_bigint(spark):
 
 
 def test_new_stream_on_an_old_table_loses_nothing(spark, tmp_dir):
-    from kestrel.sinks.versioned import VersionedTable
-    from kestrel.streaming.keyed import upsert_stream
+    from kestrel.streaming.keyed import read_table, upsert_stream
     schema = "id long, v string"
 
     def feed(folder, rows):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").json(os.path.join(tmp_dir, folder))
         upsert_stream(spark.readStream.schema(schema).json(os.path.join(tmp_dir, folder)), os.path.join(tmp_dir, "table"),
                       ["id"], ["v"], ["v"], os.path.join(tmp_dir, f"ckpt-{folder}"))
-        return {r.id: r.v for r in VersionedTable(spark, os.path.join(tmp_dir, "table")).read().collect()}
+        return {r.id: r.v for r in read_table(spark, os.path.join(tmp_dir, "table"), ["id"], ["id", "v"]).collect()}
 
     assert feed("one", [(1, "a")]) == {1: "a"}
     assert feed("two", [(2, "b"), (1, "c")]) == {1: "c", 2: "b"}
     assert feed("two", [(3, "d")]) == {1: "c", 2: "b", 3: "d"}
 
 
+def test_small_batches_write_only_their_puts(spark, tmp_dir):
+    from kestrel.sinks.versioned import PutTable
+    from kestrel.streaming.keyed import apply_puts
+    table = PutTable(spark, os.path.join(tmp_dir, "t"), ["k"], "_seq")
+    apply_puts(table, spark.range(1000).selectExpr("id AS k", "'old' AS v", "0L AS _seq"), ["v"], 0)
+    apply_puts(table, spark.createDataFrame([(1, "new", 1), (1, "newer", 2), (2, "late", -1)], "k long, v string, _seq long"), ["v"], 1)
+    assert spark.read.parquet(table.path(1)).count() == 2
+
+    def items():
+        return {r.k: r.v for r in table.read().collect()}
+
+    expected = {k: "newer" if k == 1 else "old" for k in range(1000)}
+    assert items() == expected
+    table.compact()
+    apply_puts(table, spark.createDataFrame([(2, "last", 3)], "k long, v string, _seq long"), ["v"], 2)
+    assert items() == expected | {2: "last"} and len(table._folders(None)) == 2
+    assert {r.k: r.v for r in table.read(below=1).collect()}[1] == "old"
+
+
+def test_logs_refuse_a_stream_with_another_checkpoint(spark, tmp_dir):
+    """Batch numbers of a new checkpoint begin at 0 again, where the log has rows already."""
+    land(tmp_dir, "drop/landing/prices/a.csv", TICKS)
+    drop, log = os.path.join(tmp_dir, "drop"), os.path.join(tmp_dir, "log")
+    ticks.publish_envelopes(spark, drop, log, os.path.join(tmp_dir, "one"))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        ticks.publish_envelopes(spark, drop, log, os.path.join(tmp_dir, "two"))
+    ticks.publish_envelopes(spark, drop, log, os.path.join(tmp_dir, "one"))
+    assert ticks.read_messages(spark, log).count() == 3
+
+
 def test_search_index_resumes_after_a_stop_in_each_report(spark, tmp_dir):
     """Made-up ratings; an unfinished report is a folder without its success mark."""
     from kestrel.plans.search_feed import ratings_to_search_index
