@@ -18,19 +18,29 @@ from kestrel.llm.decontamination import find_benchmark_items
 from kestrel.llm.language_id import fit_language_model, with_language
 from kestrel.llm.repeated_text import without_repeats
 from kestrel.llm.shingle_join import shingle_components
-from kestrel.llm.storage import shared_folder
+from kestrel.llm.storage import shared_folder, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text and those in none of the corpus's languages."""
-    found = with_language(docs, fit_language_model(docs), out="_language")
-    return found.where("_language.known").select(*docs.columns)
+    out = "_" * (1 + max(map(len, docs.columns)))  # longer than any name in use
+    found = with_language(docs, fit_language_model(docs), out=out)
+    return found.where(F.col(out)["known"]).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group linked by shared word shingles."""
-    copies = shingle_components(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group linked by shared word shingles.
+
+    Of rows that repeat an id with the same text, or a text without an id, one stays; otherwise the strings
+    they share would be cut from all of them later on."""
+    found = stored(shingle_components(docs).select("doc_id", "component_id"))
+    kept = docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    again = found.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id")
+    if again.isEmpty():
+        return kept
+    same = kept["doc_id"].eqNullSafe(again["_id"])
+    return kept.join(again, same, "left_anti").unionByName(
+        kept.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -87,9 +87,9 @@ def hilbert_shards(docs: DataFrame, shards: int = 24, columns: tuple[str, ...] =
                        F.xxhash64(text).alias("_text"))
     shared_folder(docs.sparkSession)  # the sorted rows are kept there
     placed = numbered(rows, ["_curve", "_text", "id"])
-    total = placed.groupBy().agg(F.count("*").alias("_total"))
-    placed = placed.join(F.broadcast(total)).withColumn("_shard", F.expr(f"(place * {shards}) div _total"))
-    first = F.expr(f"(_shard * _total + {shards - 1}) div {shards}")
+    total = max(1, placed.count())
+    placed = placed.withColumn("_shard", F.expr(f"(place * {shards}) div {total}"))
+    first = F.expr(f"(_shard * {total} + {shards - 1}) div {shards}")
     return placed.select(F.col("id").alias(id_col), "size", "text_crc32", F.col("_shard").cast("int").alias("shard"),
                          (F.col("place") - first).alias("slot"))
 
