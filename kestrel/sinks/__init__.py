@@ -1 +1 @@
-"""Writers: JSON lines, Parquet and JSON from one computation, versioned keyed-table snapshots."""
+"""Writers: JSON lines, Parquet and JSON from one computation, keyed tables kept as versions."""
