@@ -26,8 +26,12 @@ UNKNOWN = "und"
 TEXT_WEIGHT = 0.2
 #: Pseudo-documents by which each level of an address leans on the level above.
 SMOOTHING = 5.0
-#: Pairs of declared language and host whose evidence is sent to every executor, at about 100 bytes a pair.
-BROADCAST_PAIRS = 100_000
+#: Labels on fewer rows are taken for slips, not for languages.
+LEAST_ROWS = 3
+#: Stored trigrams that are looked up at once; bounds the temporary arrays.
+STEP_ENTRIES = 1 << 20
+#: Values of evidence, one for each language and pair of declared language and host, that are sent to every executor.
+BROADCAST_VALUES = 500_000
 
 
 def _byte_classes() -> np.ndarray:
@@ -58,78 +62,89 @@ def _trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights[bucket, language]``: log-probability of a trigram; the last column is the unknown class."""
+    """Log-probability of each trigram under each language; the last language is the unknown class.
+
+    Only trigrams that a language's sample holds are stored, sorted by bucket: those of bucket ``b`` are
+    ``places[starts[b]:starts[b + 1]]`` (of the language) and ``gains`` (over ``absent``, which holds for all other
+    trigrams). The size thus grows with what was learned, not with buckets times languages.
+    """
 
     languages: tuple[str, ...]
-    weights: np.ndarray
+    absent: np.ndarray
+    starts: np.ndarray
+    places: np.ndarray
+    gains: np.ndarray
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Log-likelihood of each text under each language."""
-        out = np.zeros((len(offsets) - 1, len(self.languages)), np.float32)
-        full = np.flatnonzero(np.diff(offsets))
-        if len(full):
-            out[full] = np.add.reduceat(self.weights[_trigrams(data, offsets)], offsets[full], axis=0)
+        width, grams = len(self.languages), _trigrams(data, offsets)
+        texts = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[grams < BUCKETS]
+        grams = grams[grams < BUCKETS]
+        out = np.bincount(texts, minlength=len(offsets) - 1)[:, None] * self.absent
+        sizes = self.starts[grams + 1] - self.starts[grams]
+        ends = np.cumsum(sizes)
+        first = 0
+        while first < len(grams):
+            done = ends[first] - sizes[first]
+            last = max(first + 1, int(np.searchsorted(ends, done + STEP_ENTRIES, "right")))
+            own = sizes[first:last]
+            at = np.arange(ends[last - 1] - done) + np.repeat(self.starts[grams[first:last]] - (ends[first:last] - own - done), own)
+            low, high = texts[first], texts[last - 1] + 1
+            cells = np.repeat((texts[first:last] - low) * width, own) + self.places[at]
+            out[low:high] += np.bincount(cells, self.gains[at], (high - low) * width).reshape(-1, width)
+            first = last
         return out
 
 
 def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
-                       rows_per_language: int = 2000, least_share: float = 0.001) -> LanguageModel:
+                       rows_per_language: int = 2000, least_rows: int = LEAST_ROWS) -> LanguageModel:
     """Trigram model from about ``rows_per_language`` labelled rows of each language.
 
-    Rows are taken by a hash of their id. Labels on less than ``least_share`` of the labelled rows
-    are not learned, which also bounds the number of languages. Without any labelled row only
-    the unknown class remains.
+    Rows are taken by a hash of their id. Every label on ``least_rows`` rows or more is learned, however
+    small its share of the corpus. Without any such label only the unknown class remains.
     """
     labelled = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.lower(F.trim(label_col)).alias("label"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("h"))
-    every = F.lit(least_share) * F.sum("n").over(_whole())
     counts = {r["label"]: r["n"] for r in
-              labelled.groupBy("label").agg(F.count("*").alias("n")).withColumn("least", every).where("n >= least").collect()}
+              labelled.groupBy("label").agg(F.count("*").alias("n")).where(F.col("n") >= least_rows).collect()}
     languages = sorted(counts)
-    tally = np.zeros((BUCKETS + 1, len(languages)), np.float64)
+    place, bucket, tally = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     if languages:
-        share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, rows_per_language / counts[k]))])
-        place = {k: i for i, k in enumerate(languages)}
-        sample = labelled.where(F.pmod("h", F.lit(1_000_000)) < share[F.col("label")] * 1_000_000).select("label", "text")
+        shares = docs.sparkSession.createDataFrame(
+            [(k, i, min(1.0, rows_per_language / counts[k])) for i, k in enumerate(languages)], "label string, l long, share double")
+        sample = labelled.join(F.broadcast(shares), "label").where(
+            F.pmod("h", F.lit(1_000_000)) < F.col("share") * 1_000_000).select("l", "text")
 
         def count(batches):
-            own = np.zeros((len(languages), BUCKETS + 1), np.int64)
             for rows, data, offsets in text_blocks(batches):
-                labels = np.array([place[x] for x in rows.column(0).to_pylist()])
-                grams = _trigrams(data, offsets) + np.repeat(labels, np.diff(offsets)) * (BUCKETS + 1)
-                own += np.bincount(grams, minlength=own.size).reshape(own.shape)
-            at, bucket = np.nonzero(own)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(bucket), pa.array(own[at, bucket])], ["l", "b", "n"])
-
-        grams = sample.repartition(8).mapInArrow(count, "l long, b long, n long").groupBy("l", "b").agg(F.sum("n").alias("n"))
-        found = grams.toArrow()
-        tally[found["b"].to_numpy(), found["l"].to_numpy()] = found["n"].to_numpy()
-    tally[BUCKETS] = 0
-    known = np.log((tally + 0.01) / (tally + 0.01).sum(0))
-    weights = np.column_stack([known, np.full(BUCKETS + 1, -np.log(BUCKETS))])
-    weights[BUCKETS] = 0
-    return LanguageModel((*languages, UNKNOWN), weights.astype(np.float32))
-
+                grams = _trigrams(data, offsets)
+                cells = np.repeat(rows.column(0).to_numpy(), np.diff(offsets)) * BUCKETS + grams
+                cells, n = np.unique(cells[grams < BUCKETS], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
 
-def _whole():
-    from pyspark.sql import Window
+        found = sample.repartition(max(8, len(languages))).mapInArrow(count, "cell long, n long").groupBy("cell").agg(
+            F.sum("n").alias("n")).toArrow()
+        place, bucket = np.divmod(found["cell"].to_numpy(), BUCKETS)
+        tally = found["n"].to_numpy().astype(np.float64)
+    order = np.argsort(bucket, kind="stable")
+    place, bucket, tally = place[order], bucket[order], tally[order]
+    every = np.bincount(place, tally, len(languages)) + 0.01 * BUCKETS
+    return LanguageModel((*languages, UNKNOWN), np.append(np.log(0.01 / every), -np.log(BUCKETS)),
+                         np.searchsorted(bucket, np.arange(BUCKETS + 1)), place.astype(np.int32),
+                         np.log((tally + 0.01) / 0.01).astype(np.float32))
 
-    return Window.partitionBy(F.lit(1))
 
+def _text_scores(model: LanguageModel, texts: pa.Array) -> np.ndarray:
+    """Weighted log-likelihood of each text under each language of the model; a null text counts as empty."""
+    rows = pa.RecordBatch.from_arrays([texts.fill_null("")], ["text"])
+    found = [model.scores(data, offsets) for _, data, offsets in text_blocks([rows])]
+    return np.concatenate(found) * TEXT_WEIGHT if found else np.zeros((0, len(model.languages)))
 
-def text_scores(model: LanguageModel, text_col: str) -> Column:
-    """Array column: a text's weighted log-likelihood under each language of the model."""
-    shared = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.arrow_udf("array<double>")
-    def score(texts: pa.Array) -> pa.Array:
-        model = shared.value
-        rows = pa.RecordBatch.from_arrays([texts], ["text"])
-        found = [model.scores(data, offsets) for _, data, offsets in text_blocks([rows])]
-        flat = np.concatenate(found).astype(np.float64) * TEXT_WEIGHT if found else np.zeros((0, 1))
-        return pa.ListArray.from_arrays(np.arange(len(flat) + 1) * flat.shape[1], flat.ravel())
-
-    return score(F.coalesce(F.col(text_col), F.lit("")))
+def _shares(logs: np.ndarray) -> np.ndarray:
+    """Probabilities from rows of log-probabilities."""
+    raised = np.exp(logs - logs.max(1, keepdims=True))
+    return raised / raised.sum(1, keepdims=True)
 
 
 def declared_language(markup: Column) -> Column:
@@ -143,12 +158,6 @@ def host_of(address: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(address, r"^(?:[A-Za-z][\w+.-]*://)?([^/:?#]*)", 1), F.lit("")))
 
 
-def _shares(logs: Column) -> Column:
-    """Probabilities from an array of log-probabilities."""
-    raised = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
-    return F.transform(raised, lambda x: x / F.aggregate(raised, F.lit(0.0), lambda a, b: a + b))
-
-
 def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", declared_col: str | None = "lang",
                   address_col: str | None = "source", out: str = "language") -> DataFrame:
     """``docs`` with a struct column ``out``: (code, confidence, known).
@@ -158,50 +167,54 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
     ``known``. A missing declared language or address is no evidence. Rows, repeated ones too,
     and columns stay as they are, but for a column named ``out``, which is replaced.
     """
-    width = range(len(model.languages))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    width = len(model.languages)
+
+    @F.arrow_udf("array<double>")
+    def vote(texts: pa.Array) -> pa.Array:
+        shares = _shares(_text_scores(shared.value, texts))
+        return pa.ListArray.from_arrays(np.arange(len(shares) + 1, dtype=np.int32) * width, shares.ravel())
+
+    @F.arrow_udf("struct<code:string,confidence:double,known:boolean>")
+    def judge(texts: pa.Array, evidence: pa.Array) -> pa.Array:
+        scores = _text_scores(shared.value, texts)
+        shares = _shares(scores + evidence.flatten().to_numpy().reshape(-1, width))
+        best = shares.argmax(1)
+        known = (scores != 0).any(1) & (best < width - 1)
+        codes = pa.array(shared.value.languages, pa.string()).take(pa.array(best))
+        return pa.StructArray.from_arrays([codes, pa.array(shares.max(1)), pa.array(known)], ["code", "confidence", "known"])
+
+    def summed(column: str) -> Column:
+        return F.array(*[F.sum(F.col(column)[i]) for i in range(width)]).alias("v")
+
     declared = declared_language(F.col(declared_col)) if declared_col else F.lit("")
     host = host_of(F.col(address_col)) if address_col else F.lit("")
-    scored = docs.withColumns({"__scores": text_scores(model, text_col), "__declared": declared, "__host": host})
-    votes = scored.select("__declared", "__host", _shares(F.col("__scores")).alias("p"))
-    sums = [F.sum(F.col("p")[i]).alias(f"v{i}") for i in width]
-    counted = stored(votes.groupBy("__declared", "__host").agg(*sums))  # one row for each pair that occurs
-
-    resum = [F.sum(f"v{i}").alias(f"v{i}") for i in width]
-    total = counted.agg(*resum).first()
-    every = sum(x or 0 for x in total) + len(width)
-    base = [((x or 0) + 1) / every for x in total]
-
-    said = counted.groupBy("__declared").agg(*resum).select("__declared", F.array(*[
-        F.when(F.col("__declared") == "", 0.0).otherwise(F.log((F.col(f"v{i}") + 0.5) / ((total[i] or 0) + 1.0))) for i in width
-    ]).alias("__said"))
-
-    prior = counted.groupBy("__host").agg(*resum)
-    above = {f"p{i}": F.lit(base[i]) for i in width}
+    keyed = docs.withColumns({"__declared": declared, "__host": host})
+    votes = keyed.select("__declared", "__host", vote(F.col(text_col)).alias("p"))
+    counted = stored(votes.groupBy("__declared", "__host").agg(summed("p"), F.count("*").alias("n")))  # one row for each pair that occurs
+
+    total = [x or 0.0 for x in counted.agg(summed("v")).first()[0]]
+    base = [(x + 1) / (sum(total) + width) for x in total]
+
+    said = counted.groupBy("__declared").agg(summed("v")).select("__declared", F.when(
+        F.col("__declared") == "", F.lit([0.0] * width)).otherwise(
+        F.zip_with("v", F.lit(total), lambda x, every: F.log((x + 0.5) / (every + 1.0)))).alias("__said"))
+
+    prior = counted.groupBy("__host").agg(summed("v"), F.sum("n").alias("n"))
     prior = prior.withColumns({"__suffix": F.when(F.instr("__host", ".") > 0, F.substring_index("__host", ".", -1)).otherwise(""),
-                               "__domain": F.substring_index("__host", ".", -2), **above})
+                               "__domain": F.substring_index("__host", ".", -2), "p": F.lit(base)})
     for level in ("__suffix", "__domain", "__host"):
-        if level != "__host":
-            own = prior.groupBy(level).agg(*[F.sum(f"v{i}").alias(f"s{i}") for i in width])
-            prior = prior.join(own, level)
-        else:
-            prior = prior.withColumns({f"s{i}": F.col(f"v{i}") for i in width})
-        size = sum((F.col(f"s{i}") for i in width), F.lit(SMOOTHING))
-        prior = prior.withColumns({f"p{i}": (F.col(f"s{i}") + SMOOTHING * F.col(f"p{i}")) / size for i in width})
-        prior = prior.drop(*[f"s{i}" for i in width])
-    prior = prior.select("__host", F.array(*[F.log(f"p{i}") for i in width]).alias("__prior"))
-
-    add = lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
+        own = prior.groupBy(level).agg(summed("v").alias("s"), F.sum("n").alias("size"))  # a row's votes add up to 1
+        prior = prior.join(own, level).withColumn("p", F.zip_with(
+            "s", "p", lambda x, above: (x + SMOOTHING * above) / (F.col("size") + SMOOTHING))).drop("s", "size")
+    prior = prior.select("__host", F.transform("p", lambda x: F.log(x)).alias("__prior"))
+
     evidence = counted.select("__declared", "__host").join(said, "__declared").join(prior, "__host").select(
-        "__declared", "__host", add("__said", "__prior").alias("__evidence"))
-    if counted.count() <= BROADCAST_PAIRS:  # otherwise a shuffle join, whose large keys Spark can split
+        "__declared", "__host", F.zip_with("__said", "__prior", lambda x, y: x + y).alias("__evidence"))
+    if counted.count() * width <= BROADCAST_VALUES:  # otherwise a shuffle join, whose large keys Spark can split
         evidence = F.broadcast(evidence)
-    fused = scored.join(evidence, ["__declared", "__host"]).withColumn("__fused", add("__scores", "__evidence"))
-    best = F.array_max("__fused")
-    code = F.element_at(F.array(*map(F.lit, model.languages)), F.array_position("__fused", best).cast("int"))
-    confidence = 1 / F.aggregate("__fused", F.lit(0.0), lambda total, x: total + F.exp(x - best))
-    known = F.exists("__scores", lambda x: x != 0) & (F.array_position("__fused", best) < len(width))
-    return fused.withColumn(out, F.struct(code.alias("code"), confidence.alias("confidence"), known.alias("known"))).select(
-        *[c for c in docs.columns if c != out], out)
+    judged = keyed.join(evidence, ["__declared", "__host"]).withColumn(out, judge(F.col(text_col), F.col("__evidence")))
+    return judged.select(*[c for c in docs.columns if c != out], out)
 
 
 def identify_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -157,6 +157,24 @@ def test_language_of_held_out_and_doubtful_documents(spark):
     assert not any(judged[i].known for i in (9000, 9001, 9002))
 
 
+def test_rare_languages_are_learned(spark):
+    """Made-up languages: one on nearly all rows, a hundred on five rows each, every one with letters of its own."""
+    def text(language, seed):
+        rng = random.Random(f"{language} {seed}")
+        letters = random.Random(language).sample([chr(c) for c in range(0x10A0, 0x1200)], 12)
+        return " ".join("".join(rng.choices(letters, k=4)) for _ in range(60))
+
+    rare = [f"q{i:02d}" for i in range(100)]
+    rows = [(i, prose(i % 50, 10), "en", "a.example") for i in range(6000)]
+    rows += [(10_000 + 10 * n + i, text(k, i), k, "a.example") for n, k in enumerate(rare) for i in range(5)]
+    model = language_id.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert model.languages == ("en", *rare, language_id.UNKNOWN)
+    held = spark.createDataFrame([(k, text(k, "new"), "a.example") for k in rare] + [("en", prose(99, 10), "a.example")],
+                                 "truth string, text string, source string")
+    found = language_id.with_language(held, model, declared_col=None).collect()
+    assert [r.truth for r in found if r.language.code != r.truth or not r.language.known] == []
+
+
 def test_shards_are_even_gapless_and_prune(spark, docs):
     found = hilbert_shards.hilbert_shards(docs, shards=4).collect()
     size = Counter(r.shard for r in found)
