@@ -37,37 +37,47 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
             "option": {"option"}}
 #: Elements that never hold an article's text.
 ASIDE = set("head title nav footer aside form button select textarea dialog menu iframe object".split())
-#: Words in an element's class, id or role that mark the same.
-ASIDE_WORDS = set("""
+#: Names in an element's class, id or role that mark the same; only whole names count.
+ASIDE_NAMES = set("""
 ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie
 cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices pagination popup
 promo promoted promotion recommended related replies reply respond search share sharing sidebar signup social
 sponsor sponsored subscribe toolbar widget
+ad-banner ad-container ad-slot ad-unit ad-wrapper comment-form comment-list comment-respond comments-area comments-section
+cookie-banner cookie-bar cookie-consent cookie-notice cookie-popup footer-menu footer-widgets login-form main-menu main-nav
+main-navigation nav-bar nav-links nav-menu newsletter-form newsletter-signup page-footer post-navigation related-articles
+related-links related-posts search-form share-bar share-buttons share-links sidebar-widget site-footer site-nav site-navigation
+social-icons social-links social-media social-share top-menu top-nav widget-area
 """.split())
 #: The same, unless they stand within the article, where they hold its title.
-HEADS = {"header", "masthead"}
+HEADS = {"header", "masthead", "page-header", "site-header"}
 MAIN = {"article", "main"}
+#: Elements that no name marks.
+WHOLE = {"html", "body", *MAIN}
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|math)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
 |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>"']++|"[^"]*"|'[^']*')*+)>|</?[a-z!?][^>]*(?:>|\Z)|(?P<text>[^<]+|<)""", re.S | re.I | re.X)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 class Node:
-    """An element, or a run of alike neighbours; ``aside``: it holds no content, ``main``: it is within the article."""
+    """An element, or a run of alike neighbours; ``aside``: it holds no content, ``main``: it is within the article.
 
-    __slots__ = ("path", "label", "children", "blocks", "aside", "main")
+    ``named``: its names say that it holds no content, which does not count if an article is in it.
+    """
+
+    __slots__ = ("parent", "path", "label", "children", "blocks", "aside", "named", "main")
 
-    def __init__(self, label: str, parent: Node | None, aside: bool = False, main: bool = False):
-        self.label, self.children, self.blocks = label, [], []
+    def __init__(self, label: str, parent: Node | None, aside: bool = False, named: bool = False, main: bool = False):
+        self.parent, self.label, self.children, self.blocks = parent, label, [], []
         self.path = f"{parent.path}/{label}" if parent else label
-        self.aside, self.main = aside, main
+        self.aside, self.named, self.main = aside, named, main
 
 
 def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
     """The tree of a page, and its blocks of text in page order with the node that each belongs to."""
     root = Node("", None)
-    stack, blocks, held = [("", root)], [], []
+    stack, blocks, held, nodes, code = [("", root)], [], [], [], False
 
     def close() -> None:
         text = " ".join(html.unescape("".join(held)).split())
@@ -83,10 +93,17 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
         if not token["tag"]:
             continue
         tag, attributes = token["tag"].lower(), token["more"]
-        words = set()
+        names = set()
         if attributes and not token["end"]:
-            words = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w}
-        if tag in INLINE and not words & ASIDE_WORDS:
+            names = {n for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().replace("_", "-").split()}
+        named = tag not in WHOLE and bool(names & ASIDE_NAMES)
+        if tag in INLINE:
+            if tag == "code":
+                code = not token["end"]
+            named = named and not code and all(name != "pre" for name, _ in stack)  # names in listings tell kinds of code
+        else:
+            code = False
+        if tag in INLINE and not named:
             if tag == "br":
                 held.append(" ")
             if not (token["end"] and any(name == tag for name, _ in stack)):
@@ -104,13 +121,19 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
         elif stack[-1][0] in ENDED_BY.get(tag, ()):
             stack.pop()
         parent = stack[-1][1]
-        label = ".".join([tag, *sorted(words)])
-        if not parent.children or parent.children[-1].label != label:
+        label = ".".join([tag, *sorted({w for n in names for w in re.split(r"[^a-z]+", n) if w})])
+        named = named or (tag not in WHOLE and not parent.main and bool(names & HEADS))
+        if tag in MAIN:
+            for _, above in stack:
+                above.named = False
+        if not parent.children or (parent.children[-1].label, parent.children[-1].named) != (label, named):
             main = parent.main or tag in MAIN
-            aside = parent.aside or tag in ASIDE or bool(words & ASIDE_WORDS) or (not main and bool({tag, *words} & HEADS))
-            parent.children.append(Node(label, parent, aside, main))
+            nodes.append(Node(label, parent, tag in ASIDE or (not main and tag in HEADS), named, main))
+            parent.children.append(nodes[-1])
         stack.append((tag, parent.children[-1]))
     close()
+    for node in nodes:  # parents come first
+        node.aside = node.aside or node.named or node.parent.aside
     return root, blocks
 
 

@@ -43,6 +43,17 @@ def test_main_text_without_template(spark):
     assert page_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_names_do_not_hide_articles():
+    text = lambda body: page_text.main_text(f"<html>{body}</html>", set())
+    article = "<article class='post comments-open'><h1>Title</h1><p>Words</p></article>"
+    for body in (f"<body class='has-sidebar'>{article}", f"<body class='sidebar'>{article}", f"<div class='content-sidebar-wrap'>{article}</div>",
+                 f"<div class=widget>Tip</div><div class=widget><div id=share>{article}</div></div>", "<main class=comments><h1>Title</h1><p>Words</main>",
+                 "<div class='no-widget'><h1>Title</h1><p>Words</p></div><div class=widget>Tip</div><div class='widget-2'></div>"):
+        assert text(body) == "Title\nWords"
+    assert text("<pre>a <span class='hljs-comment'># b</span> <span class='token comment'># c</span></pre>") == "a # b # c"
+    assert text("<p>Use <code><i class=comment>x</i></code> now</p><div class='comment'>Hi</div><div class='comments-2'>there</div>") == "Use x now\nthere"
+
+
 def test_tree_matching_aligns_most_nodes():
     tree = lambda label, *children: [label, 1, [], False, list(children)]
     left = [tree("a"), tree("b", tree("x"), tree("y")), tree("c")]
