@@ -1,8 +1,9 @@
 """Main text of web pages, with wrappers induced from pages of the same host.
 
 A page is parsed into a small tree of its blocks; neighbours of the same kind are one repeated node. The trees
-of a host are aligned one after another by simple tree matching, which gives the host's template. Blocks that
-are the same on all pages belong to the template; places where pages differ are slots. Slots that hold menus,
+of some different pages of a host, near copies counted once, are aligned one after another by simple tree matching,
+which gives the host's template. Blocks that are the same on them belong to the template, within an article only where
+it begins or ends; places where pages differ are slots. Slots that hold menus,
 adverts and the like are told by their elements' names; the other slots are the content.
 """
 
@@ -13,6 +14,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +22,12 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.language_id import host_of
 
-#: Fewer pages say too little about what is constant on a host.
+#: Fewer different pages say too little about what is constant on a host.
 LEAST_PAGES = 8
-#: Hosts whose templates a task holds before it passes them on.
-HELD_HOSTS = 10_000
+#: Different pages of a host that its template is learned from.
+HOST_PAGES = 32
+#: Pages, of all hosts, whose trees a task holds before it passes them on.
+HELD_PAGES = 5_000
 #: Tasks over which the pages of one host are spread when they meet its constants.
 SPREAD = 64
 
@@ -191,67 +195,102 @@ def merge(template: list, other: list) -> list:
     return template
 
 
-def constants(template: list, above: str | None = None) -> list[str]:
-    """Path and mark of each block that all pages share at a place where they otherwise differ."""
+def constants(template: list, above: str | None = None, least: int = 0) -> list[str]:
+    """Path and mark of each block that most pages share at a place where they otherwise differ."""
     label, pages, shared, differ, children = template
     path = label if above is None else f"{above}/{label}"
-    own = [f"{path} {m}" for m in shared] if differ and pages >= LEAST_PAGES else []
-    return own + [x for c in children for x in constants(c, path)]
+    least = least or max(LEAST_PAGES, pages // 2 + 1)  # the root is on all pages
+    own = [f"{path} {m}" for m in shared] if differ and pages >= least else []
+    return own + [x for c in children for x in constants(c, path, least)]
 
 
-def main_text(page: str, fixed: set[str]) -> str:
-    """The content blocks of a page, one a line; ``fixed`` are the ``constants`` of its host."""
-    _, blocks = parse(page)
+def content_of(blocks: list[tuple[Node, str]]) -> list[tuple[Node, str]]:
+    """The blocks of the article, or without one all that are not aside."""
     blocks = [(node, text) for node, text in blocks if not node.aside]
-    within = [x for x in blocks if x[0].main]
-    return "\n".join(text for node, text in within or blocks if not fixed or f"{node.path} {mark(text)}" not in fixed)
+    return [x for x in blocks if x[0].main] or blocks
+
+
+def main_text(page: str, fixed: set[str]) -> str:
+    """The content blocks of a page, one a line; ``fixed`` are the ``constants`` of its host.
+
+    An article loses them only before its first and after its last own block, as its paragraphs may well recur.
+    """
+    blocks = content_of(parse(page)[1])
+    own = [i for i, (node, text) in enumerate(blocks) if not fixed or f"{node.path} {mark(text)}" not in fixed]
+    if blocks and blocks[0][0].main:
+        own = range(own[0], own[-1] + 1) if own else range(len(blocks))
+    return "\n".join(blocks[i][1] for i in own)
 
 
-def _pages_to_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def near_copies(left: dict[str, int], right: dict[str, int]) -> bool:
+    """Whether two pages, as the lengths of their content blocks by mark, share half of the longer one's text."""
+    return 2 * sum(n for m, n in left.items() if m in right) >= max(sum(left.values()), sum(right.values()))
+
+
+def take_up(pages: list[list], page: list) -> None:
+    """Add a page [rank, lengths of blocks, template] to the ``HOST_PAGES`` different ones of the lowest ranks."""
+    same = [p for p in pages if near_copies(p[1], page[1])]
+    if any(p[0] <= page[0] for p in same):
+        return
+    pages[:] = sorted([*(p for p in pages if p not in same), page], key=lambda p: p[0])[:HOST_PAGES]
+
+
+def _pages_to_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: dict[str, list] = {}
+    count = 0
     for batch in batches:
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            own = template_of(parse(page)[0])
-            held[host] = merge(held[host], own) if host in held else own
-            if len(held) > HELD_HOSTS:
+            own, rank = held.setdefault(host, []), mark(page)
+            if len(own) == HOST_PAGES and rank >= own[-1][0]:
+                continue
+            root, blocks = parse(page)
+            lengths = {str(mark(text)): len(text) for _, text in content_of(blocks)}
+            if not lengths:
+                continue
+            count -= len(own)
+            take_up(own, [rank, lengths, template_of(root)])
+            count += len(own)
+            if count >= HELD_PAGES:
                 yield _packed(held)
-                held = {}
+                held, count = {}, 0
     yield _packed(held)
 
 
 def _packed(held: dict[str, list]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(held, pa.string()), pa.array(map(json.dumps, held.values()), pa.string())], ["host", "template"])
+    held = {host: pages for host, pages in held.items() if pages}
+    return pa.RecordBatch.from_arrays([pa.array(held, pa.string()), pa.array(map(json.dumps, held.values()), pa.string())], ["host", "pages"])
 
 
-def _templates_to_constants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the templates of each host, which follow each other."""
-    def found(host, template):
+def _trees_to_constants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Align the different pages of each host, whose rows follow each other."""
+    def found(host, pages):
+        template = reduce(merge, [p[2] for p in pages])
         return pa.RecordBatch.from_arrays([pa.array([host]), pa.array([constants(template)], pa.list_(pa.string()))], ["host", "fixed"])
 
-    host, template = None, None
+    host, pages = None, []
     for batch in batches:
         for own, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             if own != host:
-                if template:
-                    yield found(host, template)
-                host, template = own, json.loads(part)
-            else:
-                template = merge(template, json.loads(part))
-    if template:
-        yield found(host, template)
+                if pages:
+                    yield found(host, pages)
+                host, pages = own, []
+            for page in json.loads(part):
+                take_up(pages, page)
+    if pages:
+        yield found(host, pages)
 
 
 def host_constants(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(host, fixed): what the pages of each host have in common, for hosts where anything is.
+    """(host, fixed): what the different pages of each host have in common, for hosts where anything is.
 
-    Tasks align the pages that they hold, host by host; only the resulting templates are shuffled. A host with
-    very many pages thus sends one small template per task.
+    Tasks choose different pages among those that they hold, host by host; only the trees of these are shuffled. A
+    host with very many pages thus sends a few small trees per task.
     """
     rows = pages.select(host_of(F.col(url_col)).alias("host"), F.coalesce(html_col, F.lit("")).alias("page"))
     parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    templates = rows.mapInArrow(_pages_to_templates, "host string, template string")
-    return templates.repartition(parts, "host").sortWithinPartitions("host").mapInArrow(
-        _templates_to_constants, "host string, fixed array<string>").where(F.size("fixed") > 0)
+    trees = rows.mapInArrow(_pages_to_trees, "host string, pages string")
+    return trees.repartition(parts, "host").sortWithinPartitions("host", "pages").mapInArrow(
+        _trees_to_constants, "host string, fixed array<string>").where(F.size("fixed") > 0)
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", out: str = "text") -> DataFrame:

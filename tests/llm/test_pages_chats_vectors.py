@@ -54,6 +54,20 @@ def test_names_do_not_hide_articles():
     assert text("<p>Use <code><i class=comment>x</i></code> now</p><div class='comment'>Hi</div><div class='comments-2'>there</div>") == "Use x now\nthere"
 
 
+def test_recurring_paragraphs_stay(spark):
+    """Made-up hosts: revisions of one article, the same beside other pages, and articles that share a paragraph."""
+    lines = [f"Paragraph {k} of a long article that was revised." for k in range(8)]
+    revised = lambda i: [f"New {i}" if k == i % 8 else line for k, line in enumerate(lines)]
+    other = lambda i: [f"Other story {i} tells something else.", f"It ends in place {i} after a while."]
+    texts = {f"https://a.example/{i}": revised(i) for i in range(20)}
+    texts |= {f"https://b.example/{i}": revised(i) if i < 10 else other(i) for i in range(40)}
+    texts |= {f"https://c.example/{i}": [other(i)[0], "A shared rule.", other(i)[1]] for i in range(20)}
+    tag = lambda lines: "li" if len(lines) == 8 else "p"  # only the revisions have a list
+    pages = spark.createDataFrame([(u, "<article>" + "".join(f"<{tag(x)}>{line}</{tag(x)}>" for line in x) + "</article>")
+                                   for u, x in texts.items()], "url string, html string")
+    assert {r.url: r.text for r in page_text.extract_text(pages).collect()} == {u: "\n".join(x) for u, x in texts.items()}
+
+
 def test_tree_matching_aligns_most_nodes():
     tree = lambda label, *children: [label, 1, [], False, list(children)]
     left = [tree("a"), tree("b", tree("x"), tree("y")), tree("c")]
