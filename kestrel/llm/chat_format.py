@@ -23,9 +23,9 @@ HEAD, HEAD_END, TAIL = "<turn ", ">\n", "\n</turn>\n"
 class Layout:
     """How one kind of record becomes turns.
 
-    Either ``items`` names an array of messages with the fields ``role`` and ``text``, or ``turns``
-    lists (role, columns): the filled columns, joined by a blank line, are the turn's text, and a
-    turn without any is left out. ``optional`` columns may be missing. ``roles`` renames roles.
+    ``turns`` lists (role, columns): the filled columns, joined by a blank line, are the turn's text, and a
+    turn without any is left out. ``items`` names an array of messages with the fields ``role`` and ``text``,
+    which follow these turns. ``optional`` columns may be missing. ``roles`` renames roles.
     """
 
     name: str
@@ -51,15 +51,16 @@ def fingerprint(paths: list[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
+SYSTEM = ("system", ("system",))
 LAYOUTS = (
-    Layout("messages", items="messages", role="role", text="content"),
-    Layout("turns", items="turns", role="role", text="text"),
-    Layout("exchanges", items="conversations", role="from", text="value",
+    Layout("messages", items="messages", role="role", text="content", turns=(SYSTEM,), optional=("system",)),
+    Layout("turns", items="turns", role="role", text="text", turns=(SYSTEM,), optional=("system",)),
+    Layout("exchanges", items="conversations", role="from", text="value", turns=(SYSTEM,), optional=("system",),
            roles={"human": "user", "gpt": "assistant", "bot": "assistant"}),
-    Layout("instruction", turns=(("system", ("system",)), ("user", ("instruction", "input")), ("assistant", ("output",))),
+    Layout("instruction", turns=(SYSTEM, ("user", ("instruction", "input")), ("assistant", ("output",))),
            optional=("system", "input")),
-    Layout("prompt_response", turns=(("user", ("prompt",)), ("assistant", ("response",)))),
-    Layout("prompt_completion", turns=(("user", ("prompt",)), ("assistant", ("completion",)))),
+    Layout("prompt_response", turns=(SYSTEM, ("user", ("prompt",)), ("assistant", ("response",))), optional=("system",)),
+    Layout("prompt_completion", turns=(SYSTEM, ("user", ("prompt",)), ("assistant", ("completion",))), optional=("system",)),
 )
 
 
@@ -106,15 +107,17 @@ def _turns(layout: Layout, there: set[str]) -> Column:
     def turn(role: Column, text: Column) -> Column:
         return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
-    if layout.items:
-        return F.transform(layout.items, lambda x: turn(named(x[layout.role]), x[layout.text]))
     turns = []
     for role, columns in layout.turns:
         own = [F.col(f"`{c}`") for c in columns if c in there]
         if own:
             text = F.concat_ws("\n\n", *own)
             turns.append(F.when(F.coalesce(*own).isNotNull(), turn(F.lit(role), text)))
-    return F.filter(F.array(*turns), lambda x: x.isNotNull())
+    first = F.filter(F.array(*turns), lambda x: x.isNotNull())
+    if not layout.items:
+        return first
+    items = F.transform(layout.items, lambda x: turn(named(x[layout.role]), x[layout.text]))
+    return F.concat(first, items) if turns else items
 
 
 def escaped(text: Column) -> Column:

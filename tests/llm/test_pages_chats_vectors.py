@@ -148,6 +148,21 @@ def test_layouts_give_the_same_turns(spark):
     assert all(chat_format.read_loss(r.formatted, r.loss_runs) == [say] for r in chats if r.id <= 4)
 
 
+def test_system_texts_lead_in_every_layout(spark):
+    """Made-up chats with a system text, in one table of all layouts and in tables of a single one."""
+    pair = lambda a, b: f"array<struct<{a}:string,{b}:string>>"
+    kinds = {"system": "string", "prompt": "string", "response": "string", "completion": "string", "instruction": "string", "output": "string",
+             "messages": pair("role", "content"), "conversations": pair("from", "value"), "turns": pair("role", "text")}
+    chats = [{"prompt": "Q", "response": "A"}, {"prompt": "Q", "completion": "A"}, {"instruction": "Q", "output": "A"},
+             {"messages": [("user", "Q"), ("assistant", "A")]}, {"conversations": [("human", "Q"), ("gpt", "A")]},
+             {"turns": [("user", "Q"), ("assistant", "A")]}]
+    chats = [{"system": "Be brief", **c} for c in chats] + chats
+    for rows, columns in [(chats, list(kinds)), *(([c], list(c)) for c in chats[:6])]:
+        table = spark.createDataFrame([tuple(c.get(k) for k in columns) for c in rows], ", ".join(f"{k} {kinds[k]}" for k in columns))
+        found = [[tuple(t) for t in r.turns] for r in chat_format.canonical_turns(table).collect()]
+        assert found == [[("system", "Be brief")] * ("system" in c) + [("user", "Q"), ("assistant", "A")] for c in rows]
+
+
 def test_conversation_digests_of_odd_rows(spark):
     """Made-up turns: out of order, repeated, without role or text."""
     rows = [(1, 1, "assistant", "B"), (1, 0, "user", "A"), (2, 0, "assistant", None), (2, 0, "assistant", None), (None, None, None, "x")]
