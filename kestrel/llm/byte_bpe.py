@@ -21,7 +21,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.batches import mix
+from kestrel.llm.batches import give_back, mix
 
 #: Split pattern of the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -193,7 +193,7 @@ class ByteBpe:
     def forget(self) -> None:
         """Give back the memory of remembered pieces; a worker process outlives its task."""
         self.cache.clear()
-        pa.default_memory_pool().release_unused()
+        give_back()
 
 
 _LOADED: dict[str, ByteBpe] = {}

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.batches import lean
 from kestrel.llm.storage import stored
 
 #: Edges contracted at once inside a task.
@@ -63,7 +64,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def tied(pairs: DataFrame) -> DataFrame:
         return pairs.where("a <> b").distinct()
 
-    stars = edges.select("a", "b").where("a <> b").mapInArrow(_contract, "a long, b long")
+    stars = edges.select("a", "b").where("a <> b").mapInArrow(lean(_contract), "a long, b long")
     stars = stored(tied(stars))
     seen = None
     while True:

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.batches import text_blocks
-from kestrel.llm.storage import stored
+from kestrel.llm.batches import lean, text_blocks
+from kestrel.llm.storage import small_batches, stored
 
 BUCKETS = 1 << 16
 #: Class of texts in none of the known languages; its trigrams are evenly distributed.
@@ -29,7 +29,7 @@ SMOOTHING = 5.0
 #: Labels on fewer rows are taken for slips, not for languages.
 LEAST_ROWS = 3
 #: Stored trigrams that are looked up at once; bounds the temporary arrays.
-STEP_ENTRIES = 1 << 20
+STEP_ENTRIES = 1 << 17
 #: Values of evidence, one for each language and pair of declared language and host, that are sent to every executor.
 BROADCAST_VALUES = 500_000
 
@@ -103,6 +103,7 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Rows are taken by a hash of their id. Every label on ``least_rows`` rows or more is learned, however
     small its share of the corpus. Without any such label only the unknown class remains.
     """
+    small_batches(docs.sparkSession)
     labelled = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.lower(F.trim(label_col)).alias("label"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("h"))
     counts = {r["label"]: r["n"] for r in
@@ -122,7 +123,7 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 cells, n = np.unique(cells[grams < BUCKETS], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
 
-        found = sample.repartition(max(8, len(languages))).mapInArrow(count, "cell long, n long").groupBy("cell").agg(
+        found = sample.repartition(max(8, len(languages))).mapInArrow(lean(count), "cell long, n long").groupBy("cell").agg(
             F.sum("n").alias("n")).toArrow()
         place, bucket = np.divmod(found["cell"].to_numpy(), BUCKETS)
         tally = found["n"].to_numpy().astype(np.float64)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.batches import mix, random_words, span_hashes, text_blocks
+from kestrel.llm.batches import lean, mix, random_words, span_hashes, text_blocks
 from kestrel.llm.storage import stored
 
 SPAN = 200
@@ -234,20 +234,22 @@ def with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     place = ["id", "print", "start", "windows"]
 
     def by_text(parts: DataFrame, *columns: str) -> DataFrame:
-        """The given parts of each text as a list; every use below joins it to the same exchange of the documents."""
-        return parts.groupBy(F.col("id").alias("__id"), F.col("print").alias("__of")).agg(F.collect_list(F.struct(*columns)).alias("__parts"))
+        """The given parts of each text as a list, each once, however often its row repeats.
+
+        Every use below joins it to the same exchange of the documents."""
+        return parts.groupBy(F.col("id").alias("__id"), F.col("print").alias("__of")).agg(F.collect_set(F.struct(*columns)).alias("__parts"))
 
     def same_text(docs: DataFrame, parts: DataFrame, how: str) -> DataFrame:
         return docs.join(parts, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__print") == F.col("__of")), how)
 
     anchors = (
-        rows.select("text").mapInArrow(_anchors, "anchor long, content long")
+        rows.select("text").mapInArrow(lean(_anchors), "anchor long, content long")
         .groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
         .where("n > 1")
         .select("anchor", (F.col("low") == F.col("high")).alias("alike"), (F.col("n") > common_anchor).alias("common"))
     )
     found_segments = rows.mapInArrow(
-        _segments, f"id {kind}, print long, start long, windows long, anchor long, content long")
+        lean(_segments), f"id {kind}, print long, start long, windows long, anchor long, content long")
     met = stored(found_segments.join(anchors, "anchor"))
 
     # Of anchors whose segments differ, one copy of each segment is compared with the others.
@@ -268,15 +270,15 @@ def with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     compared = (
-        parts_of(False).select("text", "__parts").mapInArrow(_contents, "anchor long, content long, bytes binary")
+        parts_of(False).select("text", "__parts").mapInArrow(lean(_contents), "anchor long, content long, bytes binary")
         .repartition(tasks, "anchor").sortWithinPartitions("anchor")
-        .mapInArrow(_compare, "anchor long, content long, skip long, run long")
+        .mapInArrow(lean(_compare), "anchor long, content long, skip long, run long")
     )
     repeated = mixed.join(compared, ["anchor", "content"]).select(
         "id", "print", (F.col("start") + F.col("skip")).alias("start"), F.col("run").alias("windows"))
     found = [met.where("alike").select(*place), mixed.join(copied, ["anchor", "content"]).select(*place), repeated]
     if not common.isEmpty():
-        windows = parts_of(True).mapInArrow(_windows, f"id {kind}, print long, start long, key_a long, key_b long")
+        windows = parts_of(True).mapInArrow(lean(_windows), f"id {kind}, print long, start long, key_a long, key_b long")
         often = windows.groupBy("key_a", "key_b").agg(F.count("*").alias("n")).where("n > 1")
         found.append(windows.join(often, ["key_a", "key_b"]).select(
             "id", "print", "start", F.lit(1).cast("long").alias("windows")))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.batches import BASE, mix, random_words, span_hashes, text_blocks
+from kestrel.llm.batches import BASE, lean, mix, random_words, span_hashes, text_blocks
 from kestrel.llm.components import connected_components, smallest_labels
 from kestrel.llm.storage import stored
 
@@ -185,7 +185,7 @@ def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     with a null id are returned with a null component. Documents with equal sets are joined as one.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    signed = stored(rows.mapInArrow(_signatures, "id long, n long, key_a long, key_b long, bands array<long>"))
+    signed = stored(rows.mapInArrow(lean(_signatures), "id long, n long, key_a long, key_b long, bands array<long>"))
     keys = ["key_a", "key_b", "n"]
     groups = signed.where("n > 0 and id is not null").groupBy(*keys).agg(
         F.min("id").alias("first"), F.any_value("bands").alias("bands"))
@@ -200,7 +200,7 @@ def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = dealt.join(rows, F.col("node") == F.col("id")).select("component", "block", "other", "id", "text")
     edges = texts.repartition(parts, "component", "block", "other").sortWithinPartitions("component", "block", "other").mapInArrow(
-        _join_families, "a long, b long")
+        lean(_join_families), "a long, b long")
     found = connected_components(edges)
     first = signed.where("n > 0 and id is not null").groupBy(*keys).agg(F.min("id").alias("node"))
     named = first.join(found, "node", "left").select(*keys, F.coalesce("component", "node").alias("component"))

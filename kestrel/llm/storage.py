@@ -22,6 +22,13 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or checkpoint_dir(spark)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python a thousand at a time, as long texts need room; a session's own setting stays."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, "1000")
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared folder, where a lost executor does not take it away."""
     shared_folder(df.sparkSession)
