@@ -141,8 +141,8 @@ def test_filter_orders(spark):
 
 
 @pytest.mark.parametrize("text, fails", [
-    ("", 1), ("a b " * 100, 2), (" ".join(map(str, range(200))), 0), (" ".join(map(str, range(200))), 1),
-    ("A" + "b" * 32, 1), ("A" + "b" * 31, 5), ("Ä" * 9, 1), ("50%", 9)])
+    ("", 1), ("a b " * 100, 2), (" ".join(map(str, range(200))), 0), (" ".join(map(str, range(199))), 1),
+    ("A" + "b" * 33, 1), ("A" + "b" * 32, 5), ("Ä" * 9, 1), ("50%", 9)])
 def test_failed_filters(text, fails):
     assert failed_filters(text) == fails
 
