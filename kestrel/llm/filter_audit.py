@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.storage import stored
+
 FILTERS = "ABCDE"
 CAPITALS = bytes(range(65, 91))
 MARKUP = b"#$%&*|"
@@ -62,9 +64,9 @@ def failure_counts(docs: DataFrame, labels: DataFrame, part_col: str = "lang", i
     rows = rows.select("__id", "part", "own.fails", "own.digest").join(marked, "__id", "left").select(
         "__id", "part", "fails", "digest", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("good", "toxic")])
     one = F.lit(1).cast("long")
-    per_text = rows.groupBy("digest", "part", "fails").agg(
+    per_text = stored(rows.groupBy("digest", "part", "fails").agg(
         F.count("*").alias("n"), F.sum("good").alias("good"), F.sum("toxic").alias("toxic"),
-        F.min(F.struct("__id", "part", "good", "toxic")).alias("first"))
+        F.min(F.struct("__id", "part", "good", "toxic")).alias("first")))
     copies = per_text.withColumn("fails", F.col("fails").bitwiseOR(16))
     first = per_text.groupBy("digest", "fails").agg(F.min("first").alias("first")).select(
         "fails", "first.part", "first.good", "first.toxic")
