@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from kestrel.plans import ratings_reports as rr
 from kestrel.sources.csv_files import read_header_csv
 from kestrel.streaming import feeds, reports, ticks
-from kestrel.streaming.files import route_files
+from kestrel.streaming.files import read_batch_log
+from kestrel.streaming.routing import log_new_paths, route_files
 from kestrel.streaming.keyed import write_changes_once
 
 
@@ -47,8 +48,25 @@ def test_routes_skip_decoys_and_do_not_repeat(spark, tmp_dir):
     assert first == [("genre", "reports/genre/e.json"), ("ticks", "landing/prices/_under.csv"), ("ticks", "landing/prices/a.csv"),
                      ("ticks", "landing/prices/x/b.csv")]
     land(drop, "landing/prices/h.csv", "x\n")
+    land(drop, "landing/prices/y/1/2/3/deep.csv", "x\n")
+    land(drop, "landing/prices/y/_temporary/0/unfinished.csv", "x\n")
     second = sorted(tuple(r) for r in route_files(spark, drop, routes, out).collect())
-    assert second == sorted(first + [("ticks", "landing/prices/h.csv")])
+    assert second == sorted(first + [("ticks", "landing/prices/h.csv"), ("ticks", "landing/prices/y/1/2/3/deep.csv")])
+    assert sorted(os.listdir(out)) == ["genre", "ticks"]
+
+
+def test_route_repeats_a_batch_without_repeating_files(spark, tmp_dir):
+    schema = "route string, path string"
+    log_new_paths(spark.createDataFrame([("r", "a"), ("r", "b")], schema), tmp_dir, 3)
+    log_new_paths(spark.createDataFrame([("r", "b"), ("r", "a"), ("r", "landed meanwhile")], schema), tmp_dir, 3)
+    assert sorted(r.path for r in read_batch_log(spark, tmp_dir, schema).collect()) == ["a", "b", "landed meanwhile"]
+
+
+def test_route_whose_folder_comes_later(spark, tmp_dir):
+    routes = {"late": ("not/yet/", ".txt")}
+    assert route_files(spark, f"file://{tmp_dir}/drop", routes, f"{tmp_dir}/out").collect() == []
+    land(f"{tmp_dir}/drop", "not/yet/a b%20ü.txt", "")
+    assert [r.path for r in route_files(spark, f"file://{tmp_dir}/drop", routes, f"{tmp_dir}/out").collect()] == ["not/yet/a b%20ü.txt"]
 
 
 TICKS = ("Securityid,Ticker,Price,Date,Exchange,Currency\n"
