@@ -2,8 +2,7 @@
 versioned table and, when asked, records the changes it made.
 
 Each micro-batch has a version: the stream's first version plus the batch number. It
-commits its puts as that version, compared only with the versions below; its change
-rows go to ``changes/batch-<version>`` and are written only once. A stream with a new
+commits its puts as that version; its change rows, worked out from the stream's state, go to ``changes/batch-<version>`` and are written only once. A stream with a new
 checkpoint continues after the versions that the table already has. A replayed
 micro-batch therefore finds its puts and change rows committed and adds nothing twice.
 """
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from kestrel.operators.keyed import change_feed, latest_puts
 from kestrel.sinks.versioned import PutTable
 from kestrel.streaming.files import batch_log_stream, read_batch_log, run_to_completion, write_batch_once
+from kestrel.streaming.item_state import with_changes
 
 
 def write_changes_once(changes: DataFrame, root: str, batch_id: int) -> None:
@@ -45,10 +45,17 @@ def upsert_stream(stream: DataFrame, table_root: str, keys: list[str], values: l
                   name: str | None = None):
     """Run ``stream`` to completion, upserting each micro-batch into the table at
     ``table_root``. Within a batch the put order is ``order``; later batches win.
-    ``prepare`` may turn the raw batch into puts first."""
+    ``prepare`` may turn the raw batch into puts first.
+
+    Change rows go to ``changes_root``, if given. They come from the stream's state, which holds
+    the last item of each key, and not from the table; the stream has to consist of puts then."""
+    if changes_root is not None and prepare is not None:
+        raise ValueError("change rows need a stream of puts, without a step that prepares batches")
     spark = stream.sparkSession
     table = PutTable(spark, table_root, keys, "_seq")
     first = table.first_version(checkpoint)
+    if changes_root is not None:
+        stream = with_changes(stream, keys, values, order, table.read(below=first))
 
     def apply(batch: DataFrame, batch_number: int) -> None:
         batch_id = first + batch_number
@@ -56,7 +63,12 @@ def upsert_stream(stream: DataFrame, table_root: str, keys: list[str], values: l
         puts = puts.withColumn("_seq", F.struct(F.lit(batch_id).cast("bigint").alias("b"),
                                                 *[F.col(c) for c in order])).persist()
         if not puts.isEmpty():
-            apply_puts(table, puts, values, batch_id, changes_root)
+            apply_puts(table, puts, values, batch_id)
+            if changes_root is not None:
+                write_changes_once(puts.where("event_name IS NOT NULL").select(
+                    "event_name", *keys, *[f"old_{v}" for v in values], *[F.col(v).alias(f"new_{v}") for v in values]),
+                    changes_root, batch_id)
+        table.compact_if_due()
         puts.unpersist()
 
     writer = (stream.writeStream.foreachBatch(apply)
@@ -64,7 +76,6 @@ def upsert_stream(stream: DataFrame, table_root: str, keys: list[str], values: l
     if name:
         writer = writer.queryName(name)
     run_to_completion(writer.start())
-    table.compact_if_due()
     return table
 
 

@@ -5,6 +5,7 @@ reports, each restarted from its checkpoint."""
 import base64
 import json
 import os
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -370,3 +371,28 @@ def test_search_index_resumes_after_a_stop_in_each_report(spark, tmp_dir):
         again = sorted(r["_id"] for r in ratings_to_search_index(spark, *raw, work).collect())
         expected = expected or got
         assert got == again == expected and len(got) == 1
+
+
+def test_changes_come_from_the_streams_state(spark, tmp_dir):
+    from kestrel.streaming.keyed import read_changes, read_table, upsert_stream
+
+    schema = "k string, v long, tags array<string>, at int"
+    spread = "event_name string, k string, old_v long, old_tags array<string>, new_v long, new_tags array<string>"
+
+    def deliver(rows, checkpoint="first"):
+        folder = os.path.join(tmp_dir, checkpoint)
+        spark.createDataFrame(rows, schema).write.mode("append").json(f"{folder}/in")
+        upsert_stream(spark.readStream.schema(schema).json(f"{folder}/in"), f"{tmp_dir}/table", ["k"], ["v", "tags"], ["at"],
+                      f"{folder}/checkpoint", changes_root=f"{tmp_dir}/changes")
+        return Counter((r.event_name, r.k, r.old_v, r.new_v) for r in read_changes(spark, f"{tmp_dir}/changes", spread).collect())
+
+    seen = deliver([("a", 1, ["x"], 1), ("a", 2, None, 2), ("b", None, [], 1), (None, 5, [], 1)] + [("busy", i, [], i) for i in range(500)])
+    assert seen == Counter([("INSERT", "a", None, 2), ("INSERT", "b", None, None), ("INSERT", "busy", None, 499)])
+    # a restart knows the items although the table can no longer be read by it
+    more = deliver([("a", 3, [], 1), ("b", None, [], 9), ("c", 7, [], 1)]) - seen
+    assert more == Counter([("MODIFY", "a", 2, 3), ("INSERT", "c", None, 7)])
+    # a stream with another checkpoint starts from the table's items
+    last = deliver([("c", 8, [], 1), ("b", None, [], 1), ("d", 1, [], 1)], "second") - seen - more
+    assert last == Counter([("MODIFY", "c", 7, 8), ("INSERT", "d", None, 1)])
+    items = {r.k: r.v for r in read_table(spark, f"{tmp_dir}/table", ["k"], ["k", "v"]).collect()}
+    assert items == {"a": 3, "b": None, "busy": 499, "c": 8, "d": 1}
