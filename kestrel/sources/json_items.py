@@ -1,11 +1,8 @@
 """JSON item files: arrays of items, and batch-put files whose attributes carry
 type tags (N for numbers, S for strings, SS for string sets).
 
-A file holding one JSON document cannot be split, so each file is parsed by one
-task with Spark's multi-line JSON reader, which turns a top-level array into one
-row per element in file order. A row id taken right after the scan therefore
-orders the items of a file; with the file name it is the put order when the
-items themselves carry no sequence number.
+Large files are read by several tasks (see ``json_scan``). An item's place in its file
+is its put order, with the file name, when the items themselves carry no sequence number.
 """
 
 from __future__ import annotations
@@ -14,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.sources.json_scan import json_items
+
 TAG = T.StructType([
     T.StructField("N", T.StringType()),
     T.StructField("S", T.StringType()),
@@ -34,11 +33,9 @@ def read_json_array(spark: SparkSession, path: str, item_schema: T.StructType) -
     orders puts by file name and then by position within the file. Numbers are
     read into the declared types (decimals exactly); a malformed file fails.
     """
-    items = (spark.read.schema(item_schema).option("multiLine", "true").option("mode", "FAILFAST")
-             .json(path))
-    order = F.struct(F.col("_metadata.file_path").alias("file"),
-                     F.monotonically_increasing_id().alias("pos"))
-    return items.select(*item_schema.fieldNames(), order.alias("put_order"))
+    found = json_items(spark, path)
+    item = F.from_json("text", item_schema, {"mode": "FAILFAST"})
+    return found.select(item.alias("item"), F.struct("file", "pos").alias("put_order")).select("item.*", "put_order")
 
 
 def read_typed_items(spark: SparkSession, path: str, table: str,
@@ -49,13 +46,14 @@ def read_typed_items(spark: SparkSession, path: str, table: str,
     arrays of distinct values sorted ascending; absent attributes are NULL. The
     read fails when one attribute arrives with two different tags.
     """
-    file_schema = T.StructType([T.StructField(table, T.ArrayType(T.StructType([
-        T.StructField("PutRequest", T.StructType([
-            T.StructField("Item", T.MapType(T.StringType(), TAG))]))])))])
-    files = (spark.read.schema(file_schema).option("multiLine", "true").option("mode", "FAILFAST")
-             .json(path))
-    requests = files.select(F.explode(table).alias("r"))
-    items = requests.select(F.col("r.PutRequest.Item").alias("item"))
+    found = json_items(spark, path, level=2)
+    name = F.regexp_extract("lead", r'"((?:[^"\\]|\\.)*)"\s*:\s*\[\s*$', 1)
+    begun = found.where(name != "").groupBy("file").agg(  # where each table's puts begin: a few entries for each file
+        F.array_sort(F.collect_list(F.struct("pos", name.alias("table")))).alias("tables"))
+    own = F.element_at(F.filter("tables", lambda x: x["pos"] <= F.col("pos")), -1)["table"]
+    request = T.StructType([T.StructField("PutRequest", T.StructType([T.StructField("Item", T.MapType(T.StringType(), TAG))]))])
+    items = found.join(begun, "file").where(own == table).select(
+        F.from_json("text", request, {"mode": "FAILFAST"})["PutRequest"]["Item"].alias("item"))
 
     entries = items.select(F.explode("item").alias("attribute", "value"))
     tags = entries.select(

@@ -2,7 +2,8 @@
 versioned table and, when asked, records the changes it made.
 
 Each micro-batch has a version: the stream's first version plus the batch number. It
-commits its puts as that version; its change rows, worked out from the stream's state, go to ``changes/batch-<version>`` and are written only once. A stream with a new
+commits its puts as that version; its change rows, worked out from the stream's state,
+go to ``changes/batch-<version>`` and are written only once. A stream with a new
 checkpoint continues after the versions that the table already has. A replayed
 micro-batch therefore finds its puts and change rows committed and adds nothing twice.
 """

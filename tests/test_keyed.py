@@ -283,3 +283,49 @@ def test_change_image_decodes_like_a_put(spark):
                            T.StructField("movie_count", T.LongType())])
     row = parsed.select("r.eventName", *decode_tagged_item(F.col("r.NewImage"), target)).first()
     assert tuple(row) == ("INSERT", "writer", "WAR", 12)
+
+
+# Texts made up to look like the end of an item or of a file.
+MISLEADING = ["}", "]}", '"}', "\\", '\\"}{[', "},{", "a\nb}", "ü}é", "\\\\}", "", "]"]
+
+
+@pytest.fixture()
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+@pytest.mark.parametrize("indent, ascii_only", [(None, True), (None, False), (2, False)])
+def test_one_json_array_is_read_by_many_tasks(spark, tmp_dir, small_splits, indent, ascii_only):
+    items = [{"id": i, "text": MISLEADING[i % 11] * (i % 7 + 1 if i != 50 else 2000), "deep": {"list": [{"x": i}, {"x": None}]}} for i in range(150)]
+    for name, rows in (("a", items), ("b", items[:1]), ("c", [])):
+        with open(os.path.join(tmp_dir, f"{name}.json"), "w", encoding="utf-8") as f:
+            json.dump(rows, f, indent=indent, ensure_ascii=ascii_only)
+    schema = spark.createDataFrame([], "id long, text string, deep struct<list: array<struct<x: long>>>").schema
+    found = read_json_array(spark, tmp_dir, schema)
+    assert spark.read.option("lineSep", "}").text(tmp_dir).rdd.getNumPartitions() > 20
+    got = [r.asDict(True) for r in found.orderBy("put_order").collect()]
+    assert [{k: r[k] for k in ("id", "text", "deep")} for r in got] == items + items[:1]
+
+
+@pytest.mark.parametrize("text", ['[{"id": 1}, {"id": 2', '[{"id": 1}', '[{"id": 1} {"id": 2}]', '{"id": 1}', '[{"id": 1}, {"id" 2}]', '[{"id": 1}, {"id": "]'])
+def test_broken_json_arrays_fail(spark, tmp_dir, text):
+    with open(os.path.join(tmp_dir, "a.json"), "w") as f:
+        f.write(text)
+    with pytest.raises(Exception, match="JSON|MALFORMED"):
+        read_json_array(spark, tmp_dir, spark.createDataFrame([], "id long").schema).collect()
+
+
+def test_typed_items_of_several_tables_in_one_file(spark, tmp_dir, small_splits):
+    def put(i):
+        return {"PutRequest": {"Item": {"id": {"N": str(i)}, "name": {"S": MISLEADING[i % 11]}}}}
+
+    with open(os.path.join(tmp_dir, "p.json"), "w", encoding="utf-8") as f:
+        json.dump({"Product": [put(i) for i in range(40)], "None": [], "Forum": [put(i) for i in range(40, 90)]}, f)
+    schema = spark.createDataFrame([], "id long, name string").schema
+    for table, ids in (("Product", range(40)), ("Forum", range(40, 90)), ("None", []), ("Other", [])):
+        rows = read_typed_items(spark, tmp_dir, table, schema).collect()
+        assert sorted((r.id, r.name) for r in rows) == [(i, MISLEADING[i % 11]) for i in ids]
