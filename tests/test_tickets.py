@@ -199,3 +199,19 @@ def test_listing_load_and_sell_through(spark, tmp_dir, tables_dir):
         f.write("3|2|3|1000|many|||\n")
     with pytest.raises(Exception):
         tk.load_listings(spark, files, f"{tmp_dir}/out")["listing"].count()
+
+
+@pytest.mark.parametrize("values", ["id % 7", "id", "CASE WHEN id % 3 = 0 THEN id END", "IF(id < 2900, 5, id)", "CAST(pow(1.01, id % 2000) AS DECIMAL(20,4))"])
+def test_cut_is_found_by_counting(spark, monkeypatch, values):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from kestrel.operators import topk
+
+    monkeypatch.setattr(topk, "SORTED_ROWS", 10)
+    monkeypatch.setattr(topk, "SKETCH_ACCURACY", 20)
+    df = spark.range(3000).selectExpr("id", f"{values} AS total")
+    order = [F.col("total").desc_nulls_last(), F.col("id").asc()]
+    for buckets in (2, 40, 1000):
+        expected = df.withColumn("b", F.ntile(buckets).over(Window.orderBy(*order))).where("b = 1").select("id").collect()
+        got = topk.first_bucket(df, buckets, "total", [F.col("id").asc()]).select("id").collect()
+        assert sorted(r.id for r in got) == sorted(r.id for r in expected)
