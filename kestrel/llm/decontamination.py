@@ -12,13 +12,14 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 #: Edits allowed per character of an item.
 EDIT_SHARE = 0.1
-#: Shorter items say too little to be recognised.
+#: Shorter items say too little to be recognised with edits; they are found word for word.
 LEAST_CHARS = 24
 #: Characters of benchmark text searched for in one pass over the documents.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 2_000_000
 
 
 def normalised(text: str) -> str:
@@ -49,6 +50,13 @@ def best_match(masks: dict[str, int], size: int, text: str) -> tuple[int, int]:
     return best, end
 
 
+def stands_alone(text: str, begin: int, end: int) -> bool:
+    """Whether a short item's place in a text begins and ends with a word; a single word has to be the whole text."""
+    if " " not in text[begin:end]:
+        return begin == 0 and end == len(text)
+    return not (text[begin - 1:begin].isalnum() or text[end:end + 1].isalnum())
+
+
 def masks_of(pattern: str) -> dict[str, int]:
     out: dict[str, int] = {}
     for i, char in enumerate(pattern):
@@ -63,7 +71,7 @@ class Searcher:
         self.items = items
         pieces: dict[str, list] = {}
         for number, (_, item) in enumerate(items):
-            count = int(len(item) * edit_share) + 1
+            count = int(len(item) * edit_share) + 1 if len(item) >= LEAST_CHARS else 1
             cuts = [len(item) * i // count for i in range(count + 1)]
             self._split(number, item, cuts, 0, count, (), pieces)
         self.automaton = ahocorasick.Automaton()
@@ -93,6 +101,8 @@ class Searcher:
                 if found.get(number, (1, 0))[0] == 0:
                     continue
                 begin, edits, end = last + 1 - size - offset, 0, last + 1  # where the item would begin without edits
+                if len(self.items[number][1]) < LEAST_CHARS and not stands_alone(text, begin, end):
+                    continue
                 for first, length, allowed, masks in above:
                     low = max(0, begin + first - allowed)
                     edits, end = best_match(masks, length, text[low:begin + first + length + allowed])
@@ -111,26 +121,26 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     """One row per document and benchmark item found in it: id, item_id, edits, item_chars, end.
 
     Both sides are compared in lower case with single spaces; ``end`` is where the best match ends in that
-    form. Whole texts are searched. Null or empty texts and items shorter than ``LEAST_CHARS`` match nothing;
-    equal items and repeated rows are each reported. The items go to the tasks in blocks of bounded size, with
+    form. Whole texts are searched. Items shorter than ``LEAST_CHARS`` are found only word for word, and single words only
+    where they are the whole text. Null or blank texts and items match nothing; equal items and repeated rows are each reported. The items go to the tasks in blocks of bounded size, with
     one pass over the documents for each block.
     """
     kinds = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_id_col].dataType.simpleString()
     schema = f"id {kinds[0]}, item_id {kinds[1]}, edits int, item_chars int, end long"
     items = benchmark.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text")).where(
-        F.length("text") >= LEAST_CHARS)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") >= LEAST_CHARS)
+        F.length("text") > 0)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") > 0)
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
     found = None
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        own = [(r["item_id"], t) for r in own if len(t := normalised(r["text"])) >= LEAST_CHARS]
-        part = texts.mapInArrow(_search(docs.sparkSession.sparkContext.broadcast(own)), schema)
+        own = [(r["item_id"], t) for r in own if (t := normalised(r["text"]))]
+        part = texts.mapInArrow(_search(docs.sparkSession.sparkContext.broadcast(own), to_arrow_type(benchmark.schema[item_id_col].dataType)), schema)
         found = part if found is None else found.unionByName(part)
     return found.withColumnRenamed("id", id_col)
 
 
-def _search(shared):
+def _search(shared, item_type: pa.DataType):
     def work(batches):
         searcher = Searcher(shared.value)
         for batch in batches:
@@ -140,7 +150,7 @@ def _search(shared):
             if rows:
                 ids, items, edits, chars, ends = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, batch.column(0).type), pa.array(items), pa.array(edits, pa.int32()),
+                    [pa.array(ids, batch.column(0).type), pa.array(items, item_type), pa.array(edits, pa.int32()),
                      pa.array(chars, pa.int32()), pa.array(ends, pa.int64())], ["id", "item_id", "edits", "item_chars", "end"])
 
     return work

@@ -26,8 +26,8 @@ UNKNOWN = "und"
 TEXT_WEIGHT = 0.2
 #: Pseudo-documents by which each level of an address leans on the level above.
 SMOOTHING = 5.0
-#: Labels on fewer rows are taken for slips, not for languages.
-LEAST_ROWS = 3
+#: Rows that a label must have to be learned.
+LEAST_ROWS = 1
 #: Stored trigrams that are looked up at once; bounds the temporary arrays.
 STEP_ENTRIES = 1 << 17
 #: Values of evidence, one for each language and pair of declared language and host, that are sent to every executor.
@@ -101,11 +101,12 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Trigram model from about ``rows_per_language`` labelled rows of each language.
 
     Rows are taken by a hash of their id. Every label on ``least_rows`` rows or more is learned, however
-    small its share of the corpus. Without any such label only the unknown class remains.
+    small its share of the corpus, but for blank ones and "und", which name no language. Without any such label only the unknown class remains.
     """
     small_batches(docs.sparkSession)
     labelled = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.lower(F.trim(label_col)).alias("label"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("h"))
+        F.lower(F.trim(label_col)).alias("label"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("h")).where(
+        ~F.col("label").isin("", UNKNOWN))
     counts = {r["label"]: r["n"] for r in
               labelled.groupBy("label").agg(F.count("*").alias("n")).where(F.col("n") >= least_rows).collect()}
     languages = sorted(counts)
@@ -152,7 +153,8 @@ def declared_language(markup: Column) -> Column:
     """Language code in a page's ``<html lang=...>``, or in a column that holds just the code."""
     from_tag = F.regexp_extract(markup, r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z]{2,3})", 1)
     bare = F.regexp_extract(markup, r"^\s*([A-Za-z]{2,3})(?:[-_][\w-]*)?\s*$", 1)
-    return F.lower(F.coalesce(F.nullif(from_tag, F.lit("")), F.nullif(bare, F.lit("")), F.lit("")))
+    code = F.lower(F.coalesce(F.nullif(from_tag, F.lit("")), F.nullif(bare, F.lit("")), F.lit("")))
+    return F.when(code == UNKNOWN, "").otherwise(code)
 
 
 def host_of(address: Column) -> Column:

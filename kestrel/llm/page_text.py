@@ -2,8 +2,8 @@
 
 A page is parsed into a small tree of its blocks; neighbours of the same kind are one repeated node. The trees
 of some different pages of a host, near copies counted once, are aligned one after another by simple tree matching,
-which gives the host's template. Blocks that are the same on them belong to the template, within an article only where
-it begins or ends; places where pages differ are slots. Slots that hold menus,
+which gives the host's template. Blocks that are the same on them belong to the template, unless they are within an
+article; places where pages differ are slots. Slots that hold menus,
 adverts and the like are told by their elements' names; the other slots are the content.
 """
 
@@ -26,6 +26,8 @@ from kestrel.llm.language_id import host_of
 LEAST_PAGES = 8
 #: Different pages of a host that its template is learned from.
 HOST_PAGES = 32
+#: Elements nested deeper hang below the element at this depth.
+DEEPEST = 100
 #: Pages, of all hosts, whose trees a task holds before it passes them on.
 HELD_PAGES = 5_000
 #: Tasks over which the pages of one host are spread when they meet its constants.
@@ -67,15 +69,22 @@ NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|
 class Node:
     """An element, or a run of alike neighbours; ``aside``: it holds no content, ``main``: it is within the article.
 
-    ``named``: its names say that it holds no content, which does not count if an article is in it.
+    ``unlike``: its tag says that it holds no content, ``named``: its names say so. ``home`` is the node that it hangs
+    below in the tree, its parent unless that lies too deep.
     """
 
-    __slots__ = ("parent", "path", "label", "children", "blocks", "aside", "named", "main")
+    __slots__ = ("parent", "home", "depth", "path", "label", "children", "blocks", "aside", "unlike", "named", "main")
 
-    def __init__(self, label: str, parent: Node | None, aside: bool = False, named: bool = False, main: bool = False):
+    def __init__(self, label: str, parent: Node | None, unlike: bool = False, named: bool = False, main: bool = False):
         self.parent, self.label, self.children, self.blocks = parent, label, [], []
-        self.path = f"{parent.path}/{label}" if parent else label
-        self.aside, self.named, self.main = aside, named, main
+        self.home = parent.below() if parent else None
+        self.depth = self.home.depth + 1 if parent else 0
+        self.path = f"{self.home.path}/{label}" if parent else label
+        self.aside, self.unlike, self.named, self.main = False, unlike, named, main
+
+    def below(self) -> Node:
+        """The node that elements within this one hang below."""
+        return self if self.depth < DEEPEST else self.home
 
 
 def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
@@ -127,33 +136,51 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
         parent = stack[-1][1]
         label = ".".join([tag, *sorted({w for n in names for w in re.split(r"[^a-z]+", n) if w})])
         named = named or (tag not in WHOLE and not parent.main and bool(names & HEADS))
-        if tag in MAIN:
-            for _, above in stack:
-                above.named = False
-        if not parent.children or (parent.children[-1].label, parent.children[-1].named) != (label, named):
+        last = next(reversed(parent.below().children), None)
+        if last is None or (last.parent, last.label, last.named) != (parent, label, named):
             main = parent.main or tag in MAIN
-            nodes.append(Node(label, parent, tag in ASIDE or (not main and tag in HEADS), named, main))
-            parent.children.append(nodes[-1])
-        stack.append((tag, parent.children[-1]))
+            last = Node(label, parent, tag in ASIDE or (not main and tag in HEADS), named, main)
+            nodes.append(last)
+            parent.below().children.append(last)
+        stack.append((tag, last))
     close()
-    for node in nodes:  # parents come first
-        node.aside = node.aside or node.named or node.parent.aside
+    set_aside(nodes)
+    if not any(node.main and not node.aside for node, _ in blocks):
+        trust_articles(nodes, blocks)
     return root, blocks
 
 
+def set_aside(nodes: list[Node]) -> None:
+    for node in nodes:  # parents come first
+        node.aside = node.unlike or node.named or node.parent.aside
+
+
+def trust_articles(nodes: list[Node], blocks: list[tuple[Node, str]]) -> None:
+    """Where all articles are in elements whose names say that they hold no content, believe the larger part of the page.
+
+    Comments and teasers are often articles too, and a few pages wrap the real one in an element of such a name."""
+    within = sum(len(text) for node, text in blocks if node.main)
+    if within > sum(len(text) for node, text in blocks if not node.aside):
+        for node in nodes:
+            above = node.parent
+            while node.main and above is not None and not above.main:
+                above.named, above = False, above.parent
+        set_aside(nodes)
+
+
 def mark(text: str) -> int:
     return zlib.crc32(text.encode("utf-8", "replace"))
 
 
 def template_of(node: Node) -> list:
-    """[label, pages, blocks on all pages, whether pages differ, children] for a single page."""
-    return [node.label, 1, sorted({mark(b) for b in node.blocks}), False, [template_of(c) for c in node.children]]
+    """[label, pages, blocks on all pages, children] for a single page."""
+    return [node.label, 1, sorted({mark(b) for b in node.blocks}), [template_of(c) for c in node.children]]
 
 
 def aligned(left: list, right: list) -> list[tuple[int, int]]:
     """Simple tree matching: pairs of children, in order and of equal labels, that match the most nodes below them."""
     def matched(a: list, b: list) -> int:
-        return 1 + table(a[4], b[4])[0][0] if a[0] == b[0] else 0
+        return 1 + table(a[3], b[3])[0][0] if a[0] == b[0] else 0
 
     def table(a: list, b: list) -> list[list[int]]:
         best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
@@ -179,28 +206,26 @@ def aligned(left: list, right: list) -> list[tuple[int, int]]:
 
 def merge(template: list, other: list) -> list:
     """Align two templates of a host; the first one takes the second one up."""
-    shared = sorted(set(template[2]) & set(other[2]))
-    template[3] = template[3] or other[3] or template[2] != other[2]
-    template[1], template[2] = template[1] + other[1], shared
-    pairs = dict(map(reversed, aligned(template[4], other[4])))
+    template[1], template[2] = template[1] + other[1], sorted(set(template[2]) & set(other[2]))
+    pairs = dict(map(reversed, aligned(template[3], other[3])))
     children, at = [], 0
-    for j, child in enumerate(other[4]):
+    for j, child in enumerate(other[3]):
         if j in pairs:
-            children += template[4][at:pairs[j]]
-            children.append(merge(template[4][pairs[j]], child))
+            children += template[3][at:pairs[j]]
+            children.append(merge(template[3][pairs[j]], child))
             at = pairs[j] + 1
         else:
             children.append(child)
-    template[4] = children + template[4][at:]
+    template[3] = children + template[3][at:]
     return template
 
 
 def constants(template: list, above: str | None = None, least: int = 0) -> list[str]:
-    """Path and mark of each block that most pages share at a place where they otherwise differ."""
-    label, pages, shared, differ, children = template
+    """Path and mark of each block that most of a host's different pages share at a place."""
+    label, pages, shared, children = template
     path = label if above is None else f"{above}/{label}"
     least = least or max(LEAST_PAGES, pages // 2 + 1)  # the root is on all pages
-    own = [f"{path} {m}" for m in shared] if differ and pages >= least else []
+    own = [f"{path} {m}" for m in shared] if pages >= least else []
     return own + [x for c in children for x in constants(c, path, least)]
 
 
@@ -213,13 +238,10 @@ def content_of(blocks: list[tuple[Node, str]]) -> list[tuple[Node, str]]:
 def main_text(page: str, fixed: set[str]) -> str:
     """The content blocks of a page, one a line; ``fixed`` are the ``constants`` of its host.
 
-    An article loses them only before its first and after its last own block, as its paragraphs may well recur.
+    An article keeps them, as its paragraphs may well recur on other pages.
     """
-    blocks = content_of(parse(page)[1])
-    own = [i for i, (node, text) in enumerate(blocks) if not fixed or f"{node.path} {mark(text)}" not in fixed]
-    if blocks and blocks[0][0].main:
-        own = range(own[0], own[-1] + 1) if own else range(len(blocks))
-    return "\n".join(blocks[i][1] for i in own)
+    return "\n".join(text for node, text in content_of(parse(page)[1])
+                     if node.main or f"{node.path} {mark(text)}" not in fixed)
 
 
 def near_copies(left: dict[str, int], right: dict[str, int]) -> bool:

@@ -36,7 +36,7 @@ def test_main_text_without_template(spark):
              (103, "https://c.example/", "<div>No <b>article</b> here<aside>menu</aside></div><!-- cut"), rows[0]]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("_fixed", F.lit(1))
     found = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
-    assert found[3] == "Story 3\nFish & chips 3 now\nx < y 3"  # the line that all pages share is template
+    assert found[3] == "Story 3\nFish & chips 3 now\nx < y 3\nRead on every day."  # an article keeps lines that all pages share
     assert found[100] == "Story 1\nAlone\nRead on every day."
     assert (found[101], found[102], found[103]) == ("", "", "No article here")
     assert page_text.extract_text(pages).count() == len(rows)
@@ -69,7 +69,7 @@ def test_recurring_paragraphs_stay(spark):
 
 
 def test_tree_matching_aligns_most_nodes():
-    tree = lambda label, *children: [label, 1, [], False, list(children)]
+    tree = lambda label, *children: [label, 1, [], list(children)]
     left = [tree("a"), tree("b", tree("x"), tree("y")), tree("c")]
     right = [tree("b"), tree("n"), tree("b", tree("x"), tree("y")), tree("c")]
     assert page_text.aligned(left, right) == [(1, 2), (2, 3)]
