@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.byte_bpe import RANK_FILE, encode_documents
-from kestrel.llm.decontamination import find_benchmark_items
+from kestrel.llm.decontamination import LEAST_CHARS, find_benchmark_items
 from kestrel.llm.language_id import fit_language_model, with_language
 from kestrel.llm.repeated_text import without_repeats
 from kestrel.llm.shingle_join import shingle_components
@@ -50,8 +50,10 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, also one with a few edits."""
-    leaks = find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Drop documents that hold a benchmark item, also one with a few edits.
+
+    Items of a few words may stand in any text by chance and drop nothing."""
+    leaks = find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where(F.col("item_chars") >= LEAST_CHARS)
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
