@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,22 @@ def smallest_labels(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     return label
 
 
+def labels_of_blocks(blocks: Iterable[tuple[np.ndarray, np.ndarray]], n: int) -> np.ndarray:
+    """As ``smallest_labels``, for edges that come in blocks; they are never held all at once."""
+    label, held, size = np.arange(n), [], 0
+
+    def contracted() -> np.ndarray:
+        moved = np.flatnonzero(label != np.arange(n))
+        return smallest_labels(np.concatenate([moved, *(x[0] for x in held)]), np.concatenate([label[moved], *(x[1] for x in held)]), n)
+
+    for block in blocks:
+        held.append(block)
+        size += len(block[0])
+        if size >= BLOCK_EDGES:
+            label, held, size = contracted(), [], 0
+    return contracted()
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each block of edges by one edge from every node to the smallest it reaches there."""
     def forest(held):

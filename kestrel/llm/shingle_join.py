@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.batches import BASE, lean, mix, random_words, span_hashes, text_blocks
-from kestrel.llm.components import connected_components, smallest_labels
+from kestrel.llm.components import connected_components, labels_of_blocks
 from kestrel.llm.storage import stored
 
 WORDS = 5
@@ -97,8 +97,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "n", "key_a", "key_b", "bands"])
 
 
-def linked_pairs(sets: list[np.ndarray], percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of sets whose Jaccard similarity is at least ``percent`` / 100 (T-occurrence search)."""
+def linked_pairs(sets: list[np.ndarray], percent: int = PERCENT) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of sets whose Jaccard similarity is at least ``percent`` / 100 (T-occurrence search), those of one set at a time."""
     sets_n = np.array([len(s) for s in sets])
     order = np.argsort(sets_n, kind="stable")  # each set looks for smaller ones
     size = sets_n[order]
@@ -112,7 +112,6 @@ def linked_pairs(sets: list[np.ndarray], percent: int = PERCENT) -> tuple[np.nda
     tokens[sorted_] = token
     ends = np.cumsum(size)
     smallest = np.searchsorted(size, -(-size * percent // 100))
-    left, right = [], []
 
     def merged(some: np.ndarray, low: int, high: int) -> np.ndarray:
         """How many of the lists hold each set from low to high - 1."""
@@ -146,10 +145,7 @@ def linked_pairs(sets: list[np.ndarray], percent: int = PERCENT) -> tuple[np.nda
                 shared = shared + merged(long, low, q)[near]
         near += low
         good = near[shared * 100 >= percent * (size[q] + size[near] - shared)]
-        left.append(order[good])
-        right.append(np.full(len(good), order[q]))
-    none = np.zeros(0, np.int64)
-    return (np.concatenate(left), np.concatenate(right)) if left else (none, none)
+        yield order[good], np.full(len(good), order[q])
 
 
 def _join_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +154,7 @@ def _join_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         ids = np.array(ids)
         order = np.argsort(ids)
         ids = ids[order]
-        label = smallest_labels(*linked_pairs([sets[i] for i in order]), len(ids))
+        label = labels_of_blocks(linked_pairs([sets[i] for i in order]), len(ids))
         far = np.flatnonzero(label != np.arange(len(ids)))
         return pa.RecordBatch.from_arrays([pa.array(ids[far]), pa.array(ids[label[far]])], ["a", "b"])
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.components import connected_components, smallest_labels
+from kestrel.llm.components import connected_components, labels_of_blocks
 from kestrel.llm.storage import stored
 
 LEAST_COSINE = 0.93
@@ -24,7 +24,7 @@ SHARD_ROWS = 8192
 #: Graph neighbours of a vector, twice as many on the lowest layer.
 NEIGHBOURS = 12
 BEAM = 32
-#: Share of the links of audited vectors that a search must find, and how many are audited per search.
+#: Share of an audited vector's links that a search must find on average, and how many vectors with links are audited.
 LEAST_RECALL, AUDITED = 0.98, 64
 BATCH = 256
 
@@ -150,6 +150,24 @@ class SmallWorld:
         return np.where(sims > -np.inf, ids, -1), sims
 
 
+def audit_sample(exact: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Queries drawn at random until ``AUDITED`` of them have links, and those links by brute force.
+
+    A query's link to itself doesn't count."""
+    order, chosen, truth = np.random.default_rng(len(queries)).permutation(len(queries)), [], []
+    for start in range(0, len(order), AUDITED):
+        part = order[start:start + AUDITED]
+        links = queries[part] @ exact.T >= least
+        if queries is exact:
+            links[np.arange(len(part)), part] = False
+        some = links.any(1)
+        chosen.append(part[some])
+        truth.append(links[some])
+        if sum(map(len, chosen)) >= AUDITED:
+            break
+    return np.concatenate(chosen), np.concatenate(truth)
+
+
 def linked(world: SmallWorld, exact: np.ndarray, queries: np.ndarray, least: float) -> np.ndarray:
     """Boolean matrix: which indexed vectors each query (double precision, unit length) is linked to.
 
@@ -157,8 +175,7 @@ def linked(world: SmallWorld, exact: np.ndarray, queries: np.ndarray, least: flo
     all are when the audited queries miss too many of the links that brute force finds.
     """
     n, out = len(exact), np.zeros((len(queries), len(exact)), bool)
-    audited = np.random.default_rng(len(queries)).permutation(len(queries))[:AUDITED]
-    truth = queries[audited] @ exact.T >= least
+    audited, truth = audit_sample(exact, queries, least)
     beam, open_ = BEAM, np.arange(len(queries))
     floor = least - 1e-4  # single precision while searching
     while True:
@@ -178,7 +195,7 @@ def linked(world: SmallWorld, exact: np.ndarray, queries: np.ndarray, least: flo
             full.append(part[(sims >= floor).all(1)])
         open_, beam = np.concatenate(full), beam * 4
         if not len(open_):
-            if (out[audited] & truth).sum() >= LEAST_RECALL * truth.sum():
+            if not len(audited) or ((out[audited] & truth).sum(1) / truth.sum(1)).mean() >= LEAST_RECALL:
                 return out  # the audit is passed
             open_ = np.arange(len(queries))
 
@@ -189,13 +206,27 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
-def _found(ids: np.ndarray, links: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    """Rows (id, links, low) of the linked vectors; ``low`` is the smallest id reached over the links (a, b)."""
+def weighed(links: np.ndarray, columns: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many vectors each row is linked to, and each column; ``columns`` and ``rows`` say how many each stands for."""
+    parts = [slice(start, start + BATCH) for start in range(0, len(links), BATCH)]  # numpy would widen the whole matrix
+    return np.concatenate([links[p] @ columns for p in parts]), sum(rows[p] @ links[p] for p in parts)
+
+
+def _found(ids: np.ndarray, counts: np.ndarray, links: np.ndarray, first: int = 0) -> pa.RecordBatch:
+    """Rows (id, links, low) of the linked vectors; ``counts`` are their links, ``low`` is the smallest id reached over them.
+
+    ``links`` is a matrix whose columns are the first ids and whose rows are those from ``first`` on."""
     order = np.argsort(ids, kind="stable")
     rank = np.argsort(order, kind="stable")
-    low = ids[order][smallest_labels(rank[a], rank[b], len(ids))][rank]
-    keep = np.unique(np.concatenate([a, b]))
-    return pa.RecordBatch.from_arrays([pa.array(ids[keep]), pa.array(links[keep]), pa.array(low[keep])], ["id", "links", "low"])
+
+    def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for start in range(0, len(links), BATCH):
+            row, column = np.nonzero(links[start:start + BATCH])
+            yield rank[row + start + first], rank[column]
+
+    low = ids[order][labels_of_blocks(pairs(), len(ids))][rank]
+    keep = np.flatnonzero(counts)
+    return pa.RecordBatch.from_arrays([pa.array(ids[keep]), pa.array(counts[keep]), pa.array(low[keep])], ["id", "links", "low"])
 
 
 class _Shard:
@@ -209,13 +240,12 @@ class _Shard:
         links = linked(self.world, self.exact, self.exact, self.least)
         links |= links.T
         np.fill_diagonal(links, False)
-        return _found(self.ids, links @ self.copies, *np.nonzero(links))
+        return _found(self.ids, weighed(links, self.copies, self.copies)[0], links)
 
     def guests(self, ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
         links = linked(self.world, self.exact, vectors, self.least)
-        guest, own = np.nonzero(links)
-        return _found(np.concatenate([self.ids, ids]), np.concatenate([copies @ links, links @ self.copies]),
-                      own, guest + len(self.ids))
+        of_guests, of_own = weighed(links, self.copies, copies)
+        return _found(np.concatenate([self.ids, ids]), np.concatenate([of_own, of_guests]), links, len(self.ids))
 
 
 def _search_shards(least: float):
