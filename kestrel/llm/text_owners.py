@@ -31,7 +31,6 @@ BATCH_BYTES = 4 << 20
 #: Rows of a task are numbered from its partition's number times this.
 TASK_ROWS = 1 << 36
 
-TEXTS = "row long, owner long, owner_row long, size long, length long, hash long, text binary"
 OWNERS = "row long, owner long, owner_row long, size long, sha256 binary, text binary, length long, hash long"
 
 
@@ -183,7 +182,7 @@ def _own_texts(largest: bool, trie_bytes: int):
 
 
 def _merge_texts(largest: bool, trie_bytes: int):
-    """Rows as in ``TEXTS``: the final owner for each place, or the text again where its subtree is handed on.
+    """Rows (row, owner, owner_row, size, length, hash, text): the final owner for each place, or the text again where its subtree is handed on.
 
     For those, ``length`` and ``hash`` name the subtree."""
     schema = pa.schema([("row", pa.int64()), ("owner", pa.int64()), ("owner_row", pa.int64()), ("size", pa.int64()),
