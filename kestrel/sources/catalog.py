@@ -4,12 +4,13 @@ crawler that infers separator and schema before registering."""
 from __future__ import annotations
 
 import posixpath
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.functions.paths import relative_path
+from kestrel.functions.paths import uri_to_path
 
 # Separators the crawler tries, in order of preference.
 CANDIDATE_SEPARATORS = ["\t", "|", ","]
@@ -30,40 +31,71 @@ def register_delimited_table(spark: SparkSession, database: str, table: str, pat
     name = f"{_quote(database)}.{_quote(table)}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(
-        f"{database}.{table}", path=path, source="csv", schema=schema,
+        name, path=path, source="csv", schema=schema,
         sep=sep, header="false", quote="", mode="FAILFAST",
         ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     return f"{database}.{table}"
 
 
-def sniff_separator(spark: SparkSession, path: str) -> str:
-    """The first candidate separator found on every non-blank line of the files.
-
-    One aggregation pass over all lines; nothing is sampled.
-    """
-    lines = spark.read.text(path).where(F.trim("value") != "")
-    counts = lines.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(F.col("value").contains(sep)).alias(f"s{i}")
-          for i, sep in enumerate(CANDIDATE_SEPARATORS)]).first()
-    for i, sep in enumerate(CANDIDATE_SEPARATORS):
-        if counts["n"] and counts[f"s{i}"] == counts["n"]:
-            return sep
-    return ","
-
-
-def list_table_folders(spark: SparkSession, root: str) -> dict[str, str]:
-    """Map each sub-folder of ``root`` that holds files to its path, by a table name made of
-    its path below ``root`` (``a/b`` gives ``a_b``, with a number added if that is taken).
-
-    The listing is done by the file source (only paths are read, not contents).
-    """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .select(F.regexp_replace("path", "/[^/]*$", "").alias("folder")).distinct())
+# Types the crawler tries, in order of preference, with what a field of each looks like.
+FIELD_TYPES = {
+    "int": r"^[+-]?\d+$",
+    "bigint": r"^[+-]?\d+$",
+    "decimal(38,0)": r"^[+-]?\d+$",
+    "double": r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$",
+    "date": r"^\d{4}-\d{2}-\d{2}$",
+    "timestamp": r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$",
+    "boolean": r"^(?i)(true|false)$",
+}
+
+
+def _separator(lines: Column) -> Column:
+    """The first candidate found on every one of ``lines``; a comma if there is none. An aggregate."""
+    chosen = F.lit(",")
+    for sep in reversed(CANDIDATE_SEPARATORS):
+        chosen = F.when(F.bool_and(lines.contains(sep)), F.lit(sep)).otherwise(chosen)
+    return chosen
+
+
+def _fields(line: Column, separator: Column) -> Column:
+    """``line`` cut at its table's separator."""
+    cut = F.array(line)
+    for sep in CANDIDATE_SEPARATORS:
+        cut = F.when(separator == sep, F.split(line, re.escape(sep), -1)).otherwise(cut)
+    return cut
+
+
+def _merged_type(field: Column) -> Column:
+    """The first type that fits every non-empty ``field``; string if none does or all are empty. An aggregate."""
+    merged = F.lit("string")
+    for kind, looks in reversed(FIELD_TYPES.items()):
+        fits = F.when(field != "", field.rlike(looks) & field.try_cast(kind).isNotNull())
+        merged = F.when(F.bool_and(fits), F.lit(kind)).otherwise(merged)
+    return merged
+
+
+def infer_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Separator and column types of the delimited files in each folder below ``root``.
+
+    Two passes over all lines of all folders, in one job: the first finds each folder's separator, the second merges
+    the types of its fields by folder and position. Nothing is sampled; blank lines don't count. One row per folder
+    and column: folder, separator, row_count, position, data_type."""
+    lines = (spark.read.option("recursiveFileLookup", "true").text(root).where(F.trim("value") != "")
+             .select(F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder"), "value"))
+    folders = lines.groupBy("folder").agg(_separator(F.col("value")).alias("separator"), F.count("value").alias("row_count"))
+    fields = lines.join(folders, "folder").select(
+        "folder", "separator", "row_count", F.posexplode(_fields(F.col("value"), F.col("separator"))).alias("position", "field"))
+    return fields.groupBy("folder", "separator", "row_count", "position").agg(_merged_type(F.col("field")).alias("data_type"))
+
+
+def name_tables(folders: list[str], root: str) -> dict[str, str]:
+    """Map a table name to each folder, made of its path below ``root`` (``a/b c`` gives ``a_b_c``, with a
+    number added if that is taken)."""
+    base_path = root.split(":", 1)[-1].rstrip("/") + "/"
     found: dict[str, str] = {}
-    rows = files.select("folder", relative_path(F.col("folder"), root).alias("below")).orderBy("folder")
-    for folder, below in rows.collect():
-        name = base = below.strip("/").replace("/", "_") or posixpath.basename(folder)
+    for folder in sorted(folders):
+        below = folder.split(base_path, 1)[-1] if base_path in folder else posixpath.basename(folder)
+        name = base = re.sub(r"[^A-Za-z0-9_]", "_", below.strip("/"))
         number = 1
         while name.lower() in map(str.lower, found):
             number += 1
@@ -73,26 +105,20 @@ def list_table_folders(spark: SparkSession, root: str) -> dict[str, str]:
 
 
 def crawl_tables(spark: SparkSession, root: str, database: str) -> DataFrame:
-    """Register every sub-folder of ``root`` as a table with an inferred schema.
+    """Register every folder below ``root`` that holds delimited lines as a table with an inferred schema.
 
-    For each folder the separator is detected, the schema inferred from all of its
-    lines, and an external table created. Returns one row per table column:
-    table_name, position, column_name, data_type, separator and row_count.
+    However many folders there are, one job infers all schemas (see ``infer_tables``); what reaches the driver is one
+    row for each column. Returns these: table_name, position, column_name, data_type, separator and row_count.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
-    described, counts = [], None
-    for table, folder in list_table_folders(spark, root).items():
-        sep = sniff_separator(spark, folder)
-        inferred = (spark.read.option("sep", sep).option("header", "false").option("quote", "")
-                    .option("inferSchema", "true").csv(folder).schema)
-        name = register_delimited_table(spark, database, table, folder, inferred, sep)
-        for pos, field in enumerate(inferred.fields):
-            described.append((table, pos, field.name, field.dataType.simpleString(), sep))
-        count = spark.table(name).groupBy().count().select(
-            F.lit(table).alias("table_name"), F.col("count").alias("row_count"))
-        counts = count if counts is None else counts.unionByName(count)
-    meta = spark.createDataFrame(
-        described, "table_name string, position int, column_name string, data_type string, separator string")
-    if counts is None:
-        return meta.withColumn("row_count", F.lit(None).cast("bigint"))
-    return meta.join(counts, "table_name").orderBy("table_name", "position")
+    columns: dict[str, list] = {}
+    for row in infer_tables(spark, root).collect():
+        columns.setdefault(uri_to_path(row["folder"]), []).append(row)
+    described = []
+    for table, folder in name_tables(list(columns), root).items():
+        found = sorted(columns[folder], key=lambda r: r["position"])
+        schema = T.StructType([T.StructField(f"_c{r['position']}", T.DataType.fromDDL(r["data_type"])) for r in found])
+        register_delimited_table(spark, database, table, folder, schema, found[0]["separator"])
+        described += [(table, r["position"], f"_c{r['position']}", r["data_type"], r["separator"], r["row_count"]) for r in found]
+    return spark.createDataFrame(described, "table_name string, position int, column_name string, data_type string, "
+                                            "separator string, row_count bigint").orderBy("table_name", "position")

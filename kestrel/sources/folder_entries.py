@@ -86,7 +86,8 @@ def _opened(deep: bool):
         for batch in batches:
             yield batch.filter(pa.compute.invert(batch.column(1)))
             for path in batch.filter(batch.column(1)).column(0).to_pylist():
-                yield from entries(path, deep)
+                for part in entries(path, deep):
+                    yield part.cast(batch.schema)  # the session's time zone, as in the batch that came in
 
     return work
 
@@ -100,3 +101,18 @@ def all_files(spark: SparkSession, folder: str) -> DataFrame:
     for level in range(DEALT_LEVELS):
         found = found.repartition("path").mapInArrow(_opened(deep=level == DEALT_LEVELS - 1), ENTRY)
     return found.select(F.col("path"), "length", "modified")
+
+
+def data_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The data files in ``folder`` and below it, as they are now: path, length, modified.
+
+    The folders are opened in tasks, and no list of files is kept on the driver. Markers, checksums and other files
+    that Spark's readers skip (names that begin with ``.`` or ``_``) are left out; empty files are not."""
+    folder = folder.rstrip("/")
+    found = spark.range(1).select(F.lit(folder).alias("path"), F.lit(True).alias("folder"), F.lit(0).cast("long").alias("length"),
+                                  F.lit(None).cast("timestamp").alias("modified")).mapInArrow(_opened(deep=False), ENTRY)
+    for level in range(DEALT_LEVELS):
+        found = (found.repartition(spark.sparkContext.defaultParallelism, "path")
+                 .mapInArrow(_opened(deep=level == DEALT_LEVELS - 1), ENTRY))
+    below = F.substring(F.col("path"), len(folder) + 1, 1 << 30)
+    return found.where(~below.rlike(r"/(\.|_[^/=]*(/|$))")).select("path", "length", "modified")

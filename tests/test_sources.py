@@ -74,7 +74,6 @@ def test_gzip_prefix_and_folders_of_the_same_name(spark, tmp_dir):
     import gzip
     import os
 
-    from kestrel.sources.catalog import list_table_folders
     from kestrel.sources.warehouse_load import read_gzip_prefix
     for path in ("a/raw/part-1.gz", "b/raw/part-1.gz"):
         os.makedirs(os.path.dirname(f"{tmp_dir}/{path}"))
@@ -83,4 +82,32 @@ def test_gzip_prefix_and_folders_of_the_same_name(spark, tmp_dir):
     with open(f"{tmp_dir}/a/raw/part-2.txt", "w") as f:
         f.write("2\n")
     assert [r.n for r in read_gzip_prefix(spark, f"{tmp_dir}/a/raw", "part-", "n int").collect()] == [1]
-    assert set(list_table_folders(spark, tmp_dir)) == {"a_raw", "b_raw"}
+    assert {r.table_name for r in crawl_tables(spark, tmp_dir, "test_crawl_names").collect()} == {"a_raw", "b_raw"}
+
+
+def crawl_jobs(spark, root, database):
+    """The crawled columns and the number of jobs that it took to find them."""
+    spark.sparkContext.setJobGroup(database, "crawl")
+    try:
+        found = crawl_tables(spark, root, database)
+        return found, len(spark.sparkContext.statusTracker().getJobIdsForGroup(database))
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+
+
+def test_crawler_merges_types_of_all_files_and_needs_no_job_per_folder(spark, tmp_dir):
+    few, many = f"{tmp_dir}/few", f"{tmp_dir}/many"
+    write(f"{few}/one/a.txt", "1\n")
+    write(f"{many}/mixed types/a.txt", "1|2|x|2020-01-01|true|2020-01-03|\n\n")
+    write(f"{many}/mixed types/b.txt", "3000000000|2.5|7||FALSE|2020-01-01 10:00:00|\n|-1e3|8|2021-12-31|true|2020-01-02|\n")
+    for i in range(12):
+        write(f"{many}/t{i}/a.txt", "1,a\n2,b\n")
+    _, jobs_few = crawl_jobs(spark, few, "test_crawl_few")
+    found, jobs_many = crawl_jobs(spark, many, "test_crawl_many")
+    assert jobs_many <= jobs_few
+    rows = found.where("table_name = 'mixed_types'").collect()
+    assert [r.data_type for r in rows] == ["bigint", "double", "string", "date", "boolean", "timestamp", "string"]
+    assert {(r.separator, r.row_count) for r in rows} == {("|", 3)}
+    table = spark.table("test_crawl_many.mixed_types")
+    assert sorted(table.select("_c0", "_c1").collect(), key=str) == sorted([(1, 2.0), (3000000000, 2.5), (None, -1000.0)], key=str)
+    assert found.where("table_name like 't%' and row_count = 2 and separator = ','").count() == 24
