@@ -44,3 +44,20 @@ def path_column(path: str) -> Column:
 def project_paths(df: DataFrame, paths: dict[str, str]) -> DataFrame:
     """Select nested paths under new names: ``{"first_actor": "info.actors[0]"}``."""
     return df.select(*[path_column(path).alias(name) for name, path in paths.items()])
+
+
+def open_path_column(item: str, path: str, data_type: str) -> Column:
+    """The value at ``path`` of a variant column, whose items need no declared shape.
+
+    NULL where the path is missing, where a step meets a value of another kind, and where the value
+    doesn't fit ``data_type``."""
+    steps = [f"[{m.group(2)}]" if m.group(2) else f"['{m.group(1)}']" for m in _STEP.finditer(path)]
+    if not steps:
+        raise ValueError(f"bad path {path!r}")
+    return F.try_variant_get(F.col(item), "$" + "".join(steps), data_type)
+
+
+def project_open_paths(df: DataFrame, item: str, paths: dict[str, tuple[str, str]]) -> DataFrame:
+    """Replace the variant column ``item`` by typed paths: ``{"first_actor": ("info.actors[0]", "string")}``."""
+    return df.select(*[open_path_column(item, path, kind).alias(name) for name, (path, kind) in paths.items()],
+                     *[F.col(c) for c in df.columns if c != item])

@@ -20,10 +20,10 @@ from kestrel.operators.keyed import (
     local_index,
     split_null_keys,
 )
-from kestrel.operators.projection import project_paths
+from kestrel.operators.projection import project_open_paths, project_paths
 from kestrel.sinks.versioned import PutTable
 from kestrel.sources.csv_files import read_header_csv
-from kestrel.sources.json_items import read_json_array
+from kestrel.sources.json_items import read_json_array, read_open_array
 from kestrel.sources.tables import read_table
 
 MOVIE_KEYS = ["year", "title"]
@@ -85,6 +85,16 @@ def movie_info_projection(movies: DataFrame) -> DataFrame:
                                   "first_actor": "info.actors[0]", "rating": "info.rating"})
 
 
+def open_movie_info_projection(spark: SparkSession, path: str) -> DataFrame:
+    """The same attributes straight from landed JSON arrays, without a declared item shape.
+
+    Only the projected attributes take part in choosing each movie's latest put."""
+    puts = project_open_paths(read_open_array(spark, path), "item", {
+        "year": ("year", "bigint"), "title": ("title", "string"), "genres": ("info.genres", "array<string>"),
+        "first_actor": ("info.actors[0]", "string"), "rating": ("info.rating", "decimal(3,1)")})
+    return latest_puts(puts, MOVIE_KEYS, "put_order").drop("put_order")
+
+
 def movies_decade_scan(movies: DataFrame, low: int = 1950, high: int = 1959) -> DataFrame:
     """Every item with ``low <= year <= high``, with its rating; a full scan, no paging."""
     return movies.where(F.col("year").between(low, high)).select(

@@ -38,6 +38,13 @@ def read_json_array(spark: SparkSession, path: str, item_schema: T.StructType) -
     return found.select(item.alias("item"), F.struct("file", "pos").alias("put_order")).select("item.*", "put_order")
 
 
+def read_open_array(spark: SparkSession, path: str) -> DataFrame:
+    """Items of JSON array files as variants, for items whose shape is not known: item, put_order.
+
+    Objects keep all their attributes, whatever their types; a malformed item fails the read."""
+    return json_items(spark, path).select(F.parse_json("text").alias("item"), F.struct("file", "pos").alias("put_order"))
+
+
 def read_typed_items(spark: SparkSession, path: str, table: str,
                      schema: T.StructType) -> DataFrame:
     """Decode batch-put files ``{table: [{"PutRequest": {"Item": {...}}}]}`` into typed rows.

@@ -257,6 +257,16 @@ def test_project_paths_and_sorted_report(spark):
     assert [r.title for r in sorted_report(df, ["title"], limit=1).collect()] == ["A"]
 
 
+def test_paths_of_items_without_a_declared_shape(spark, tmp_dir):
+    with open(f"{tmp_dir}/items.json", "w") as f:
+        f.write("""[{"year": 1990, "title": "A", "info": {"actors": ["a1"], "rating": 7.5, "genres": ["X", "Y"]}},
+                    {"year": 1990, "title": "B", "info": {"actors": "none", "rating": "unrated"}, "extra": [1, {"a": 2}]},
+                    {"year": 1990, "title": "C", "info": null},
+                    {"year": 1990, "title": "A", "info": {"actors": [], "rating": 8}}, {"title": "no key"}]""")
+    got = sorted(tuple(r) for r in kt.open_movie_info_projection(spark, tmp_dir).collect())
+    assert got == [(1990, "A", None, None, decimal.Decimal("8.0")), (1990, "B", None, None, None), (1990, "C", None, None, None)]
+
+
 def test_latest_put_is_an_aggregate_not_a_window(spark, sf001):
     plan = kt.movies_from_tables(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "partial_max_by" in plan and "Window" not in plan
