@@ -37,16 +37,16 @@ def register_delimited_table(spark: SparkSession, database: str, table: str, pat
     return f"{database}.{table}"
 
 
-# Types the crawler tries, in order of preference, with what a field of each looks like.
-FIELD_TYPES = {
-    "int": r"^[+-]?\d+$",
-    "bigint": r"^[+-]?\d+$",
-    "decimal(38,0)": r"^[+-]?\d+$",
-    "double": r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$",
-    "date": r"^\d{4}-\d{2}-\d{2}$",
-    "timestamp": r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$",
-    "boolean": r"^(?i)(true|false)$",
-}
+# What a field of each type looks like, by families. Within a family, a type also holds all values of those before it.
+FIELD_TYPES = [
+    {"int": r"^[+-]?\d+$",
+     "bigint": r"^[+-]?\d+$",
+     "decimal(38,0)": r"^[+-]?\d+$",
+     "double": r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"},
+    {"date": r"^\d{4}-\d{2}-\d{2}$",
+     "timestamp": r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"},
+    {"boolean": r"^(?i)(true|false)$"},
+]
 
 
 def _separator(lines: Column) -> Column:
@@ -65,27 +65,44 @@ def _fields(line: Column, separator: Column) -> Column:
     return cut
 
 
-def _merged_type(field: Column) -> Column:
-    """The first type that fits every non-empty ``field``; string if none does or all are empty. An aggregate."""
-    merged = F.lit("string")
-    for kind, looks in reversed(FIELD_TYPES.items()):
-        fits = F.when(field != "", field.rlike(looks) & field.try_cast(kind).isNotNull())
-        merged = F.when(F.bool_and(fits), F.lit(kind)).otherwise(merged)
-    return merged
+def _narrowest_type(field: Column) -> Column:
+    """Family and place in it of the first type that fits ``field``, as 10 * family + place; -1 if none does, null if
+    the field is empty."""
+    narrowest = F.when(field == "", F.lit(None).cast("int"))
+    for family, types in enumerate(FIELD_TYPES):
+        for place, (kind, looks) in enumerate(types.items()):
+            narrowest = narrowest.when(field.rlike(looks) & field.try_cast(kind).isNotNull(), F.lit(10 * family + place))
+    return narrowest.otherwise(F.lit(-1))
+
+
+def _merged_type(narrowest: Column) -> Column:
+    """The first type that fits every non-empty field, from the fields' narrowest types; string if none does or all
+    are empty. An aggregate."""
+    first, last = F.min(narrowest), F.max(narrowest)
+    merged = F.when(F.floor(first / 10) != F.floor(last / 10), F.lit("string"))
+    for family, types in enumerate(FIELD_TYPES):
+        for place, kind in enumerate(types):
+            merged = merged.when(last == 10 * family + place, F.lit(kind))
+    return merged.otherwise(F.lit("string"))
 
 
 def infer_tables(spark: SparkSession, root: str) -> DataFrame:
     """Separator and column types of the delimited files in each folder below ``root``.
 
     Two passes over all lines of all folders, in one job: the first finds each folder's separator, the second merges
-    the types of its fields by folder and position. Nothing is sampled; blank lines don't count. One row per folder
+    the types of its fields by folder and position. The separators, one row per folder, are sent to all tasks, so a
+    folder's lines stay in the tasks that read them. Nothing is sampled; blank lines don't count. One row per folder
     and column: folder, separator, row_count, position, data_type."""
+    path = F.col("_metadata.file_path")
+    folder = F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
     lines = (spark.read.option("recursiveFileLookup", "true").text(root).where(F.trim("value") != "")
-             .select(F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder"), "value"))
+             .select(folder.alias("folder"), "value"))
     folders = lines.groupBy("folder").agg(_separator(F.col("value")).alias("separator"), F.count("value").alias("row_count"))
-    fields = lines.join(folders, "folder").select(
+    fields = lines.join(F.broadcast(folders), "folder").select(
         "folder", "separator", "row_count", F.posexplode(_fields(F.col("value"), F.col("separator"))).alias("position", "field"))
-    return fields.groupBy("folder", "separator", "row_count", "position").agg(_merged_type(F.col("field")).alias("data_type"))
+    return (fields.withColumn("narrowest", _narrowest_type(F.col("field")))
+            .groupBy("folder", "separator", "row_count", "position")
+            .agg(_merged_type(F.col("narrowest")).alias("data_type")))
 
 
 def name_tables(folders: list[str], root: str) -> dict[str, str]:

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from kestrel.functions.genres import FLAG_COLUMNS
-from kestrel.sources.catalog import crawl_tables, register_delimited_table
+from kestrel.sources.catalog import crawl_tables, infer_tables, register_delimited_table
 from kestrel.sources.delimited import RATINGS_SCHEMA, read_movies, read_ratings, read_viewers
 
 
@@ -111,3 +111,18 @@ def test_crawler_merges_types_of_all_files_and_needs_no_job_per_folder(spark, tm
     table = spark.table("test_crawl_many.mixed_types")
     assert sorted(table.select("_c0", "_c1").collect(), key=str) == sorted([(1, 2.0), (3000000000, 2.5), (None, -1000.0)], key=str)
     assert found.where("table_name like 't%' and row_count = 2 and separator = ','").count() == 24
+
+
+def test_crawled_lines_stay_in_the_tasks_that_read_them(spark, tmp_dir):
+    write(f"{tmp_dir}/large/a.txt", "1,2020-01-01,9\n" * 50 + "x,7,99999999999999999999\n")
+    write(f"{tmp_dir}/small/a.txt", "1|a\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = infer_tables(spark, tmp_dir)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        types = {(r.separator, r.position): r.data_type for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert types == {(",", 0): "string", (",", 1): "string", (",", 2): "decimal(38,0)", ("|", 0): "int", ("|", 1): "string"}
