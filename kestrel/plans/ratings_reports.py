@@ -111,12 +111,16 @@ def movie_count_by_occupation_genre(ratings: DataFrame, movies: DataFrame,
 
 
 def user_preferred_movies(ratings: DataFrame, movies: DataFrame, viewers: DataFrame) -> DataFrame:
-    """Each rating of a frequently rated movie (>= 10 rows) with viewer, movie and genre."""
+    """Each rating of a frequently rated movie (>= 10 rows) with viewer, movie and genre.
+
+    The movies come last, as their genres multiply the ratings: no multiplied row is shuffled.
+    """
     frequent = frequent_keys(ratings, "movie_id", 10)
     genres = genre_rows(movies, keep_flag=True, carry=("title", "release_dt")).join(frequent, "movie_id")
+    rated = ratings.select("user_id", "movie_id", "rating").join(
+        viewers.select("user_id", "age", "gender", "occupation", "zip_code"), "user_id")
     return (
-        join_spread(ratings.select("user_id", "movie_id", "rating"), genres, "movie_id")
-        .join(viewers.select("user_id", "age", "gender", "occupation", "zip_code"), "user_id")
+        join_spread(rated, genres, "movie_id")
         .select("user_id", "age", "gender", "occupation", "zip_code", "movie_id", "title",
                 "release_dt", "genre", F.col("total").cast("int").alias("total"), "rating")
     )

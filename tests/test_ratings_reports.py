@@ -149,3 +149,32 @@ def test_rows_of_a_hot_movie_meet_the_keys_in_several_tasks(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before[0])
         spark.conf.set("spark.sql.adaptive.enabled", before[1])
     assert sum(r["count"] for r in tasks) == 3600 and len(tasks) >= 4
+
+
+def test_preferences_multiply_by_genre_after_all_shuffles_and_json_is_compressed(spark, tmp_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from kestrel.functions.genres import FLAG_COLUMNS
+    from kestrel.plans.ratings_reports import user_preferred_movies
+    from kestrel.sinks.files import write_parquet_and_json
+    ratings = spark.range(40).select(F.col("id").alias("user_id"), (F.col("id") % 1 + 1).alias("movie_id"), F.lit(4.0).alias("rating"))
+    movies = spark.range(1, 2).select(F.col("id").alias("movie_id"), F.lit("A").alias("title"), F.lit("").alias("release_dt"),
+                                      *[F.lit(int(i < 3)).alias(flag) for i, flag in enumerate(FLAG_COLUMNS)])
+    viewers = spark.range(40).select(F.col("id").alias("user_id"), F.lit(30).alias("age"), F.lit("F").alias("gender"),
+                                     F.lit("writer").alias("occupation"), F.lit("00501").alias("zip_code"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        table = user_preferred_movies(ratings, movies, viewers)
+        top_join = table._jdf.queryExecution().optimizedPlan().toString().split("Join Inner, ")[1].split("\n")[0]
+        parquet, json = write_parquet_and_json(table, f"{tmp_dir}/out")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "movie_id" in top_join and "user_id" not in top_join
+    files = [name for name in os.listdir(json) if name.startswith("part-")]
+    assert files and all(name.endswith(".json.gz") for name in files)
+    written = spark.read.parquet(parquet)
+    again = spark.read.schema(written.schema).json(json)
+    assert written.count() == 120 and written.exceptAll(again).isEmpty() and again.exceptAll(written).isEmpty()
