read_typed_items: items are cut out of their files once

Symptom: The batch-put files were read and cut into items again for the check of the type tags and for the rows, eight scans in all.
Evidence: With 150,000 puts the query read 15.3 million pieces of text, took 123 CPU seconds and shuffled 59 MB, 40 MB of it items that met their table's name.
Fix: Items are kept once they are cut out, items that run over a split are put together once, and the few table names of each file go to the items. Readers of JSON arrays cut out their items in the same way, when they are called.
Effect: at 1 GB of input CPU 1188 -> 514 s, shuffle 0.59 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 1.17 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5897 -> 2357 s, shuffle 3.57 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 27.06 -> 7.05 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1210 -> 487 s, shuffle 0.59 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 1.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -59,7 +59,8 @@ def read_typed_items(spark: SparkSession, path: str, table: str,
         F.array_sort(F.collect_list(F.struct("pos", name.alias("table")))).alias("tables"))
     own = F.element_at(F.filter("tables", lambda x: x["pos"] <= F.col("pos")), -1)["table"]
     request = T.StructType([T.StructField("PutRequest", T.StructType([T.StructField("Item", T.MapType(T.StringType(), TAG))]))])
-    items = found.join(begun, "file").where(own == table).select(
+    # sent to all tasks, as the items' text would be shuffled otherwise
+    items = found.join(F.broadcast(begun), "file").where(own == table).select(
         F.from_json("text", request, {"mode": "FAILFAST"})["PutRequest"]["Item"].alias("item"))
 
     entries = items.select(F.explode("item").alias("attribute", "value"))

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import materialize
+
 ESCAPED = re.compile(r"\\.", re.DOTALL)
 #: What may follow a file's last item, without its braces and spaces: closing brackets and empty arrays.
 REST = r'^(\{?"[^"]*":\[|\],"[^"]*":\[|\[)*\]$'
@@ -102,7 +104,7 @@ def json_items(spark: SparkSession, path: str, level: int = 1) -> DataFrame:
 
     Level 1 means the objects of a top-level array, level 2 those of arrays within a top-level object. ``pos`` orders a
     file's items, ``lead`` is what stands before an item: a comma, or the beginning of its array. The read fails for
-    files that end early.
+    files that end early. The items are cut out at once and kept, so looking at them several times reads no file again.
     """
     pieces = spark.read.option("lineSep", "}").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value")
@@ -114,6 +116,7 @@ def json_items(spark: SparkSession, path: str, level: int = 1) -> DataFrame:
     # one row for each split of a file; sent to all tasks, as a shuffle would take the pieces out of their order
     found = pieces.join(F.broadcast(splits), ["file", "block"]).select("file", "block", "inside", "depth", "value").mapInArrow(
         _items(level), "file string, block long, part long, pos long, ended boolean, text string")
+    found = materialize(found)  # whole items and cut ones go different ways from here
 
     whole = (F.col("part") == 1) | (F.col("ended") & (F.col("block") == 0))
     order = Window.partitionBy("file").orderBy("block", "part").rowsBetween(Window.unboundedPreceding, -1)
@@ -124,7 +127,8 @@ def json_items(spark: SparkSession, path: str, level: int = 1) -> DataFrame:
     rest = F.regexp_replace("text", r"[\s}]", "")
     joined = joined.where(F.when(F.col("ended") | rest.rlike(REST), F.col("ended")).otherwise(
         F.raise_error(F.concat(F.lit("not a complete JSON document: "), "file")).cast("boolean")))
-    items = found.where(whole).select("file", "pos", whole.alias("ended"), "text").unionByName(joined.select("file", "pos", "ended", "text"))
+    joined = materialize(joined.select("file", "pos", "ended", "text"))  # one or two for each split
+    items = found.where(whole).select("file", "pos", whole.alias("ended"), "text").unionByName(joined)
     # the item begins at its first brace; before the first item of an inner array stands the brace of the document
     lead = F.regexp_extract("text", r'^(\s*(?:(?:(?:\{|\]\s*,)\s*"(?:[^"\\]|\\.)*"\s*:\s*\[\s*)+|[\[,]\s*))\{', 1)
     # A caller's filters may look at rows that are no whole items before those are gone, so they have no text and fail nothing.

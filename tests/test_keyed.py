@@ -4,6 +4,7 @@ string-order and nested-path traps."""
 import decimal
 import json
 import os
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -339,3 +340,15 @@ def test_typed_items_of_several_tables_in_one_file(spark, tmp_dir, small_splits)
     for table, ids in (("Product", range(40)), ("Forum", range(40, 90)), ("None", []), ("Other", [])):
         rows = read_typed_items(spark, tmp_dir, table, schema).collect()
         assert sorted((r.id, r.name) for r in rows) == [(i, MISLEADING[i % 11]) for i in ids]
+
+
+def test_typed_items_are_cut_out_of_their_files_once(spark, tmp_dir, small_splits):
+    """Made-up puts: repeated ones, one without attributes and some longer than a split."""
+    puts = [{"id": {"N": str(i // 2)}, "name": {"S": MISLEADING[i // 2 % 11] * (400 if i == 20 else 1)}} for i in range(60)] + [{}]
+    for name, some in (("a", puts), ("b", puts[:3])):
+        with open(os.path.join(tmp_dir, f"{name}.json"), "w", encoding="utf-8") as f:
+            json.dump({"Product": [{"PutRequest": {"Item": item}} for item in some]}, f)
+    rows = read_typed_items(spark, tmp_dir, "Product", spark.createDataFrame([], "id long, name string").schema)
+    assert "FileScan text" not in rows._jdf.queryExecution().executedPlan().toString()
+    expected = [(int(p["id"]["N"]), p["name"]["S"]) if p else (None, None) for p in puts + puts[:3]]
+    assert Counter(map(tuple, rows.collect())) == Counter(expected)
