ratings_to_search_index: raw files are parsed once for the three reports

Symptom: The rating log was parsed four times, the film catalog three times and the viewers twice.
Evidence: With 15 million ratings, 2,107 MB and 118 million rows were read and the query took 506 CPU seconds.
Fix: The columns that the reports use are parsed once and kept on the executors' disks, not in memory, until the reports are written. The report functions also take rows that are read already.
Effect: at 1 GB of input CPU 2101 -> 1660 s, shuffle 2.77 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 10.47 -> 6.12 GB, longest task 45 -> 35 s, peak JVM execution memory of a task 505 -> 505 MB; at 6 GB of input CPU 9146 -> 8158 s, shuffle 21.17 -> 21.17 GB, spill 0.61 -> 0.61 GB, read 66.91 -> 37.96 GB, longest task 77 -> 66 s, peak JVM execution memory of a task 910 -> 910 MB; with hot keys, at 1 GB of input CPU 1754 -> 1830 s, shuffle 2.38 -> 2.38 GB, spill 0.06 -> 0.06 GB, read 9.87 -> 5.68 GB, longest task 34 -> 42 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -155,6 +155,11 @@ OCCUPATION_COUNT_SCHEMA = T.StructType([
 ])
 
 
+def _rows(spark: SparkSession, source, read) -> DataFrame:
+    """``source`` itself if it holds rows already, otherwise the rows of the files that it names."""
+    return source if isinstance(source, DataFrame) else read(spark, source)
+
+
 def run_top_movie_ratings(spark: SparkSession, ratings_path, movies_path, dest: str,
                           mode: str = "errorifexists") -> DataFrame:
     """Read the raw files, write the report as JSON lines under ``dest/output`` and return it.
@@ -168,8 +173,8 @@ def run_top_movie_ratings(spark: SparkSession, ratings_path, movies_path, dest:
 
 def run_movie_count_by_genre(spark: SparkSession, ratings_path, movies_path, dest: str,
                              mode: str = "errorifexists") -> DataFrame:
-    """Genre report from the raw files, written as JSON lines under ``dest/output``."""
-    report = movie_count_by_genre(read_ratings(spark, ratings_path), read_movies(spark, movies_path))
+    """Genre report from the raw files (or their rows, if read already), written as JSON lines under ``dest/output``."""
+    report = movie_count_by_genre(_rows(spark, ratings_path, read_ratings), _rows(spark, movies_path, read_movies))
     out = write_json(report, f"{dest}/output", mode)
     return spark.read.schema(GENRE_COUNT_SCHEMA).json(out).orderBy(F.desc("movie_count"))
 
@@ -177,21 +182,22 @@ def run_movie_count_by_genre(spark: SparkSession, ratings_path, movies_path, des
 def run_movie_count_by_occupation_genre(spark: SparkSession, ratings_path, movies_path,
                                         viewers_path, dest: str,
                                         mode: str = "errorifexists") -> DataFrame:
-    """Occupation-by-genre report from the raw files, written as JSON lines under ``dest/output``."""
+    """Occupation-by-genre report from the raw files (or their rows, if read already), written as
+    JSON lines under ``dest/output``."""
     report = movie_count_by_occupation_genre(
-        read_ratings(spark, ratings_path), read_movies(spark, movies_path),
-        read_viewers(spark, viewers_path))
+        _rows(spark, ratings_path, read_ratings), _rows(spark, movies_path, read_movies),
+        _rows(spark, viewers_path, read_viewers))
     out = write_json(report, f"{dest}/output", mode)
     return spark.read.schema(OCCUPATION_COUNT_SCHEMA).json(out).orderBy(F.desc("movie_count"))
 
 
 def run_user_preferred_movies(spark: SparkSession, ratings_path, movies_path, viewers_path,
                               dest: str, mode: str = "errorifexists") -> DataFrame:
-    """Preference table computed once, written as Parquet under ``dest/parquet`` and as
-    JSON lines under ``dest/json``; returns the Parquet copy."""
-    table = user_preferred_movies(read_ratings(spark, ratings_path),
-                                  read_movies(spark, movies_path),
-                                  read_viewers(spark, viewers_path))
+    """Preference table computed once from the raw files (or their rows, if read already), written as
+    Parquet under ``dest/parquet`` and as JSON lines under ``dest/json``; returns the Parquet copy."""
+    table = user_preferred_movies(_rows(spark, ratings_path, read_ratings),
+                                  _rows(spark, movies_path, read_movies),
+                                  _rows(spark, viewers_path, read_viewers))
     parquet_path, _ = write_parquet_and_json(table, dest, mode)
     return spark.read.parquet(parquet_path)
 

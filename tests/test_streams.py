@@ -373,6 +373,34 @@ def test_search_index_resumes_after_a_stop_in_each_report(spark, tmp_dir):
         assert got == again == expected and len(got) == 1
 
 
+def test_search_index_parses_the_ratings_once(spark, tmp_dir, monkeypatch):
+    """Made-up ratings: one without a value, one that comes twice, one by an unknown viewer; a viewer is listed twice."""
+    from kestrel.plans.search_feed import ratings_to_search_index
+    from kestrel.sources import delimited
+
+    rated = [f"{u}\t7\t{'' if u == 3 else 4}\t881250949" for u in [*range(12), 5, 99]] + ["1\t8\t2\t881250949"]
+    land(tmp_dir, "raw/r/r.txt", "\n".join(rated) + "\n")
+    land(tmp_dir, "raw/m/m.txt", "7|Film (1995)|||http://x|0|1" + "|0" * 17 + "\n")
+    land(tmp_dir, "raw/v/v.txt", "".join(f"{u}|30|F|artist|01234\n" for u in range(12)) + "0|30|F|writer|01234\n")
+    parsed = spark.sparkContext.accumulator(0)
+    read = delimited.read_delimited
+
+    def note(value):
+        parsed.add(1)
+        return value
+
+    def noted(spark, path, schema, *rest, **options):
+        df = read(spark, path, schema, *rest, **options)
+        return df.withColumn("movie_id", F.udf(note, "long")("movie_id")) if schema == delimited.RATINGS_SCHEMA else df
+
+    monkeypatch.setattr(delimited, "read_delimited", noted)
+    documents = ratings_to_search_index(spark, *[os.path.join(tmp_dir, "raw", k) for k in "rmv"], f"{tmp_dir}/work")
+    assert {(r.occupation, r.movie_count) for r in documents.collect()} == {("artist", "13"), ("writer", "1")}
+    assert [r.movie_count for r in spark.read.json(f"{tmp_dir}/work/reports/genre/output").collect()] == [13]
+    assert spark.read.json(f"{tmp_dir}/work/reports/preferences/json").count() == 14
+    assert parsed.value == len(rated)
+
+
 def test_changes_come_from_the_streams_state(spark, tmp_dir):
     from kestrel.streaming.keyed import read_changes, read_table, upsert_stream
 
